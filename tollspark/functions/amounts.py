@@ -70,10 +70,17 @@ def balboa_text(amount: Column) -> Column:
 
 
 def exact_mean(total: Column, count: Column, scale_type: str = "decimal(38,2)") -> Column:
-    """Mean of decimals rounded half away from zero to cents, computed exactly.
+    """Mean of two-decimal amounts, rounded half away from zero to cents.
 
-    ``avg`` on decimals keeps only a few extra digits before rounding; here the
-    sum is divided at full decimal precision and rounded once.
+    Computed on whole cents with integer division, so it is exact for any
+    number of rows (``avg`` on decimals keeps only a few extra digits, and a
+    double mean misrounds values such as 1.005). NULL when ``count`` is 0.
     """
-    return F.when(count > 0, F.round(total.cast("decimal(38,10)") / count.cast("decimal(20,0)"), 2)
-                  ).cast(scale_type)
+    cents = (total * F.lit(100)).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
+    numer = F.abs(cents) * F.lit(2) + n
+    denom = n * F.lit(2)
+    # numer - numer % denom is a multiple of denom, so the division is exact.
+    quotient = ((numer - numer % denom) / denom).cast("decimal(38,0)")
+    rounded = F.when(cents < 0, -quotient).otherwise(quotient)
+    return F.when(count > 0, (rounded / F.lit(100)).cast(scale_type))

@@ -45,7 +45,9 @@ def _field_variant(parsed: Column, field: str) -> Column:
 def _js_number_text(as_double: Column) -> Column:
     """JavaScript's shortest text for a double that arrived in exponent form."""
     integral = (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(1e21))
-    plain = F.regexp_replace(F.lower(as_double.cast("string")), r"e(\d)", "e+$1")
+    # Spark prints 1.0E21 where JavaScript prints 1e+21.
+    plain = F.regexp_replace(
+        F.regexp_replace(F.lower(as_double.cast("string")), r"\.0e", "e"), r"e(\d)", "e+$1")
     return F.when(integral, as_double.cast("decimal(38,0)").cast("string")).otherwise(plain)
 
 

@@ -1,59 +1,156 @@
-"""Join and id helpers shared by the operators."""
+"""Join, numbering and running-total helpers shared by the operators.
+
+These are the pieces where a naive plan would not survive a large cluster:
+broadcasting a dimension that grew, numbering rows with an unpartitioned
+window (which moves every row into one task), and running totals over a
+window whose single key holds a third of the data.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast. The check runs
-# a bounded count (it stops after this many rows), so it costs little even
-# when the dimension is large; beyond the bound the join shuffles and adaptive
-# execution splits partitions of skewed keys.
+# Largest number of rows a dimension may have to be broadcast. The check is a
+# bounded count (it stops reading after this many rows); beyond the bound the
+# join shuffles, and adaptive execution splits partitions of skewed keys.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Ids per numbering bucket: ids are unique, so a bucket holds at most this
+# many rows and one task never sorts more than that.
+ID_BUCKET_WIDTH = 1 << 20
+
+# Events per chunk of a running total (see running_totals).
+CHUNK_SIZE = 1 << 16
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (bounded count)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, on: Column | list[str] | str,
-                how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension when it is
-    proven small and shuffling otherwise.
+def dimension_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join facts to a dimension, broadcasting it only when proven small.
 
-    Only the needed dimension columns should be selected before calling, so
-    the broadcast carries as little as possible.
+    Select just the needed dimension columns before calling, so a broadcast
+    carries as little as possible. Broadcasting also sidesteps key skew in
+    the facts (the fleet plate); the shuffled fallback relies on adaptive
+    execution's skew-join splitting.
     """
     side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
     return facts.join(side, on, how)
 
 
-def assign_ids(df: DataFrame, order_cols: list[str], start: int,
-               name: str = "id", buckets: int = 256) -> DataFrame:
-    """Give every row a distinct id above ``start``, without a global sort.
+def max_id(df: DataFrame, column: str = "id") -> int:
+    """Highest id of a table, 0 when empty (one aggregate value to the driver)."""
+    value = df.agg(F.max(column)).first()[0]
+    return int(value) if value is not None else 0
+
+
+def positions_by_id(df: DataFrame, id_col: str, name: str, start: int = 0,
+                    descending: bool = False, width: int = ID_BUCKET_WIDTH) -> DataFrame:
+    """Add ``name`` = start + 1-based position of each row by a unique integer id.
 
-    Rows are spread over ``buckets`` by a hash of ``order_cols``; the bucket
-    sizes (a tiny table) become offsets, and a row number within each bucket
-    is added to its offset. The result is dense, deterministic for the same
-    input, and the only single-partition step runs over ``buckets`` rows.
+    Deterministic and distributed: rows fall into buckets of ``width``
+    consecutive ids; bucket sizes (one small row per bucket) become offsets,
+    and a row number within each bucket is added to its offset. Because ids
+    are unique a bucket holds at most ``width`` rows, so no task sorts more,
+    however skewed other columns are.
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
+    key = -F.col(id_col) if descending else F.col(id_col)
+    keyed = df.withColumn("_bucket", F.floor(key / F.lit(width)))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    order = F.col(id_col).desc() if descending else F.col(id_col).asc()
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
     return (
-        keyed.join(F.broadcast(offsets), "_bucket")
+        dimension_join(keyed, offsets, "_bucket", "inner")
         .withColumn(name, (F.lit(int(start)) + F.col("_offset") + within).cast("bigint"))
         .drop("_bucket", "_offset")
     )
 
 
-def max_id(df: DataFrame, column: str = "id") -> int:
-    """Highest id of a table, 0 when empty (one aggregate row to the driver)."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
+def positions_by_sort(df: DataFrame, order: list[Column], name: str, start: int = 0,
+                      keep_order: bool = False) -> DataFrame:
+    """Add ``name`` = start + 1-based position of each row in a total order.
+
+    The rows are range-partitioned and sorted by Spark (a distributed sort),
+    then checkpointed to the shared checkpoint folder so partition contents
+    are fixed even if executors are lost and tasks re-run. Per-partition
+    counts (one row per partition) become offsets. ``order`` must be a total
+    order (end it with a unique column). With ``keep_order`` the result stays
+    sorted by ``name``.
+    """
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One offset row per partition: a proven bound, so it is broadcast.
+    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    out = (
+        ordered.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.lit(int(start)) + F.col("_offset") + local + F.lit(1)).cast("bigint"))
+        .drop("_part", "_mono", "_offset")
+    )
+    return out.sortWithinPartitions(name) if keep_order else out
+
+
+def assign_ids(df: DataFrame, order: list[Column], start: int, name: str = "id") -> DataFrame:
+    """Give new rows dense ids start+1, start+2, ... in the given total order."""
+    return positions_by_sort(df, order, name, start=start)
+
+
+def running_totals(df: DataFrame, key: str, seq: str,
+                   sums: dict[str, Column] | None = None,
+                   maxes: dict[str, Column] | None = None,
+                   firsts: dict[str, Column] | None = None,
+                   chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Running values per ``key`` in ``seq`` order, inclusive of each row.
+
+    ``sums`` and ``maxes`` give running sums and maxima of the expressions;
+    ``firsts`` gives the value at the key's lowest ``seq``. ``seq`` must be
+    unique within a key.
+
+    A plain window partitioned by ``key`` would put a key holding a third of
+    the data into one task. Here rows are cut into chunks of ``chunk_size``
+    consecutive ``seq`` values: windows run within a chunk, chunk totals come
+    from a partial aggregate, and a window over the (far fewer) chunk rows
+    turns them into prefixes that are joined back.
+    """
+    sums, maxes, firsts = sums or {}, maxes or {}, firsts or {}
+    base = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk_size))).withColumns(
+        {**{f"_s_{n}": c for n, c in sums.items()},
+         **{f"_m_{n}": c for n, c in maxes.items()},
+         **{f"_f_{n}": c for n, c in firsts.items()}})
+    upto = Window.partitionBy(key, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    within = base.withColumns(
+        {**{f"_ws_{n}": F.sum(f"_s_{n}").over(upto) for n in sums},
+         **{f"_wm_{n}": F.max(f"_m_{n}").over(upto) for n in maxes}})
+    chunk_aggs = [F.sum(f"_s_{n}").alias(f"_ts_{n}") for n in sums]
+    chunk_aggs += [F.max(f"_m_{n}").alias(f"_tm_{n}") for n in maxes]
+    chunk_aggs += [F.min_by(f"_f_{n}", F.col(seq)).alias(f"_tf_{n}") for n in firsts]
+    chunk_aggs = chunk_aggs or [F.count(F.lit(1)).alias("_rows")]
+    chunks = base.groupBy(key, "_chunk").agg(*chunk_aggs)
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    prefixes = chunks.select(
+        key, "_chunk",
+        *[F.sum(f"_ts_{n}").over(earlier).alias(f"_ps_{n}") for n in sums],
+        *[F.max(f"_tm_{n}").over(earlier).alias(f"_pm_{n}") for n in maxes],
+        *[F.first(f"_tf_{n}").over(whole).alias(f"_pf_{n}") for n in firsts],
+    )
+    joined = within.join(prefixes, [key, "_chunk"], "inner")
+    out = joined.withColumns(
+        {**{n: F.coalesce(F.col(f"_ps_{n}"), F.lit(0)) + F.col(f"_ws_{n}") for n in sums},
+         **{n: F.greatest(F.col(f"_pm_{n}"), F.col(f"_wm_{n}")) for n in maxes},
+         **{n: F.col(f"_pf_{n}") for n in firsts}})
+    helper = [c for c in out.columns if c.startswith("_")]
+    return out.drop(*helper)

@@ -1,86 +1,87 @@
 """Captured responses: decoding, final attempts and outcome splits.
 
-Bodies are parsed once, right after the scan, into flat text columns; only
-those columns (not the Variant) travel through the shuffles that follow.
+Each body is parsed once, right after the scan, into flat text columns; the
+Variant itself never travels through a shuffle. Everything here is a column
+expression or a keyed aggregate, so the plans stay inside whole-stage codegen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollspark.functions.amounts import extract_amount, lenient_amount, normalize_amount
 from tollspark.functions.errors import is_captcha_rejection
 from tollspark.functions.jsvalues import (
-    js_present, js_text, js_truthy, is_json_object, parse_body,
+    is_json_object, js_present, js_text, js_truthy, parse_body,
 )
 
-PLATE_ENDPOINT_MARK = "placa"
-TAG_ENDPOINT_MARK = "tag"
 UNEXPECTED_ERROR = "Error inesperado en la consulta"
 RESPONSE_KEY = ["request_id", "pos", "attempt"]
 KEY = ["request_id", "pos"]
 
+# Payload fields read from plate and tag answers: output column -> JSON field.
+PAYLOAD_FIELDS = {
+    "success": "success",
+    "message": "message",
+    "chk_defaulter": "chkDefaulter",
+    "type_account": "typeAccount",
+    "balance_amount": "balanceAmount",
+    "total_amount": "totalAmount",
+    "saldo_text": "saldo",
+    "numero_payload": "numero",
+}
 
-def is_plate_endpoint(endpoint):
-    return endpoint.contains("/placa")
+PAYLOAD_COLUMNS = list(PAYLOAD_FIELDS) + [
+    "es_json", "es_objeto", "exito", "rechazada",
+    "_message_truthy", "_error_truthy", "_error_text", "_balance_present",
+]
 
 
-def is_tag_endpoint(endpoint):
-    return endpoint.contains("/tag/")
+def is_plate_endpoint(endpoint: Column) -> Column:
+    return endpoint.contains("/placa")
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per (request_id, pos, attempt); rows sharing it are exact copies."""
-    return responses.dropDuplicates(RESPONSE_KEY)
+def is_tag_endpoint(endpoint: Column) -> Column:
+    return endpoint.contains("/tag/")
 
 
-def with_payload(df: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Parse ``body`` once and add JavaScript texts of the named payload fields.
+def decode_payload(df: DataFrame) -> DataFrame:
+    """Parse ``body`` once and add the payload texts and flags.
 
-    Adds ``es_json`` (body parsed), ``es_objeto`` (a JSON object),
-    ``rechazada`` (captcha refusal), ``exito`` (success truthy) and one text
-    column per entry of ``fields`` (output name -> payload field).
+    Adds ``es_json`` (the body is a complete JSON document), ``es_objeto``
+    (a JSON object), ``exito`` (success truthy in JavaScript terms),
+    ``rechazada`` (captcha refusal worth a retry) and one text column per
+    entry of :data:`PAYLOAD_FIELDS`, as JavaScript's ``String(value)`` would
+    render it.
     """
-    parsed = parse_body(F.col("body"))
-    out = df.withColumn("_v", parsed)
+    out = df.withColumn("_v", parse_body(F.col("body")))
     v = F.col("_v")
     cols = {
         "es_json": v.isNotNull(),
         "es_objeto": is_json_object(F.col("body"), v),
         "exito": js_truthy(v, "success"),
         "rechazada": is_captcha_rejection(v, js_text(v, "message")),
+        "_message_truthy": js_truthy(v, "message"),
+        "_error_truthy": js_truthy(v, "error"),
+        "_error_text": js_text(v, "error"),
+        "_balance_present": js_present(v, "balanceAmount"),
     }
-    for name, field in fields.items():
+    for name, field in PAYLOAD_FIELDS.items():
         cols[name] = js_text(v, field)
-    cols["_message_truthy"] = js_truthy(v, "message")
-    cols["_error_truthy"] = js_truthy(v, "error")
-    cols["_error_text"] = js_text(v, "error")
-    cols["_balance_present"] = js_present(v, "balanceAmount")
     return out.withColumns(cols).drop("_v")
 
 
-PLATE_FIELDS = {
-    "success": "success",
-    "message": "message",
-    "chk_defaulter": "chkDefaulter",
-    "type_account": "typeAccount",
-    "balance_amount": "balanceAmount",
-    "total_amount": "totalAmount",
-}
-
-TAG_FIELDS = {"success": "success", "message": "message", "saldo": "saldo", "numero_payload": "numero"}
-
-
-def body_preview(body):
-    """First 1,000 characters, whitespace runs made one blank, trimmed."""
+def body_preview(body: Column) -> Column:
+    """First 1,000 characters, every whitespace run made one blank, trimmed."""
     return F.trim(F.regexp_replace(F.substring(F.coalesce(body, F.lit("")), 1, 1000),
                                    r"[\s\p{Z}\x{FEFF}]+", " "))
 
 
-def plate_decode_columns(df: DataFrame) -> DataFrame:
-    """Add ``estado`` and ``fallo`` to rows already carrying payload texts."""
-    ok_status = F.col("http_status").between(200, 299)
+def with_plate_status(df: DataFrame) -> DataFrame:
+    """Add ``estado`` and ``fallo`` of a plate answer, tested in order:
+    fetch failed, body not JSON, HTTP status not 2xx, else ok."""
+    ok_status = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
     detail = (
         F.when(F.col("_message_truthy"), F.col("message"))
         .when(F.col("_error_truthy"), F.col("_error_text"))
@@ -89,40 +90,27 @@ def plate_decode_columns(df: DataFrame) -> DataFrame:
     estado = (
         F.when(F.col("fetch_error").isNotNull(), F.lit("fetch_failed"))
         .when(~F.col("es_json"), F.lit("not_json"))
-        .when(~F.coalesce(ok_status, F.lit(False)), F.lit("http_error"))
+        .when(~ok_status, F.lit("http_error"))
         .otherwise(F.lit("ok"))
     )
     fallo = (
         F.when(F.col("fetch_error").isNotNull(), F.col("fetch_error"))
         .when(~F.col("es_json"), body_preview(F.col("body")))
-        .when(~F.coalesce(ok_status, F.lit(False)),
-              F.concat(F.lit("Error HTTP "), F.coalesce(F.col("http_status").cast("string"), F.lit("")),
+        .when(~ok_status,
+              F.concat(F.lit("Error HTTP "), F.coalesce(F.col("http_status").cast("string"), F.lit("null")),
                        F.lit(" consultando placa: "), detail))
     )
     return df.withColumns({"estado": estado, "fallo": fallo})
 
 
-def decode_plate_responses(responses: DataFrame) -> DataFrame:
-    """Plate-endpoint rows with estado, fallo and the payload fields."""
-    plate = responses.filter(is_plate_endpoint(F.col("endpoint")))
-    return plate_decode_columns(with_payload(plate, PLATE_FIELDS))
-
+def with_amounts(df: DataFrame) -> DataFrame:
+    """Add ``saldo`` and ``fuente`` (balance) and ``adeudado`` (amount owed).
 
-def decode_tag_responses(responses: DataFrame) -> DataFrame:
-    """Tag-endpoint rows: estado 'ok' for JSON bodies, else 'error' (status ignored)."""
-    tag = with_payload(responses.filter(is_tag_endpoint(F.col("endpoint"))), TAG_FIELDS)
-    ok = F.col("es_json")
-    return tag.withColumns({
-        "estado": F.when(ok, F.lit("ok")).otherwise(F.lit("error")),
-        "exito": F.when(ok, F.col("exito")),
-        "saldo": F.when(ok, F.col("saldo")),
-        "message": F.when(ok, F.col("message")),
-        "numero": F.when(ok, F.coalesce(F.col("numero_payload"), F.col("lookup_key"))),
-    })
-
-
-def amounts(df: DataFrame) -> DataFrame:
-    """Add ``saldo``/``fuente`` (balance) and ``adeudado`` (amount owed)."""
+    The balance comes from balanceAmount when it is present and not empty (a
+    junk value gives 0.00 and does not fall back), else from the first
+    balboa amount in the message, else 0.00. The amount owed reads only
+    totalAmount.
+    """
     from_message = extract_amount(F.col("message"))
     saldo = (
         F.when(F.col("_balance_present"), normalize_amount(F.col("balance_amount")))
@@ -140,25 +128,25 @@ def amounts(df: DataFrame) -> DataFrame:
     })
 
 
-def final_attempts(responses: DataFrame, max_retries: int = 2) -> DataFrame:
+def final_attempts(decoded: DataFrame, max_retries: int = 2) -> DataFrame:
     """Reduce the attempt log to the answer that counts per (request_id, pos).
 
-    Attempts 0..max_retries are considered (only 0 when the caller supplied its
-    own token). The lowest attempt that is not a captcha refusal wins, else the
-    highest attempt. One aggregation per key: the winning row is picked with
-    ``min_by`` over (refused, signed attempt), and the number of distinct
-    attempts comes from a bit mask, so exact copies need no separate
-    de-duplication shuffle.
+    Attempts 0..max_retries are considered (only 0 when the caller supplied
+    its own token). The lowest attempt that is not a captcha refusal wins,
+    else the highest attempt. One aggregation per key: ``min_by`` over
+    (refused, signed attempt) picks the winning row, and a bit mask counts
+    distinct attempts, so exact copies need no separate de-duplication and
+    the aggregate combines map-side before the shuffle.
 
-    ``responses`` must already carry ``rechazada`` (see :func:`with_payload`).
+    ``decoded`` must carry ``rechazada`` (see :func:`decode_payload`).
     """
     limit = F.when(F.col("caller_token"), F.lit(0)).otherwise(F.lit(max_retries))
-    considered = responses.filter((F.col("attempt") >= 0) & (F.col("attempt") <= limit))
+    considered = decoded.filter((F.col("attempt") >= 0) & (F.col("attempt") <= limit))
     payload_cols = [c for c in considered.columns if c not in KEY]
     rank = F.struct(F.col("rechazada"),
                     F.when(F.col("rechazada"), -F.col("attempt")).otherwise(F.col("attempt")))
     if max_retries < 62:
-        mask = F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.col("attempt")))
+        mask = F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), attempt)"))
         tried = F.bit_count(mask).cast("int")
     else:
         tried = F.count_distinct("attempt").cast("int")
@@ -169,35 +157,64 @@ def final_attempts(responses: DataFrame, max_retries: int = 2) -> DataFrame:
     return picked.select(*KEY, "_row.*", "intentos")
 
 
-def plate_outcomes(final: DataFrame) -> DataFrame:
-    """Split decoded final plate answers into successes and errors, one row per key."""
+def plate_outcome_columns(df: DataFrame) -> DataFrame:
+    """Outcome of final plate answers that carry ``estado`` and amounts.
+
+    A truthy success is 'consultado' with its cleaned fields; a decoded
+    answer whose success is falsy is a refusal with the payload message;
+    anything else (failed fetch, non-JSON body, HTTP error) is the generic
+    unexpected error.
+    """
     ok = F.col("estado") == "ok"
     success = ok & F.col("exito")
-    with_amounts = amounts(final)
-    return with_amounts.select(
-        "request_id", "pos",
-        F.col("lookup_key").alias("plate"),
-        F.when(success, F.lit("consultado")).otherwise(F.lit("error")).alias("resultado"),
-        F.when(success, F.col("chk_defaulter")).alias("chk_defaulter"),
-        F.when(success, F.col("type_account")).alias("type_account"),
-        F.when(success, F.col("saldo").try_cast("decimal(10,2)")).alias("saldo"),
-        F.when(success, F.col("adeudado").try_cast("decimal(10,2)")).alias("adeudado"),
-        F.when(success, F.lit(None).cast("string"))
-        .when(ok, F.col("message"))
-        .otherwise(F.lit(UNEXPECTED_ERROR)).alias("error"),
-        F.when(success, F.lit(None).cast("string"))
-        .when(ok, F.lit("rechazo")).otherwise(F.lit("excepcion")).alias("origen"),
+    return df.withColumns({
+        "resultado": F.when(success, F.lit("consultado")).otherwise(F.lit("error")),
+        "o_chk_defaulter": F.when(success, F.col("chk_defaulter")),
+        "o_type_account": F.when(success, F.col("type_account")),
+        "o_saldo": F.when(success, F.col("saldo").try_cast("decimal(10,2)")),
+        "o_adeudado": F.when(success, F.col("adeudado").try_cast("decimal(10,2)")),
+        "error": (F.when(success, F.lit(None).cast("string"))
+                  .when(ok, F.col("message"))
+                  .otherwise(F.lit(UNEXPECTED_ERROR))),
+        "origen": (F.when(success, F.lit(None).cast("string"))
+                   .when(ok, F.lit("rechazo")).otherwise(F.lit("excepcion"))),
+    })
+
+
+def plate_outcomes(final_decoded: DataFrame) -> DataFrame:
+    """One outcome row per key of final plate answers."""
+    out = plate_outcome_columns(with_amounts(with_plate_status(final_decoded)))
+    return out.select(
+        "request_id", "pos", F.col("lookup_key").alias("plate"), "resultado",
+        F.col("o_chk_defaulter").alias("chk_defaulter"),
+        F.col("o_type_account").alias("type_account"),
+        F.col("o_saldo").alias("saldo"), F.col("o_adeudado").alias("adeudado"),
+        "error", "origen",
     )
 
 
-def tag_outcomes(decoded: DataFrame) -> DataFrame:
+def with_tag_status(df: DataFrame) -> DataFrame:
+    """Tag answers: estado 'ok' for a JSON body, else 'error' with every
+    payload column NULL. The HTTP status is ignored. ``numero`` is the
+    payload's number when present, else the requested key."""
+    ok = F.col("es_json")
+    return df.withColumns({
+        "estado": F.when(ok, F.lit("ok")).otherwise(F.lit("error")),
+        "exito": F.when(ok, F.col("exito")),
+        "saldo_text": F.when(ok, F.col("saldo_text")),
+        "message": F.when(ok, F.col("message")),
+        "numero": F.when(ok, F.coalesce(F.col("numero_payload"), F.col("lookup_key"))),
+    })
+
+
+def tag_outcomes(decoded_tag: DataFrame) -> DataFrame:
     """Split decoded tag answers into balances (lenient reading) and errors."""
     success = (F.col("estado") == "ok") & F.coalesce(F.col("exito"), F.lit(False))
-    return decoded.select(
+    return decoded_tag.select(
         "request_id", "pos",
         F.when(success, F.col("numero")).otherwise(F.col("lookup_key")).alias("panapass"),
         F.when(success, F.lit("consultado")).otherwise(F.lit("error")).alias("resultado"),
-        F.when(success, lenient_amount(F.col("saldo"))).alias("saldo"),
+        F.when(success, lenient_amount(F.col("saldo_text"))).alias("saldo"),
         F.when(success, F.lit(None).cast("string"))
         .when(F.col("estado") == "ok", F.col("message"))
         .otherwise(F.lit(UNEXPECTED_ERROR)).alias("error"),

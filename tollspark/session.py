@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that matter at scale: adaptive execution re-plans joins and
-# coalesces small shuffle partitions, skew-join splitting protects joins on the
-# hot fleet plate, and a size-bounded broadcast threshold keeps accidental
-# broadcasts of growing tables out of the plans.
+# Settings that matter at scale: adaptive execution re-plans joins from real
+# shuffle sizes and coalesces small shuffle partitions, skew-join splitting
+# protects joins on the hot fleet plate, and static broadcasts are limited to
+# what adaptive execution has measured (autoBroadcastJoinThreshold -1 keeps
+# planner estimates from broadcasting a table that grew).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
-    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
@@ -38,21 +41,29 @@ def build_session(master: str | None = None, app_name: str = "tollspark",
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str | None = None) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints, written tables and exports.
 
-    The folder comes from ``spark.checkpoint.dir``; it must be shared storage
-    that every executor can reach. Jobs that write tables, exports or
-    streaming checkpoints put them in a new sub-folder of it per run.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    On a cluster it must be set to storage every executor reaches; only a
+    local-mode session without one gets a fresh folder of its own here.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that write tables or checkpoints")
-    base = base.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(an HDFS or object-store folder) before running jobs that "
+                "write tables or checkpoints")
+        base = tempfile.mkdtemp(prefix="tollspark-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str | None = None) -> str:
+    """A new sub-folder of the checkpoint root, one per job run."""
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if name else uuid.uuid4().hex[:12]
-    return f"{base}/tollspark/{leaf}"
+    return f"{checkpoint_root(spark)}/runs/{leaf}"
