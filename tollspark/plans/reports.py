@@ -107,3 +107,140 @@ def lookups_by_plate(spark: SparkSession, tables_dir: str, plates: list[str] | N
 def vehicle_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rp.vehicle_latest_balance(t.lookup_log, t.vehicles)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the reports above; tests compare the jobs with these. Means are rounded
+# half away from zero on whole cents, as the jobs do.
+
+TABLE_SCAN_SQL = "SELECT * FROM lookup_log"
+
+GLOBAL_STATS_SQL = """
+SELECT total_consultas, consultas_con_saldo, consultas_sin_saldo, vehiculos_consultados,
+       con_vehiculo_asociado, ultima_consulta,
+       CAST(CASE WHEN n > 0 THEN CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01 END
+            AS DECIMAL(12,2)) AS saldo_promedio
+FROM (SELECT count(*) AS total_consultas,
+             count(*) FILTER (WHERE saldo > 0) AS consultas_con_saldo,
+             count(*) FILTER (WHERE saldo = 0) AS consultas_sin_saldo,
+             count(DISTINCT vehiculo_id) AS vehiculos_consultados,
+             count(vehiculo_id) AS con_vehiculo_asociado,
+             max(fecha_consulta) AS ultima_consulta,
+             CAST(coalesce(sum(saldo), 0) * 100 AS BIGINT) AS c, count(saldo) AS n
+      FROM lookup_log)
+"""
+
+_BATCH_GROUP_SQL = """
+SELECT {keys}, count(*) AS total_consultas,
+       count(*) FILTER (WHERE saldo > 0) AS consultas_con_saldo,
+       CAST(coalesce(sum(saldo), 0) * 100 AS BIGINT) AS c, count(saldo) AS n,
+       min(fecha_consulta) AS primera_consulta, max(fecha_consulta) AS ultima_consulta
+FROM lookup_log WHERE hora_ejecucion IS NOT NULL GROUP BY ALL
+"""
+
+_BATCH_COLUMNS_SQL = """
+       total_consultas, consultas_con_saldo,
+       CAST(CASE WHEN n > 0 THEN CAST(CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) AS DECIMAL(18,0)) * 0.01
+                                     AS DECIMAL(18,2)) ELSE 0 END AS VARCHAR) AS saldo_promedio,
+       CAST(CAST(CAST(c AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS VARCHAR) AS saldo_total,
+       primera_consulta, ultima_consulta,
+       date_diff('millisecond', primera_consulta, ultima_consulta) AS duracion_lote
+"""
+
+BATCH_STATS_SQL = f"""
+SELECT hora_ejecucion AS lote_hora_ejecucion, {_BATCH_COLUMNS_SQL}
+FROM ({_BATCH_GROUP_SQL.format(keys="hora_ejecucion")})
+ORDER BY lote_hora_ejecucion DESC LIMIT 10
+"""
+
+BATCH_STATS_BY_DATE_SQL = f"""
+SELECT fecha, hora_ejecucion AS lote_hora_ejecucion, {_BATCH_COLUMNS_SQL}
+FROM ({_BATCH_GROUP_SQL.format(keys="CAST(fecha_consulta AS DATE) AS fecha, hora_ejecucion")})
+"""
+
+BATCH_PLATES_SQL = """
+WITH top AS (SELECT DISTINCT hora_ejecucion FROM lookup_log WHERE hora_ejecucion IS NOT NULL
+             ORDER BY hora_ejecucion DESC LIMIT 10)
+SELECT l.hora_ejecucion, count(*) AS total_consultas,
+       CAST(to_json(list(v.plate ORDER BY l.id)) AS VARCHAR) AS placas,
+       min(l.fecha_consulta) AS primera_consulta, max(l.fecha_consulta) AS ultima_consulta
+FROM lookup_log l JOIN top USING (hora_ejecucion) LEFT JOIN vehicles v ON v.id = l.vehiculo_id
+GROUP BY l.hora_ejecucion
+"""
+
+BATCH_PLATES_BY_DATE_SQL = """
+SELECT CAST(l.fecha_consulta AS DATE) AS fecha, l.hora_ejecucion, count(*) AS total_consultas,
+       CAST(to_json(list(v.plate ORDER BY l.id)) AS VARCHAR) AS placas,
+       min(l.fecha_consulta) AS primera_consulta, max(l.fecha_consulta) AS ultima_consulta
+FROM lookup_log l LEFT JOIN vehicles v ON v.id = l.vehiculo_id
+WHERE l.hora_ejecucion IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUCCESS_STATS_SQL = """
+SELECT count(*) AS total_consultas, count(*) FILTER (WHERE exitosa) AS exitosas,
+       count(*) FILTER (WHERE NOT exitosa) AS fallidas, count(DISTINCT placa) AS placas_unicas
+FROM lookup_log
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM vehicles) AS vehiculos,
+       (SELECT count(hora_ejecucion) FROM lookup_log) AS consultas_con_hora
+"""
+
+PLATE_HISTORY_SQL = """
+SELECT id, vehiculo_id, chk_defaulter, type_account, saldo, adeudado, fecha_consulta, exitosa,
+       mensaje_error, creado_en, actualizado_en, hora_ejecucion, placa, auto_nombre, vehiculo_creado,
+       CAST(rango AS INTEGER) AS rango,
+       CAST(count(*) OVER (PARTITION BY vehiculo_id) AS INTEGER) AS total_registros
+FROM (SELECT l.* EXCLUDE (placa), v.plate AS placa, v.auto_nombre, v.creado_en AS vehiculo_creado,
+             row_number() OVER (PARTITION BY l.vehiculo_id
+                                ORDER BY l.fecha_consulta DESC NULLS FIRST, l.id DESC) AS rango
+      FROM lookup_log l JOIN vehicles v ON v.id = l.vehiculo_id)
+WHERE rango <= 10
+"""
+
+BATCH_DETAIL_SQL = """
+WITH label AS (SELECT arg_max(hora_ejecucion, id) AS h FROM lookup_log)
+SELECT l.id, l.vehiculo_id, l.placa, l.saldo, l.adeudado, l.fecha_consulta, l.exitosa, l.hora_ejecucion,
+       v.plate, v.auto_nombre, CAST(row_number() OVER (ORDER BY l.id) AS INTEGER) AS orden
+FROM lookup_log l JOIN label ON l.hora_ejecucion = label.h LEFT JOIN vehicles v ON v.id = l.vehiculo_id
+"""
+
+LOOKUPS_ENRICHED_SQL = """
+SELECT l.id, l.vehiculo_id, l.placa, l.saldo, l.adeudado, l.fecha_consulta, l.exitosa, l.hora_ejecucion,
+       v.auto_nombre,
+       row_number() OVER (ORDER BY l.fecha_consulta DESC NULLS FIRST, l.id DESC) AS orden
+FROM lookup_log l LEFT JOIN vehicles v ON v.id = l.vehiculo_id
+"""
+
+LOOKUPS_NEWEST_FIRST_SQL = """
+SELECT id, placa, saldo, fecha_consulta, hora_ejecucion,
+       row_number() OVER (ORDER BY fecha_consulta DESC NULLS FIRST, id DESC) AS orden
+FROM lookup_log ORDER BY orden
+"""
+
+LATEST_LOOKUPS_SQL = """
+SELECT l.id, l.vehiculo_id, l.placa, l.saldo, l.adeudado, l.fecha_consulta, l.exitosa, l.hora_ejecucion, v.plate
+FROM (SELECT * FROM lookup_log ORDER BY id DESC LIMIT 10) l LEFT JOIN vehicles v ON v.id = l.vehiculo_id
+"""
+
+LATEST_BATCHED_LOOKUPS_SQL = """
+SELECT l.id, v.plate, l.saldo, l.fecha_consulta, l.hora_ejecucion
+FROM (SELECT * FROM lookup_log WHERE hora_ejecucion IS NOT NULL
+      ORDER BY hora_ejecucion DESC, id DESC LIMIT 20) l
+LEFT JOIN vehicles v ON v.id = l.vehiculo_id
+"""
+
+VEHICLE_SAMPLE_SQL = "SELECT id, auto_nombre, plate, creado_en FROM vehicles ORDER BY id LIMIT 5"
+
+VEHICLE_LATEST_BALANCE_SQL = """
+SELECT v.id AS vehiculo_id, v.plate, v.auto_nombre, r.id AS consulta_id, r.saldo, r.adeudado,
+       r.chk_defaulter, r.fecha_consulta, r.consultas
+FROM (SELECT *, row_number() OVER (PARTITION BY vehiculo_id
+                                   ORDER BY fecha_consulta DESC NULLS LAST, id DESC) AS k,
+             count(*) OVER (PARTITION BY vehiculo_id) AS consultas
+      FROM lookup_log WHERE exitosa AND vehiculo_id IS NOT NULL) r
+JOIN vehicles v ON v.id = r.vehiculo_id
+WHERE r.k = 1
+"""
