@@ -110,13 +110,21 @@ class VersionedTable:
         """
         versions = self.versions()
         base = int(versions[-1][2:]) if versions else 0
-        prefix = f"append={base:06d}-{name}-"
-        if any(a.startswith(prefix) for a in self.appends()):
+        if self.find_append(name) is not None:
             return None
+        prefix = f"append={base:06d}-{name}-"
         target = f"{self.path}/{prefix}{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def find_append(self, name: str) -> str | None:
+        """Folder of the committed append named ``name`` on the newest version."""
+        versions = self.versions()
+        base = int(versions[-1][2:]) if versions else 0
+        prefix = f"append={base:06d}-{name}-"
+        found = [a for a in self.appends() if a.startswith(prefix)]
+        return f"{self.path}/{found[0]}" if found else None
+
     def read_path(self, path: str) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
