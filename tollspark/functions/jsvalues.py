@@ -16,26 +16,41 @@ JS_BLANK = r"[\s\p{Z}\x{FEFF}]"
 
 
 def js_trim(col: Column) -> Column:
+    """JavaScript's trim, for short values (the pattern is anchored at both
+    ends, which costs a scan per blank run on long texts)."""
     return F.regexp_replace(col, rf"^{JS_BLANK}+|{JS_BLANK}+$", "")
 
 
+def first_char(text: Column) -> Column:
+    """First character that is not blank; '' when there is none.
+
+    Anchored at the start, so it reads only the leading blanks.
+    """
+    return F.regexp_extract(text, rf"^{JS_BLANK}*(.)", 1)
+
+
+def last_char(text: Column) -> Column:
+    """Last character that is not blank, read from the reversed text."""
+    return F.regexp_extract(F.reverse(text), rf"^{JS_BLANK}*(.)", 1)
+
+
 def parse_body(body: Column) -> Column:
     """Variant of a body that parses as a complete JSON document, else NULL.
 
     ``try_parse_json`` tolerates trailing text after an object or array;
     JSON.parse does not, so such bodies are treated as unparsable here.
     """
-    trimmed = js_trim(body)
+    first, last = first_char(body), last_char(body)
     complete = (
-        ~(trimmed.startswith("{") & ~trimmed.endswith("}"))
-        & ~(trimmed.startswith("[") & ~trimmed.endswith("]"))
+        ~((first == F.lit("{")) & (last != F.lit("}")))
+        & ~((first == F.lit("[")) & (last != F.lit("]")))
     )
     return F.when(complete, F.try_parse_json(body))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
     """True when the body parsed and is a JSON object."""
-    return parsed.isNotNull() & js_trim(body).startswith("{")
+    return parsed.isNotNull() & (first_char(body) == F.lit("{"))
 
 
 def _field_variant(parsed: Column, field: str) -> Column:

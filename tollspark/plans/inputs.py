@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollspark.functions.clock import panama_now
+from tollspark.operators.common import spread
 from tollspark.sources.tables import read_table
 
 
@@ -34,7 +35,9 @@ class Tables:
 
     @property
     def responses(self) -> DataFrame:
-        return self.read("lookup_responses")
+        """Captured answers, spread by key when the scan is too coarse for
+        the cores (see :func:`tollspark.operators.common.spread`)."""
+        return spread(self.read("lookup_responses"), ["request_id", "pos"])
 
     @property
     def failed_batches(self) -> DataFrame:
@@ -42,7 +45,7 @@ class Tables:
 
     @property
     def session_events(self) -> DataFrame:
-        return self.read("session_events")
+        return spread(self.read("session_events"), ["session_id"])
 
     @property
     def tag_pages(self) -> DataFrame:

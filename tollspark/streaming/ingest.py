@@ -2,13 +2,15 @@
 
 Answers are decoded by Spark expressions as they arrive and matched to the
 accepted bulk and sync requests (a stream-static join). A key's final answer
-is decided by keyed state: the lowest attempt that is not a captcha refusal,
-once every lower attempt has arrived refused, or the last allowed attempt
-when all were refused. Only then is the key's answer emitted, so a retry that
-arrives after an earlier attempt never yields a second row. A decided key
-stays in state (as a marker) until the event-time watermark on arrival time
-passes it; undecided keys that time out are settled by the batch rule on
-what arrived.
+is decided by state kept per request: the lowest attempt that is not a
+captcha refusal, once every lower attempt has arrived refused, or the last
+allowed attempt when all were refused. Only then is the key's answer
+emitted, so a retry that arrives after an earlier attempt never yields a
+second row. Decided positions stay in the request's state until the
+event-time watermark on arrival time passes it; keys still open at that
+point are settled by the batch rule on what arrived. Keeping one state per
+request (bounded by its keys) rather than per key keeps the Python calls of
+the state function few.
 
 Each micro-batch of decided successes is stored by the same code as the
 batch ingest, as an append named by the batch id: a replayed batch finds
@@ -71,8 +73,8 @@ ANSWER = StructType([
 FIELDS = [f.name for f in ANSWER.fields]
 
 STATE = StructType([
-    StructField("seen", StringType()),
-    StructField("done", BooleanType()),
+    StructField("pending", StringType()),
+    StructField("decided", StringType()),
 ])
 
 
@@ -114,33 +116,51 @@ def _is_success(row: dict) -> bool:
     return bool(row["estado"] == "ok" and row["exito"] and row["es_objeto"])
 
 
+def _load(state: GroupState) -> tuple[dict[int, dict[int, dict]], set[int]]:
+    if not state.exists:
+        return {}, set()
+    pending_json, decided_json = state.get
+    pending = {int(p): {int(a): r for a, r in seen.items()} for p, seen in json.loads(pending_json).items()}
+    return pending, set(json.loads(decided_json))
+
+
 def decide_final(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keyed state of one (request_id, pos): emit its successful final answer once."""
+    """Keyed state of one request: emit each key's successful final answer once.
+
+    The state holds the answers of keys still open and the positions already
+    decided, so it is bounded by the request's own size.
+    """
+    pending, decided = _load(state)
     if state.hasTimedOut:
-        seen_json, done = state.get
         state.remove()
-        if not done:
-            seen = {int(a): r for a, r in json.loads(seen_json).items()}
-            row = settle(seen, final_only=False)
-            if row and _is_success(row):
-                yield pd.DataFrame([row], columns=FIELDS)
+        rows = [settle(seen, final_only=False) for seen in pending.values()]
+        out = [r for r in rows if r and _is_success(r)]
+        if out:
+            yield pd.DataFrame(out, columns=FIELDS)
         return
-    seen_json, done = state.get if state.exists else ("{}", False)
-    seen = {int(a): r for a, r in json.loads(seen_json).items()}
-    latest = 0
+    touched, latest = set(), 0
     for pdf in batches:
-        for rec in pdf[FIELDS].to_dict("records"):
-            rec = {k: _plain(v) for k, v in rec.items()}
-            seen.setdefault(int(rec["attempt"]), rec)
+        plain = pdf[FIELDS].astype(object).where(pdf[FIELDS].notna(), None)
+        for rec in plain.to_dict("records"):
+            pos = int(rec["pos"])
+            if pos in decided:
+                continue
+            pending.setdefault(pos, {}).setdefault(int(rec["attempt"]), {k: _plain(v) for k, v in rec.items()})
+            touched.add(pos)
             latest = max(latest, int(rec["ingested_ms"] or 0))
-    if not done:
-        row = settle(seen, final_only=True)
+    out = []
+    for pos in touched:
+        row = settle(pending[pos], final_only=True)
         if row is not False:
-            done = True
+            decided.add(pos)
+            del pending[pos]
             if row and _is_success(row):
-                yield pd.DataFrame([row], columns=FIELDS)
-    state.update((json.dumps(seen), done))
+                out.append(row)
+    state.update((json.dumps({str(p): {str(a): r for a, r in s.items()} for p, s in pending.items()}),
+                  json.dumps(sorted(decided))))
     state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + STATE_RETENTION_MS)
+    if out:
+        yield pd.DataFrame(out, columns=FIELDS)
 
 
 def answer_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -180,7 +200,7 @@ class LookupIngestStream:
         answers = answer_stream(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch),
                                 self.tables.requests)
         finals = (answers.withWatermark("ingested_at", LATENESS)
-                  .groupBy("request_id", "pos")
+                  .groupBy("request_id")
                   .applyInPandasWithState(decide_final, ANSWER, STATE, "append",
                                           GroupStateTimeout.EventTimeTimeout))
         run_to_end(finals, self._handle, f"{self.base}/checkpoint")
