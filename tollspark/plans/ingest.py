@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tollspark.functions.clock import panama_now
 from tollspark.operators import requests as rq
 from tollspark.operators.ingest import (
-    LookupHistory, append_lookups, final_plate_answers, ingest_lookups, load_vehicles, matched_responses,
+    LookupHistory, append_lookups, final_plate_answers, ingest_lookups, load_vehicles, match_to_requests,
 )
 from tollspark.operators.responses import is_plate_endpoint
 from tollspark.plans.inputs import Tables
@@ -41,7 +41,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: str
     tag = uuid.uuid4().hex[:8]
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_requests-{tag}")
     plate = t.responses.filter(is_plate_endpoint(F.col("endpoint")))
-    _, orphans = matched_responses(t.requests, plate, ("bulk", "sync"))
+    orphans = match_to_requests(t.requests, plate, ("bulk", "sync"), how="left_anti")
     orphans.write.mode("errorifexists").parquet(f"{out_dir}/unmatched_responses-{tag}")
     finals = final_plate_answers(t.requests, t.responses, ("bulk", "sync"))
     history = LookupHistory(spark, t.lookup_log, f"{out_dir}/lookup_log")

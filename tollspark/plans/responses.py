@@ -15,7 +15,8 @@ from tollspark.operators.responses import (
 )
 from tollspark.plans.inputs import Tables
 from tollspark.plans.requests import (
-    envelope_documents, outcome_lists, plate_items, plate_request_outcomes, with_empty_lists,
+    envelope_documents, outcome_lists, plate_errors, plate_items, plate_outcomes_of, plate_request_outcomes,
+    with_empty_lists,
 )
 from tollspark.session import work_dir
 from tollspark.sources.store import write_json_documents
@@ -110,7 +111,7 @@ def sync_lookup_envelopes(spark: SparkSession, tables_dir: str, out_dir: str | N
     finals = final_plate_answers(t.requests, t.responses, ("sync",))
     history = LookupHistory(spark, t.lookup_log, f"{base}/lookup_log")
     ingest_lookups(finals, t.vehicles, history, panama_now(), "sync")
-    outcomes = plate_request_outcomes(t, ("sync",)).withColumn("_ok", F.col("resultado") == "consultado")
+    outcomes = plate_outcomes_of(finals).withColumn("_ok", F.col("resultado") == "consultado")
     lists = outcome_lists(outcomes, *plate_items())
     acc = rq.accepted(t.requests).filter(F.col("mode") == "sync")
     envelopes = with_empty_lists(acc, lists)
@@ -120,11 +121,10 @@ def sync_lookup_envelopes(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def result_export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One JSON reply document per bulk or sync request, written to a folder."""
-    from tollspark.plans.requests import error_union
     t = Tables(spark, tables_dir)
-    ok = (plate_request_outcomes(t, ("bulk", "sync")).filter(F.col("resultado") == "consultado")
-          .withColumn("_ok", F.lit(True)))
-    errors = error_union(spark, tables_dir).withColumn("_ok", F.lit(False))
+    outcomes = plate_request_outcomes(t, ("bulk", "sync"))
+    ok = outcomes.filter(F.col("resultado") == "consultado").withColumn("_ok", F.lit(True))
+    errors = plate_errors(t, outcomes).withColumn("_ok", F.lit(False))
     cols = ["request_id", "pos", "plate", "chk_defaulter", "type_account", "saldo", "adeudado", "error", "_ok"]
     both = ok.select(*cols).unionByName(errors, allowMissingColumns=True)
     lists = outcome_lists(both, *plate_items())
