@@ -79,7 +79,7 @@ def test_add_and_reset_column(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     log = read_table(spark, tables, "lookup_log")
     same = maintenance.add_column(spark, tables, out_dir=f"{scratch}/a")
-    assert spark_rows(same) == spark_rows(log)
+    assert spark_rows(same) == spark_rows(log.select("id", "hora_ejecucion"))
     without = log.drop("hora_ejecucion")
     added = mt.add_column(mt.add_column(without))
     assert added.columns[-1] == "hora_ejecucion" and added.filter(F.col("hora_ejecucion").isNotNull()).count() == 0

@@ -2,7 +2,8 @@
 
 The input history is read, changed by one projection, and written as a new
 version of a history table under the shared checkpoint root (or
-``out_dir``); the returned DataFrame is that version read back.
+``out_dir``); the returned DataFrame is that version read back, narrowed to
+the id and the columns the job changes.
 """
 
 from __future__ import annotations
@@ -25,19 +26,19 @@ def _write(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -
 def add_column(spark: SparkSession, tables_dir: str, name: str = mt.LABEL, type_: str = "string",
                out_dir: str | None = None) -> DataFrame:
     log = Tables(spark, tables_dir).lookup_log
-    return _write(spark, mt.add_column(log, name, type_), out_dir, "add_column")
+    return _write(spark, mt.add_column(log, name, type_), out_dir, "add_column").select("id", name)
 
 
 def reset_column(spark: SparkSession, tables_dir: str, name: str = mt.LABEL, type_: str = "string",
                  out_dir: str | None = None) -> DataFrame:
     log = Tables(spark, tables_dir).lookup_log
-    return _write(spark, mt.reset_column(log, name, type_), out_dir, "reset_column")
+    return _write(spark, mt.reset_column(log, name, type_), out_dir, "reset_column").select("id", name)
 
 
 def retype_column(spark: SparkSession, tables_dir: str, name: str = mt.LABEL, max_len: int = 5,
                   out_dir: str | None = None) -> DataFrame:
     log = Tables(spark, tables_dir).lookup_log
-    return _write(spark, mt.retype_column(log, name, max_len), out_dir, "retype_column")
+    return _write(spark, mt.retype_column(log, name, max_len), out_dir, "retype_column").select("id", name)
 
 
 def update_rows(spark: SparkSession, tables_dir: str, where: Column | None = None,
@@ -48,14 +49,15 @@ def update_rows(spark: SparkSession, tables_dir: str, where: Column | None = Non
     where = where if where is not None else F.col(mt.LABEL).isNotNull()
     values = values if values is not None else {mt.LABEL: F.lit(None).cast("string")}
     changed = mt.update_rows(log, where, values, now if now is not None else panama_now())
-    return _write(spark, changed, out_dir, "update_rows")
+    return _write(spark, changed, out_dir, "update_rows").select("id", *values, "actualizado_en")
 
 
 def detach_deleted_vehicles(spark: SparkSession, tables_dir: str, now: Column | None = None,
                             out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     changed = mt.detach_deleted_vehicles(t.lookup_log, t.vehicles, now if now is not None else panama_now())
-    return _write(spark, changed, out_dir, "detach_vehicles")
+    return _write(spark, changed, out_dir, "detach_vehicles").select(
+        "id", "vehiculo_id", "actualizado_en", "desvinculada")
 
 
 def batch_label_migration(spark: SparkSession, tables_dir: str, now: Column | None = None,
@@ -65,7 +67,7 @@ def batch_label_migration(spark: SparkSession, tables_dir: str, now: Column | No
     migrated = mt.migrate_batch_label(log, now if now is not None else panama_now())
     written = _write(spark, migrated, out_dir, "label_migration")
     mt.retype_column(written, mt.LABEL, 5)
-    return written
+    return written.select("id", "vehiculo_id", "placa", "saldo", "fecha_consulta", "actualizado_en", mt.LABEL)
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
