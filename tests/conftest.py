@@ -44,3 +44,10 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    """The session again, under a name hypothesis tests can take (they may
+    not use function-scoped fixtures)."""
+    return spark
