@@ -184,11 +184,19 @@ def default_batch_label(log: DataFrame) -> str | None:
     return log.agg(F.max_by("hora_ejecucion", "id")).first()[0]
 
 
-def batch_detail(log: DataFrame, vehicles: DataFrame, label: str | None = None) -> DataFrame:
-    """All lookups of one batch label (any date), with plate and name, by id."""
+def batch_detail(log: DataFrame, vehicles: DataFrame, label: str | None = None,
+                 date: str | None = None) -> DataFrame:
+    """All lookups of one batch label, with plate and name, by id.
+
+    The label alone merges the batches of that minute on every day; giving
+    ``date`` (``yyyy-MM-dd`` of the lookup time) keeps only that day's batch.
+    """
     if label is None:
         label = default_batch_label(log)
-    rows = log.filter(F.col("hora_ejecucion") == F.lit(label)).select(
+    matched = F.col("hora_ejecucion") == F.lit(label)
+    if date is not None:
+        matched = matched & (F.to_date("fecha_consulta") == F.to_date(F.lit(date)))
+    rows = log.filter(matched).select(
         "id", "vehiculo_id", "placa", "saldo", "adeudado", "fecha_consulta", "exitosa", "hora_ejecucion")
     dims = vehicles.select(F.col("id").alias("vehiculo_id"), "plate", "auto_nombre")
     joined = dimension_join(rows, dims, "vehiculo_id", "left")

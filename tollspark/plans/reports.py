@@ -56,9 +56,10 @@ def plate_history(spark: SparkSession, tables_dir: str, limit: int | None = rp.D
     return rp.plate_history(t.lookup_log, t.vehicles, limit)
 
 
-def batch_detail(spark: SparkSession, tables_dir: str, label: str | None = None) -> DataFrame:
+def batch_detail(spark: SparkSession, tables_dir: str, label: str | None = None,
+                 date: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return rp.batch_detail(t.lookup_log, t.vehicles, label)
+    return rp.batch_detail(t.lookup_log, t.vehicles, label, date)
 
 
 def lookups_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ def error_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_health(spark: SparkSession, tables_dir: str,
-                   policy: ss.RecyclePolicy = ss.RecyclePolicy()) -> DataFrame:
-    return ss.session_health(Tables(spark, tables_dir).session_events, policy)
+                   policy: ss.RecyclePolicy = ss.RecyclePolicy(), force: bool = False) -> DataFrame:
+    return ss.session_health(Tables(spark, tables_dir).session_events, policy, force)
 
 
 def tag_page_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
