@@ -118,6 +118,40 @@ def positions_by_sort(df: DataFrame, order: list[Column], name: str, start: int
     return out.sortWithinPartitions(name) if keep_order else out
 
 
+def with_previous(df: DataFrame, key: str, order: list[Column], values: list[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + v`` = the value of ``v`` in the previous row of the same
+    ``key`` in ``order`` (NULL for a key's first row); ``order`` must be a
+    total order within a key.
+
+    A window partitioned by ``key`` would sort a key holding a third of the
+    rows in one task. Instead Spark range-partitions and sorts by (key,
+    order), which splits a hot key over many partitions; the result is
+    checkpointed so partition contents stay fixed. The previous row is then
+    found within each (key, partition) segment, and a segment's first row
+    takes the last row of the key's preceding segment (one row per segment,
+    so a small table).
+    """
+    ordered = (
+        df.orderBy(F.col(key), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    segment = Window.partitionBy(key, "_part").orderBy("_mono")
+    within = ordered.withColumns({f"{prefix}{v}": F.lag(v).over(segment) for v in values}).withColumn(
+        "_first", F.row_number().over(segment) == 1)
+    segments = ordered.groupBy(key, "_part").agg(
+        F.max_by(F.struct(*values), "_mono").alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_part")
+    stitched = segments.select(key, "_part", F.lag("_last").over(earlier).alias("_prev_last"))
+    joined = dimension_join(within, stitched, [key, "_part"], "left")
+    return joined.withColumns({
+        f"{prefix}{v}": F.when(F.col("_first"), F.col(f"_prev_last.{v}")).otherwise(F.col(f"{prefix}{v}"))
+        for v in values
+    }).drop("_part", "_mono", "_first", "_prev_last")
+
+
 def assign_ids(df: DataFrame, order: list[Column], start: int, name: str = "id") -> DataFrame:
     """Give new rows dense ids start+1, start+2, ... in the given total order."""
     return positions_by_sort(df, order, name, start=start)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollspark.functions.amounts import amount_text, exact_mean
-from tollspark.operators.common import dimension_join, positions_by_id, positions_by_sort
+from tollspark.operators.common import dimension_join, positions_by_id, positions_by_sort, with_previous
 
 DEFAULT_LIMIT = 10
 
@@ -291,3 +291,25 @@ def vehicle_latest_balance(log: DataFrame, vehicles: DataFrame) -> DataFrame:
     return dimension_join(latest, dims, "vehiculo_id", "inner").select(
         "vehiculo_id", "plate", "auto_nombre", F.col("_r.id").alias("consulta_id"),
         "_r.saldo", "_r.adeudado", "_r.chk_defaulter", "_r.fecha_consulta", "consultas")
+
+
+def vehicle_balance_changes(log: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Consecutive successful lookups of a registered vehicle whose balance
+    differs, oldest first (lookup time with NULLs first, then id).
+
+    The previous lookup comes from :func:`with_previous`, which stays spread
+    over tasks even for the fleet vehicle.
+    """
+    ok = log.filter(F.col("exitosa") & F.col("vehiculo_id").isNotNull()).select(
+        "id", "vehiculo_id", "saldo", "fecha_consulta")
+    order = [F.col("fecha_consulta").asc_nulls_first(), F.col("id").asc()]
+    paired = with_previous(ok, "vehiculo_id", order, ["id", "saldo", "fecha_consulta"])
+    changed = paired.filter(F.col("prev_id").isNotNull() & ~F.col("saldo").eqNullSafe(F.col("prev_saldo")))
+    dims = vehicles.select(F.col("id").alias("vehiculo_id"), "plate")
+    return dimension_join(changed, dims, "vehiculo_id", "inner").select(
+        "vehiculo_id", "plate", F.col("id").alias("consulta_id"), F.col("prev_id").alias("consulta_anterior_id"),
+        F.col("prev_saldo").alias("saldo_anterior"), "saldo",
+        (F.col("saldo") - F.col("prev_saldo")).alias("cambio"),
+        F.col("prev_fecha_consulta").alias("fecha_anterior"), "fecha_consulta",
+        F.timestamp_diff("MILLISECOND", F.col("prev_fecha_consulta"), F.col("fecha_consulta")).alias("intervalo_ms"),
+    )

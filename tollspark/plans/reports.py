@@ -110,6 +110,12 @@ def vehicle_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.vehicle_latest_balance(t.lookup_log, t.vehicles)
 
 
+def vehicle_balance_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance changes between consecutive stored lookups of each vehicle."""
+    t = Tables(spark, tables_dir)
+    return rp.vehicle_balance_changes(t.lookup_log, t.vehicles)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the reports above; tests compare the jobs with these. Means are rounded
 # half away from zero on whole cents, as the jobs do.
@@ -235,6 +241,19 @@ LEFT JOIN vehicles v ON v.id = l.vehiculo_id
 
 VEHICLE_SAMPLE_SQL = "SELECT id, auto_nombre, plate, creado_en FROM vehicles ORDER BY id LIMIT 5"
 
+VEHICLE_BALANCE_CHANGES_SQL = """
+SELECT vehiculo_id, plate, consulta_id, consulta_anterior_id, saldo_anterior, saldo,
+       saldo - saldo_anterior AS cambio, fecha_anterior, fecha_consulta,
+       epoch_ms(fecha_consulta) - epoch_ms(fecha_anterior) AS intervalo_ms
+FROM (SELECT l.vehiculo_id, v.plate, l.id AS consulta_id, l.saldo, l.fecha_consulta,
+             lag(l.id) OVER w AS consulta_anterior_id, lag(l.saldo) OVER w AS saldo_anterior,
+             lag(l.fecha_consulta) OVER w AS fecha_anterior
+      FROM lookup_log l JOIN vehicles v ON v.id = l.vehiculo_id
+      WHERE l.exitosa
+      WINDOW w AS (PARTITION BY l.vehiculo_id ORDER BY l.fecha_consulta ASC NULLS FIRST, l.id))
+WHERE consulta_anterior_id IS NOT NULL AND saldo IS DISTINCT FROM saldo_anterior
+"""
+
 VEHICLE_LATEST_BALANCE_SQL = """
 SELECT v.id AS vehiculo_id, v.plate, v.auto_nombre, r.id AS consulta_id, r.saldo, r.adeudado,
        r.chk_defaulter, r.fecha_consulta, r.consultas
