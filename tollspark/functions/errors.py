@@ -4,21 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tollspark.functions.jsvalues import js_is_false
 
 # Prefix the lookup page puts before a JSON diagnostic inside an error message.
 DEBUG_PREFIX = "PLACA_HTTP_DEBUG|"
 
-DIAGNOSTIC = StructType([
-    StructField("endpoint", StringType()),
-    StructField("status", IntegerType()),
-    StructField("contentType", StringType()),
-    StructField("bodyPreview", StringType()),
-    StructField("fetchError", StringType()),
-])
-
 
 def classify_error(message: Column) -> Column:
     """recaptcha_invalid, navigation or generic; the first rule that holds wins."""

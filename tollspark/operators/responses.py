@@ -32,11 +32,6 @@ PAYLOAD_FIELDS = {
     "numero_payload": "numero",
 }
 
-PAYLOAD_COLUMNS = list(PAYLOAD_FIELDS) + [
-    "es_json", "es_objeto", "exito", "rechazada",
-    "_message_truthy", "_error_truthy", "_error_text", "_balance_present",
-]
-
 
 def is_plate_endpoint(endpoint: Column) -> Column:
     return endpoint.contains("/placa")

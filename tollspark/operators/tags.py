@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollspark.functions.amounts import PAGE_AMOUNT, amount_text, exact_mean
+from tollspark.functions.amounts import PAGE_AMOUNT, balboa_text, exact_mean
 
 # Texts that mark an error page (case-sensitive).
 ERROR_MARKS = ("no válido", "Error", "incorrecto")
@@ -64,8 +64,8 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
     mean = F.coalesce(exact_mean(F.col("total_saldo"), F.col("con_saldo"), "decimal(14,2)"),
                       F.lit(0).cast("decimal(14,2)"))
     return t.withColumn("promedio", mean).withColumns({
-        "total_texto": F.concat(F.lit("B/."), amount_text(F.col("total_saldo"))),
-        "promedio_texto": F.concat(F.lit("B/."), amount_text(F.col("promedio"))),
+        "total_texto": balboa_text(F.col("total_saldo")),
+        "promedio_texto": balboa_text(F.col("promedio")),
     })
 
 

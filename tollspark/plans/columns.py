@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollspark.functions.amounts import amount_text, extract_amount, lenient_amount, normalize_amount
+from tollspark.functions.amounts import (
+    amount_text, balboa_text, extract_amount, lenient_amount, normalize_amount,
+)
 from tollspark.functions.clock import hhmm_label, iso_local_text, to_local_time as local_time
-from tollspark.functions.errors import diagnostic_payload
+from tollspark.functions.errors import DEBUG_PREFIX, diagnostic_payload
 from tollspark.functions.jsvalues import is_json_object, parse_body
 from tollspark.operators.responses import (
     RESPONSE_KEY, decode_payload, is_plate_endpoint, is_tag_endpoint, with_amounts,
@@ -89,7 +91,7 @@ def flag_rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON diagnostic after the debug prefix of error messages."""
     events = Tables(spark, tables_dir).session_events
-    errors = events.filter((F.col("kind") == "error") & F.col("message").contains("PLACA_HTTP_DEBUG|"))
+    errors = events.filter((F.col("kind") == "error") & F.col("message").contains(DEBUG_PREFIX))
     payload = diagnostic_payload(F.col("message"))
     rows = errors.select("session_id", "seq", payload.alias("payload")).filter(F.col("payload") != "")
     rows = rows.dropDuplicates(["session_id", "seq"])
@@ -112,6 +114,6 @@ def failure_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = Tables(spark, tables_dir).lookup_log
-    saldo = amount_text(F.col("saldo"))
-    return log.select("id", saldo.alias("saldo_texto"), F.concat(F.lit("B/."), saldo).alias("saldo_bal"),
+    return log.select("id", amount_text(F.col("saldo")).alias("saldo_texto"),
+                      balboa_text(F.col("saldo")).alias("saldo_bal"),
                       amount_text(F.col("adeudado")).alias("adeudado_texto"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollspark.functions.clock import panama_now
 from tollspark.operators.common import spread
 from tollspark.sources.tables import read_table
 
@@ -54,8 +53,3 @@ class Tables:
     @property
     def lookup_log(self) -> DataFrame:
         return self.read("lookup_log")
-
-
-def run_now():
-    """The run's Panama wall-clock time, one literal for the whole job."""
-    return panama_now()

@@ -41,7 +41,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if check:
         check_schema(spark.read.parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
-
-
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
