@@ -81,7 +81,7 @@ def resolve_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def single_lookup_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each single lookup's cleaned result or error, with an outcome code."""
     t = Tables(spark, tables_dir)
-    finals = final_plate_answers(t.requests, t.responses, ("single",)).filter(F.col("pos") == 0)
+    finals = final_plate_answers(t.requests, t.responses, ("single",), keep_body=True).filter(F.col("pos") == 0)
     ok = F.col("estado") == "ok"
     success = ok & F.col("exito")
     codigo = F.when(success, F.lit(200)).when(ok, F.lit(422)).otherwise(F.lit(500))
