@@ -28,7 +28,7 @@ INGEST_COLUMNS = ["request_id", "pos", "id", "vehiculo_id", "placa", "chk_defaul
                   "saldo", "adeudado", "fecha_consulta", "exitosa", "mensaje_error", "hora_ejecucion"]
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: str = "bulk"):
+def _run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: str = "bulk"):
     """Ingest bulk and sync answers into the history kept under ``out_dir``.
 
     Writes the rejected requests and the unmatched response rows beside the
@@ -52,13 +52,13 @@ def bulk_lookup_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
                        run_name: str | None = None) -> DataFrame:
     """New history rows from bulk and sync requests, as appended."""
     base = out_dir or work_dir(spark, "bulk_ingest")
-    stored, _ = run_ingest(spark, tables_dir, base, run_name or "bulk")
+    stored, _ = _run_ingest(spark, tables_dir, base, run_name or "bulk")
     return stored.select(*INGEST_COLUMNS)
 
 
 def lookup_ingest_receipts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One storage receipt per successful bulk or sync lookup."""
-    _, receipts = run_ingest(spark, tables_dir, out_dir or work_dir(spark, "ingest_receipts"))
+    _, receipts = _run_ingest(spark, tables_dir, out_dir or work_dir(spark, "ingest_receipts"))
     return receipts
 
 
