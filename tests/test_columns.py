@@ -14,6 +14,7 @@ from tollspark.functions.errors import classify_error
 from tollspark.operators.responses import decode_payload, with_amounts
 
 # balanceAmount as written in a JSON body -> cleaned amount (cents rule).
+# The bodies built from these values are made up for the test.
 NORMALIZE = [
     ('"2550"', "25.50"), ('"25.50"', "25.50"), ('"25,50"', "25.50"), ('"25"', "0.25"),
     ('"25.0"', "25.00"), ("25.0", "0.25"), ("25.50", "25.50"), ("1e3", "10.00"), ('"1e3"', "10.00"),

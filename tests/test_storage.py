@@ -88,6 +88,7 @@ def test_add_and_reset_column(spark, data_root, scratch):
 
 
 def test_retype_fails_without_writing(spark, scratch):
+    # A made-up history row with a label one character too long.
     row = (1, None, "AB1234", "0", "1", Decimal("1.00"), Decimal("0.00"), dt.datetime(2025, 1, 1), True,
            None, None, None, "12:345")
     df = spark.createDataFrame([row], LOOKUP_LOG)
