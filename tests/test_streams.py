@@ -124,3 +124,8 @@ def test_progress_report_before_expiry_equals_batch(spark, data_root, scratch):
     full = {r["request_id"]: r for r in batch_requests.request_status_report(spark, tables).collect()}
     assert set(report) <= set(full)
     assert all(report[k] == full[k] for k in report)
+
+
+def test_tag_summary_before_any_page(spark, scratch):
+    row = TagBalanceStream(spark, f"{scratch}/job").summary().first()
+    assert (row["consultas"], row["con_saldo"], row["total_texto"], row["promedio_texto"]) == (0, 0, "B/.0.00", "B/.0.00")

@@ -38,6 +38,10 @@ class TagBalanceStream:
         run_to_end(stream, self._handle, f"{self.base}/checkpoint")
 
     def summary(self) -> DataFrame:
+        """The running summary; zeros before any page has arrived."""
+        if not self.totals.exists():
+            empty = self.spark.createDataFrame([], "cantidad decimal(12,2)")
+            return summary_from_totals(partial_totals(empty))
         return summary_from_totals(self.totals.read())
 
     def page_rows(self) -> DataFrame:
