@@ -50,3 +50,14 @@ def test_history_top_k_is_limited_before_the_shuffle(spark, data_root):
     plan = _plan(reports.plate_history(spark, f"{data_root}/sf0.001"))
     before_shuffle = plan.split("Exchange", 1)[1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, data_root):
+    from tollspark.cli import STREAMS, jobs
+    found = []
+    for name, job in sorted(jobs().items()):
+        if name in STREAMS:
+            continue
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        found += [(name, node) for node in ("CartesianProduct", "BroadcastNestedLoopJoin") if node in plan]
+    assert found == []
