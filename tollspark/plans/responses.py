@@ -104,17 +104,19 @@ def sync_lookup_envelopes(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Per sync request, the reply listing successes and errors in key order.
 
     The successes are stored in a new lookup history (appended after the
-    existing one) and one JSON document per request is written.
+    existing one) and one JSON document per request is written. The final
+    answers and the envelopes are checkpointed once each, since each feeds
+    two outputs.
     """
     t = Tables(spark, tables_dir)
     base = out_dir or work_dir(spark, "sync_lookup")
-    finals = final_plate_answers(t.requests, t.responses, ("sync",))
+    finals = final_plate_answers(t.requests, t.responses, ("sync",)).checkpoint(eager=True)
     history = LookupHistory(spark, t.lookup_log, f"{base}/lookup_log")
     ingest_lookups(finals, t.vehicles, history, panama_now(), "sync")
     outcomes = plate_outcomes_of(finals).withColumn("_ok", F.col("resultado") == "consultado")
     lists = outcome_lists(outcomes, *plate_items())
     acc = rq.accepted(t.requests).filter(F.col("mode") == "sync")
-    envelopes = with_empty_lists(acc, lists)
+    envelopes = with_empty_lists(acc, lists).checkpoint(eager=True)
     write_json_documents(envelope_documents(envelopes), f"{base}/envelopes", "documento")
     return envelopes
 
@@ -129,6 +131,7 @@ def result_export_json(spark: SparkSession, tables_dir: str, out_dir: str | None
     both = ok.select(*cols).unionByName(errors, allowMissingColumns=True)
     lists = outcome_lists(both, *plate_items())
     acc = rq.accepted(t.requests).filter(F.col("mode").isin("bulk", "sync"))
-    docs = envelope_documents(with_empty_lists(acc, lists))
+    # Checkpointed once: the documents are both written and returned.
+    docs = envelope_documents(with_empty_lists(acc, lists)).checkpoint(eager=True)
     write_json_documents(docs, out_dir or work_dir(spark, "result_export"), "documento")
     return docs
