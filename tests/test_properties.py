@@ -31,7 +31,7 @@ def cents_rule(raw: str | None) -> Decimal:
         value = Decimal(text)
     except InvalidOperation:
         return Decimal("0.00")
-    if abs(value) >= Decimal("1e20"):
+    if value.copy_abs() >= Decimal("1e20"):
         return Decimal("0.00")
     if "." not in raw and "," not in raw:
         value = value / 100
@@ -72,3 +72,10 @@ def test_reports_do_not_depend_on_partitioning(spark, data_root):
         assert spark_rows(job(shuffled)) == spark_rows(job(log))
     for job in (reports.plate_history, reports.vehicle_latest_balance, reports.batch_plates):
         assert spark_rows(job(shuffled, vehicles.repartition(3))) == spark_rows(job(log, vehicles))
+
+
+def test_cents_rule_extremes(spark):
+    values = ["1e1200100", "1e-1200100", "-1e19", "99999999999999999999", "9999999999999999999", "1e19,5"]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    got = {r["i"]: r["m"] for r in df.select("i", normalize_amount(F.col("v")).alias("m")).collect()}
+    assert [got[i] for i in range(len(values))] == [cents_rule(v) for v in values]
