@@ -59,7 +59,7 @@ def dimension_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:
-    """Highest id of a table, 0 when empty (one aggregate value to the driver)."""
+    """Highest id of a table, 0 when empty (one aggregate value to the Spark driver)."""
     value = df.agg(F.max(column)).first()[0]
     return int(value) if value is not None else 0
 

@@ -33,7 +33,7 @@ def reset_column(df: DataFrame, name: str = LABEL, type_: str = "string") -> Dat
 
 
 def longest_value(df: DataFrame, name: str = LABEL) -> int:
-    """Character length of the longest non-NULL value (one value to the driver)."""
+    """Character length of the longest non-NULL value (one value to the Spark driver)."""
     value = df.agg(F.max(F.length(F.col(name).cast("string")))).first()[0]
     return int(value or 0)
 

@@ -180,7 +180,7 @@ def plate_history(log: DataFrame, vehicles: DataFrame, limit: int | None = DEFAU
 
 
 def default_batch_label(log: DataFrame) -> str | None:
-    """The label of the most recently stored lookup (one value to the driver)."""
+    """The label of the most recently stored lookup (one value to the Spark driver)."""
     return log.agg(F.max_by("hora_ejecucion", "id")).first()[0]
 
 

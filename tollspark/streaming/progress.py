@@ -155,7 +155,7 @@ class RequestProgressStream:
             rows = self.updates.read()
             latest = rows.groupBy("request_id").agg(
                 F.max_by(F.struct("consultados", "errores", "answered", "expired"), "batch_id").alias("_u"))
-            # The latest arrival time: one value to the driver.
+            # The latest arrival time: one value to the Spark driver.
             now_ms = rows.agg(F.max("latest_ms")).first()[0]
         else:
             latest = self.spark.createDataFrame([], "request_id string, _u struct<consultados:bigint,"
