@@ -25,6 +25,7 @@ CASES = {
     "vehicle_sample": (reports.vehicle_sample, reports.VEHICLE_SAMPLE_SQL),
     "vehicle_latest_balance": (reports.vehicle_latest_balance, reports.VEHICLE_LATEST_BALANCE_SQL),
     "vehicle_balance_changes": (reports.vehicle_balance_changes, reports.VEHICLE_BALANCE_CHANGES_SQL),
+    "vehicle_defaulter_changes": (reports.vehicle_defaulter_changes, reports.VEHICLE_DEFAULTER_CHANGES_SQL),
     "format_amounts": (columns.format_amounts, reference.sql_file("format_amounts")),
     "classify_errors": (columns.classify_errors, reference.sql_file("classify_errors")),
     "request_validate": (requests.request_validate, reference.sql_file("request_validate")),

@@ -293,6 +293,27 @@ def vehicle_latest_balance(log: DataFrame, vehicles: DataFrame) -> DataFrame:
         "_r.saldo", "_r.adeudado", "_r.chk_defaulter", "_r.fecha_consulta", "consultas")
 
 
+def vehicle_status_changes(log: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Consecutive successful lookups of a registered vehicle whose defaulter
+    flag or account type differs (NULL counts as a value), oldest first.
+    """
+    ok = log.filter(F.col("exitosa") & F.col("vehiculo_id").isNotNull()).select(
+        "id", "vehiculo_id", "chk_defaulter", "type_account", "fecha_consulta")
+    order = [F.col("fecha_consulta").asc_nulls_first(), F.col("id").asc()]
+    paired = with_previous(ok, "vehiculo_id", order, ["id", "chk_defaulter", "type_account", "fecha_consulta"])
+    changed = paired.filter(
+        F.col("prev_id").isNotNull()
+        & ~(F.col("chk_defaulter").eqNullSafe(F.col("prev_chk_defaulter"))
+            & F.col("type_account").eqNullSafe(F.col("prev_type_account"))))
+    dims = vehicles.select(F.col("id").alias("vehiculo_id"), "plate")
+    return dimension_join(changed, dims, "vehiculo_id", "inner").select(
+        "vehiculo_id", "plate", F.col("id").alias("consulta_id"), F.col("prev_id").alias("consulta_anterior_id"),
+        F.col("prev_chk_defaulter").alias("chk_defaulter_anterior"), "chk_defaulter",
+        F.col("prev_type_account").alias("type_account_anterior"), "type_account",
+        F.col("prev_fecha_consulta").alias("fecha_anterior"), "fecha_consulta",
+    )
+
+
 def vehicle_balance_changes(log: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Consecutive successful lookups of a registered vehicle whose balance
     differs, oldest first (lookup time with NULLs first, then id).

@@ -110,6 +110,12 @@ def vehicle_latest_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.vehicle_latest_balance(t.lookup_log, t.vehicles)
 
 
+def vehicle_defaulter_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of defaulter flag or account type between consecutive lookups."""
+    t = Tables(spark, tables_dir)
+    return rp.vehicle_status_changes(t.lookup_log, t.vehicles)
+
+
 def vehicle_balance_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance changes between consecutive stored lookups of each vehicle."""
     t = Tables(spark, tables_dir)
@@ -254,6 +260,19 @@ FROM (SELECT l.vehiculo_id, v.plate, l.id AS consulta_id, l.saldo, l.fecha_consu
 WHERE consulta_anterior_id IS NOT NULL AND saldo IS DISTINCT FROM saldo_anterior
 """
 
+VEHICLE_DEFAULTER_CHANGES_SQL = """
+SELECT vehiculo_id, plate, consulta_id, consulta_anterior_id, chk_defaulter_anterior, chk_defaulter,
+       type_account_anterior, type_account, fecha_anterior, fecha_consulta
+FROM (SELECT l.vehiculo_id, v.plate, l.id AS consulta_id, l.chk_defaulter, l.type_account, l.fecha_consulta,
+             lag(l.id) OVER w AS consulta_anterior_id, lag(l.chk_defaulter) OVER w AS chk_defaulter_anterior,
+             lag(l.type_account) OVER w AS type_account_anterior, lag(l.fecha_consulta) OVER w AS fecha_anterior
+      FROM lookup_log l JOIN vehicles v ON v.id = l.vehiculo_id
+      WHERE l.exitosa
+      WINDOW w AS (PARTITION BY l.vehiculo_id ORDER BY l.fecha_consulta ASC NULLS FIRST, l.id))
+WHERE consulta_anterior_id IS NOT NULL
+  AND (chk_defaulter IS DISTINCT FROM chk_defaulter_anterior OR type_account IS DISTINCT FROM type_account_anterior)
+"""
+
 VEHICLE_LATEST_BALANCE_SQL = """
 SELECT v.id AS vehiculo_id, v.plate, v.auto_nombre, r.id AS consulta_id, r.saldo, r.adeudado,
        r.chk_defaulter, r.fecha_consulta, r.consultas
