@@ -38,6 +38,7 @@ CASES = {
     "tag_balance_summary": (sessions.tag_balance_summary, reference.sql_file("tag_balance_summary")),
     "constraint_violations": (maintenance.constraint_violations, reference.sql_file("constraint_violations")),
     "ingest_reconciliation": (requests.ingest_reconciliation, reference.sql_file("ingest_reconciliation")),
+    "batch_missing_plates": (requests.batch_missing_plates, reference.sql_file("batch_missing_plates")),
     "error_streaks": (sessions.error_streaks, reference.sql_file("error_streaks")),
     "session_metrics": (sessions.session_metrics, reference.sql_file("session_metrics")),
 }

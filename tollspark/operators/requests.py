@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollspark.functions.clock import hhmm_label, iso_local_text, micros_to_ntz, truncate_millis
-from tollspark.functions.clock import PANAMA_OFFSET_HOURS
+from tollspark.functions.clock import (
+    PANAMA_OFFSET_HOURS, hhmm_label, iso_local_text, micros_to_ntz, truncate_millis,
+)
 from tollspark.functions.jsvalues import js_trim
+from tollspark.operators.common import dimension_join
 
 BULK_BATCH_SIZE = 5
 SYNC_MAX_KEYS = 5
@@ -116,16 +118,21 @@ def missing_batch_plates(keys: DataFrame, failed_batches: DataFrame,
     an earlier one; a key reported once is not reported again by a later
     failed batch. It is reported once per batch, at its lowest position.
     All grouping is by (request, key text), so a hot plate shared by many
-    requests does not concentrate in one task.
+    requests does not concentrate in one task. Keys and answers are first
+    narrowed to the requests that have a failed batch (a semi-join on the
+    few failed requests), so the rest of the plan only sees those.
     """
-    bulk = assign_batches(keys.filter(F.col("mode") == "bulk"), size).select(
-        "request_id", "pos", "lookup_key", "batch_no")
     failed = failed_batches.select("request_id", "batch_no").distinct()
+    failed_requests = failed.select("request_id").distinct()
+    bulk = assign_batches(
+        dimension_join(keys.filter(F.col("mode") == "bulk"), failed_requests, "request_id", "left_semi"),
+        size).select("request_id", "pos", "lookup_key", "batch_no")
     in_failed = bulk.join(failed, ["request_id", "batch_no"], "inner")
     first_failed = in_failed.groupBy("request_id", "lookup_key").agg(
         F.min("batch_no").alias("batch_no"))
+    answers = dimension_join(responses.select("request_id", "pos"), failed_requests, "request_id", "left_semi")
     answered_at = (
-        bulk.join(responses.select("request_id", "pos").distinct(), ["request_id", "pos"], "left_semi")
+        bulk.join(answers.distinct(), ["request_id", "pos"], "left_semi")
         .groupBy("request_id", "lookup_key").agg(F.min("batch_no").alias("_answered_batch"))
     )
     key = [F.col("f.request_id") == F.col("a.request_id"),
