@@ -39,6 +39,13 @@ CASES = {
     "constraint_violations": (maintenance.constraint_violations, reference.sql_file("constraint_violations")),
     "ingest_reconciliation": (requests.ingest_reconciliation, reference.sql_file("ingest_reconciliation")),
     "batch_missing_plates": (requests.batch_missing_plates, reference.sql_file("batch_missing_plates")),
+    "batch_stamp": (requests.batch_stamp, reference.sql_file("batch_stamp")),
+    "vehicle_by_plate": (reports.vehicle_by_plate, reference.sql_file("vehicle_by_plate")),
+    "lookups_by_plate": (reports.lookups_by_plate, reference.sql_file("lookups_by_plate")),
+    "session_health": (sessions.session_health, reference.sql_file("session_health")),
+    "add_column": (maintenance.add_column, reference.sql_file("add_column")),
+    "reset_column": (maintenance.reset_column, reference.sql_file("reset_column")),
+    "retype_column": (maintenance.retype_column, reference.sql_file("retype_column")),
     "error_streaks": (sessions.error_streaks, reference.sql_file("error_streaks")),
     "session_metrics": (sessions.session_metrics, reference.sql_file("session_metrics")),
 }
