@@ -129,3 +129,13 @@ def test_progress_report_before_expiry_equals_batch(spark, data_root, scratch):
 def test_tag_summary_before_any_page(spark, scratch):
     row = TagBalanceStream(spark, f"{scratch}/job").summary().first()
     assert (row["consultas"], row["con_saldo"], row["total_texto"], row["promedio_texto"]) == (0, 0, "B/.0.00", "B/.0.00")
+
+
+def test_ingest_stream_equals_batch_on_odd_rows(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    paths = _cut(tables, "lookup_responses", "ingested_at", 2, f"{scratch}/cut")
+    job = LookupIngestStream(spark, Tables(spark, tables), f"{scratch}/job")
+    _feed(paths, f"{scratch}/in", 2)
+    job.run(f"{scratch}/in", files_per_batch=1)
+    batch = batch_ingest.bulk_lookup_ingest(spark, tables, out_dir=f"{scratch}/batch")
+    assert spark_rows(job.stored().drop("id", "creado_en", "actualizado_en")) == spark_rows(batch.drop("id"))
