@@ -20,6 +20,7 @@ from tollspark.plans import requests, responses
 
 # Leading JavaScript blanks, then the longest plain decimal number.
 _LEADING = re.compile("^[\t\n\x0b\x0c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]*" r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))")
+UNEXPECTED = "Error inesperado en la consulta"
 
 
 def _lenient(text):
