@@ -16,7 +16,9 @@ from tollspark.operators import reports
 from tollspark.operators.responses import decode_payload, final_attempts, is_plate_endpoint, plate_outcomes
 from tollspark.sources.tables import read_table
 
-_BLANKS = " \t\n\r\x0b\x0c  　﻿"
+# JavaScript blanks: ASCII whitespace, Unicode spaces, line separators, byte-order mark.
+_BLANKS = "\t\n\x0b\x0c\r \u00a0\u1680\u2028\u2029\u202f\u205f\u3000\ufeff" + "".join(
+    chr(c) for c in range(0x2000, 0x200B))
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
@@ -39,7 +41,7 @@ def cents_rule(raw: str | None) -> Decimal:
 
 
 _pieces = st.sampled_from(["0", "1", "2", "5", "9", "12", "25", "50", "100", "1550", ".", ",", "-", "+",
-                           "e", "E", "3", " ", "\t", " ", "x", "d", "005"])
+                           "e", "E", "3", " ", "\t", "\u00a0", "x", "d", "005"])
 _raw = st.one_of(st.none(), st.lists(_pieces, max_size=7).map("".join))
 
 
