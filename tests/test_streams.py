@@ -139,3 +139,12 @@ def test_ingest_stream_equals_batch_on_odd_rows(spark, data_root, scratch):
     job.run(f"{scratch}/in", files_per_batch=1)
     batch = batch_ingest.bulk_lookup_ingest(spark, tables, out_dir=f"{scratch}/batch")
     assert spark_rows(job.stored().drop("id", "creado_en", "actualizado_en")) == spark_rows(batch.drop("id"))
+
+
+def test_session_stream_equals_batch_on_odd_rows(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    paths = _cut(tables, "session_events", None, 3, f"{scratch}/cut")
+    job = SessionMetricsStream(spark, f"{scratch}/job")
+    _feed(paths, f"{scratch}/in", 3)
+    job.run(f"{scratch}/in", files_per_batch=1)
+    assert spark_rows(job.current()) == spark_rows(batch_sessions.session_metrics(spark, tables))
