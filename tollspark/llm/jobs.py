@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tollspark.llm import language_id, quality_classifier, quality_rules
+from tollspark.llm import decontamination, language_id, mixing, quality_classifier, quality_rules
 from tollspark.llm.token_counts import count_tokens
+from tollspark.session import checkpoint_root
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +45,16 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, model_path: str
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(_read(spark, tables_dir, "documents"), path)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, edited or not."""
+    return decontamination.find_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def mix_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document so that small languages weigh more."""
+    checkpoint_root(spark)
+    documents = _read(spark, tables_dir, "documents")
+    mix = mixing.fit_mix(documents, documents.select("text", F.col("lang").alias("label")))
+    return mixing.rate_documents(documents, mix)

@@ -92,6 +92,8 @@ class NgramBayes:
         than that many n-grams.
         """
         texts = list(texts)
+        if not self.classes:
+            return np.zeros((len(texts), 0))
         sums, sizes = np.zeros((len(texts), len(self.classes))), np.zeros(len(texts))
         for codes, spans, owners in _blocks(texts):
             # Every other slice lies between two texts and is left out.
