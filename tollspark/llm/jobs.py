@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollspark.llm import decontamination, language_id, mixing, quality_classifier, quality_rules
+from tollspark.llm import decontamination, language_id, line_dedup, mixing, quality_classifier, quality_rules
 from tollspark.llm.token_counts import count_tokens
 from tollspark.session import checkpoint_root
 
@@ -58,3 +58,9 @@ def mix_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _read(spark, tables_dir, "documents")
     mix = mixing.fit_mix(documents, documents.select("text", F.col("lang").alias("label")))
     return mixing.rate_documents(documents, mix)
+
+
+def delete_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold."""
+    checkpoint_root(spark)
+    return line_dedup.delete_repeats(_read(spark, tables_dir, "documents").select("doc_id", "text"))
