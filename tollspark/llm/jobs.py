@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollspark.llm import decontamination, language_id, line_dedup, mixing, quality_classifier, quality_rules
+from tollspark.llm.similar_texts import similar_documents
 from tollspark.llm.token_counts import count_tokens
 from tollspark.session import checkpoint_root
 
@@ -64,3 +65,9 @@ def delete_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents hold."""
     checkpoint_root(spark)
     return line_dedup.delete_repeats(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    checkpoint_root(spark)
+    return similar_documents(_read(spark, tables_dir, "documents"))

@@ -96,18 +96,22 @@ def repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame
             .groupBy("doc").agg(F.collect_list(F.struct("first_at", "last_at")).alias("cuts")))
 
 
-def delete_repeats(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def delete_repeats(documents: DataFrame, min_chars: int = MIN_CHARS, drop_emptied: bool = False) -> DataFrame:
     """The documents with repeated passages cut from ``text``, other columns
     as they are, whatever their names.
 
     Every line that exists keeps its first place. A document that only repeats
-    others ends up with an empty text. Null and empty texts stay as they are,
-    and rows that repeat id and text are treated as one document.
+    others ends up with a blank text, or is left out with ``drop_emptied``. Null
+    and empty texts stay as they are, and rows that repeat id and text are
+    treated as one document.
     """
     runs = repeated_runs(documents, min_chars)
     rows = documents.select(F.struct("*").alias("row"), _document().alias("doc")).join(runs, "doc", "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.exists(
         F.col("cuts"), lambda cut: at.between(cut["first_at"], cut["last_at"])))
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return rows.select(*[text.alias(c) if c.lower() == "text" else F.col("row").getField(c).alias(c)
+    rows = rows.select("row", "cuts", text.alias("kept"))
+    if drop_emptied:
+        rows = rows.where(F.col("cuts").isNull() | F.col("kept").rlike(r"\S"))
+    return rows.select(*[F.col("kept").alias(c) if c.lower() == "text" else F.col("row").getField(c).alias(c)
                          for c in documents.columns])

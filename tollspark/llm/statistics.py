@@ -25,6 +25,19 @@ _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
+def word_codes(raw: bytes) -> np.ndarray:
+    """A 64-bit code per word. Python's hash is the same in all workers, as
+    PySpark sets PYTHONHASHSEED for them."""
+    words = raw.split()
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    ordered = np.sort(codes)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def word_windows(codes: np.ndarray) -> np.ndarray:
     """One 64-bit code per window of five consecutive word codes."""
     n = len(codes) - WINDOW + 1
@@ -59,11 +72,10 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     if not text:
         return (0,) * len(COLUMNS)
     raw = text.encode("utf-8", "surrogatepass")
-    words = raw.split()
+    codes = word_codes(raw)
     lines = [line for line in raw.split(b"\n") if line and not line.isspace()]
-    codes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    return (len(words), len(text) - _without(raw, SPACES), _without(raw, SYMBOLS),
-            len(lines) - len(set(lines)), repeated_words(codes), len(lines), len(set(words)),
+    return (len(codes), len(text) - _without(raw, SPACES), _without(raw, SYMBOLS),
+            len(lines) - len(set(lines)), repeated_words(codes), len(lines), len(distinct(codes)),
             _without(raw, UPPER), _without(raw, DIGITS), _without(raw, PUNCTUATION))
 
 
