@@ -7,19 +7,21 @@ partner's shingles, and the join follows from that:
 1. Documents with more than a fifth of their shingles found nowhere else have
    no partner. Counting the shingles whose hashes are lowest is enough to
    tell, and leaves few documents.
-2. In the order of their hashes, a document indexes its first shingles: rare
-   ones alone, frequent ones in pairs of neighbours. Where all are rare, a
-   fifth and one of them must meet a partner's. A missing shingle can break
-   two pairs, so among frequent ones the prefix grows to twice that.
-3. Documents that meet are verified on their whole sets. Those that meet in
-   one place are first compared with one of them, a star, and only what stars
-   leave unconnected is compared pair by pair. Copies of one set count once.
+2. In a fixed order, rare shingles before frequent ones, a document indexes
+   its first shingles: rare ones alone, frequent ones in pairs of neighbours.
+   Where all are rare, a fifth and one of them must meet a partner's. A missing
+   shingle can break two pairs, so among frequent ones the prefix grows to
+   twice that.
+3. Documents that meet are verified on their whole sets. Each first visits one
+   of those it meets. What then still meets without being connected is seated
+   in blocks, which all the documents that meet a member visit. Copies of one
+   set count once.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,15 +34,15 @@ from tollspark.llm.statistics import WINDOW, distinct, word_codes, word_windows
 PERCENT = 80
 # Share of all possible hashes that the first step counts.
 COUNTED = 0.3
-# A shingle at the front of more documents than this is frequent. Frequent
-# ones are marked in a bitmap of fixed size; one marked by chance is indexed
-# in pairs too, which is as exact.
-FREQUENT = 50
+# A shingle of more documents than this is frequent, as far as the lowest
+# hashes (this share) are counted. Frequent ones are marked in a bitmap of fixed
+# size. One marked by chance only comes later in the order.
+FREQUENT = 10
+FREQUENT_COUNTED = 0.4
 SLOTS = 1 << 20
-# Rounds of comparisons with one document of each meeting place.
-STARS = 2
-# Documents compared with one other in one task.
-SHARE = 1_000
+# Documents seated in one block, and visitors that one task compares with them.
+SEATS = 1_000
+VISITS = 4_000
 # Rows of one or two ids that may be broadcast (some 30 MB); more are shuffled.
 BROADCAST_ROWS = 1 << 20
 
@@ -96,6 +98,8 @@ def index_keys(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """What a document is indexed by: rare shingles of its prefix, and pairs
     of neighbouring frequent ones."""
     common = frequent[(codes & np.uint64(SLOTS - 1)).astype(np.int64)]
+    order = np.argsort(common, kind="stable")
+    codes, common = codes[order], common[order]
     # Twice the missing shingles it takes to break all keys up to each place.
     strength = 2 * np.cumsum(~common) + np.maximum(np.cumsum(common) - 1, 0)
     size = 1 + np.searchsorted(100 * strength, 2 * (100 - PERCENT) * len(codes), side="right")
@@ -105,90 +109,130 @@ def index_keys(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
                            * np.uint64(0x9E3779B97F4A7C15) + pairs[1:]])
 
 
-def indexed(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """One row per document and key."""
-    def index(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows(sets: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """One row (doc, key) for every value that ``choose`` makes of a set."""
+    def spread(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [index_keys(np.frombuffer(raw, np.uint64), frequent) for raw in batch["codes"]]
-            sizes = [len(k) for k in keys]
-            yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), sizes),
-                                "n": np.repeat(batch["n"].to_numpy(), sizes),
+            keys = [choose(np.frombuffer(raw, np.uint64)) for raw in batch["codes"]]
+            yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), [len(k) for k in keys]),
                                 "key": np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)})
 
-    return sets.select("doc", "n", "codes").mapInPandas(index, "doc long, n int, key long")
+    return sets.select("doc", "codes").mapInPandas(spread, "doc long, key long")
 
 
 def frequent_shingles(sets: DataFrame) -> np.ndarray:
-    """Bitmap of the shingles that more than FREQUENT documents are indexed by."""
-    found = (indexed(sets, np.zeros(SLOTS, bool)).groupBy("key").agg(F.count("*").alias("n"))
-             .where(F.col("n") > FREQUENT).select(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")).distinct())
+    """Bitmap of the shingles that more than FREQUENT sets hold."""
+    limit = np.uint64(FREQUENT_COUNTED * 2.0 ** 64)
+    found = (_rows(sets, lambda codes: codes[:np.searchsorted(codes, limit)])
+             .groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT)
+             .select(F.col("key").bitwiseAND(SLOTS - 1).alias("slot")).distinct())
     bitmap = np.zeros(SLOTS, bool)
     bitmap[found.toPandas()["slot"].to_numpy(np.int64)] = True
     return bitmap
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+class Block:
+    """Sets that others are compared with, all at once."""
 
-    Each b travels to its partners once per SHARE of them, ahead of them in
-    the sort order, so a task holds one set and reads the others one by one.
+    def __init__(self) -> None:
+        self.docs, self.sets, self.root = [], [], {}
+
+    def seat(self, doc: int, codes: np.ndarray) -> None:
+        self.docs.append(doc)
+        self.sets.append(codes)
+
+    def close(self) -> None:
+        self.sizes = np.array([len(s) for s in self.sets])
+        owners, codes = np.repeat(np.arange(len(self.sets)), self.sizes), np.concatenate(self.sets)
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.owners = codes[order], owners[order]
+
+    def similar(self, codes: np.ndarray) -> np.ndarray:
+        """Numbers of the seated sets that link with this one."""
+        first, end = (np.searchsorted(self.codes, codes, side) for side in ("left", "right"))
+        runs = end - first
+        places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        same = np.bincount(self.owners[places], minlength=len(self.docs))
+        return np.flatnonzero(100 * same >= PERCENT * (self.sizes + len(codes) - same))
+
+    def _find(self, doc: int) -> int:
+        while (up := self.root.get(doc, doc)) != doc:
+            self.root[doc] = doc = self.root.get(up, up)
+        return doc
+
+    def links(self, doc: int, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of a visitor that connect what this block had not connected."""
+        for k in self.similar(codes):
+            one, other = self._find(doc), self._find(self.docs[k])
+            if one != other:
+                self.root[one] = other
+                yield doc, self.docs[k]
+
+
+def compare(seats: DataFrame, visits: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the documents that visit a block and those seated
+    there; both inputs have block and doc.
+
+    The visitors of a block are dealt to parts of about VISITS, and its seats
+    go to each part, ahead of the visitors in the sort order. A task so holds
+    one block and reads the visitors one by one.
     """
-    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / SHARE).alias("parts"))
-    placed = pairs.join(sizes, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
-    wanted = placed.union(placed.select(F.col("b").alias("a"), "b", "part").distinct()).checkpoint()
-    rows = (sets.select(F.col("doc").alias("a"), "codes").join(_small(wanted), "a")
-            .repartition("b", "part").sortWithinPartitions("b", "part", F.col("a") != F.col("b")))
-
-    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        one = np.empty(0, np.uint64)
+    parts = visits.groupBy("block").agg(F.ceil(F.count("*") / VISITS).cast("int").alias("parts"))
+    placed = (visits.join(parts, "block")
+              .select("block", F.pmod(F.hash("doc"), "parts").alias("part"), "doc", F.lit(True).alias("visits"))
+              .union(seats.join(parts, "block").select(
+                  "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "doc", F.lit(False)))).checkpoint()
+    rows = (sets.select("doc", "codes").join(_small(placed), "doc")
+            .repartition("block", "part").sortWithinPartitions("block", "part", "visits"))
+
+    def meet(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, block, open_ = None, Block(), False
         for batch in batches:
             links = []
-            for a, b, raw in zip(batch["a"], batch["b"], batch["codes"]):
+            for key, part, doc, visitor, raw in batch[["block", "part", "doc", "visits", "codes"]].itertuples(index=False):
+                if (key, part) != now:
+                    now, block, open_ = (key, part), Block(), True
                 codes = np.frombuffer(raw, np.uint64)
-                if a == b:
-                    one = codes
+                if not visitor:
+                    block.seat(doc, codes)
                     continue
-                places = np.minimum(np.searchsorted(one, codes), len(one) - 1)
-                same = np.count_nonzero(one[places] == codes)
-                if 100 * same >= PERCENT * (len(one) + len(codes) - same):
-                    links.append((a, b))
+                if open_:
+                    block.close()
+                    open_ = False
+                links.extend(block.links(doc, codes))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return rows.select("a", "b", "codes").mapInPandas(compare, "a long, b long")
-
-
-def _close(n: str, m: str):
-    """Sets of these sizes can be similar enough."""
-    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
+    return rows.mapInPandas(meet, "a long, b long").checkpoint()
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """``doc`` and ``component`` of all sets that link with another one."""
-    keys = indexed(sets, frequent_shingles(sets))
+    frequent = frequent_shingles(sets)
+    keys = _rows(sets, lambda codes: index_keys(codes, frequent))
     shared = keys.groupBy("key").agg(F.count("*").alias("met")).where("met > 1").select("key")
     meets = keys.join(shared, "key").checkpoint()
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    tested, found = links, links.toDF("doc", "component")
-    for turn in range(STARS + 1):
-        placed = meets.join(_small(found), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        if turn < STARS:
-            middle = F.min_by(F.struct("doc", "n", "component"), F.xxhash64("doc", F.lit(turn)))
-            others = placed.groupBy("key").agg(middle.alias("other"), F.min("component").alias("low"),
-                                               F.max("component").alias("high"))
-        else:
-            split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            left = placed.join(split.where("low <> high"), "key")
-            others = left.select("key", F.struct("doc", "n", "component").alias("other"), "low", "high")
-        pairs = (placed.join(others.where("low <> high"), "key")
-                 .where((F.col("component") != F.col("other.component")) & _close("n", "other.n"))
-                 .select(F.greatest("doc", "other.doc").alias("a"), F.least("doc", "other.doc").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti").checkpoint())
-        if pairs.isEmpty():
-            continue
-        tested = tested.union(pairs)
-        links = links.union(verified(pairs, sets).checkpoint())
-        found = connected_components(links)
-    return found
+    # The same document is picked wherever it is met, so a group has few hosts.
+    hosts = meets.groupBy("key").agg(F.min_by("doc", F.xxhash64("doc")).alias("block"))
+    visits = meets.join(hosts, "key").where("doc <> block").select("block", "doc").distinct().checkpoint()
+    links = compare(visits.select("block", F.col("block").alias("doc")).distinct(), visits, sets)
+
+    found = connected_components(links)
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    named = found.join(sizes, "component")
+    placed = meets.join(_small(named), "doc", "left").select(
+        "key", "doc", F.coalesce("component", "doc").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
+    # Where several components meet, all but the largest take seats.
+    apart = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.max(F.struct("size", "component"))["component"].alias("largest"))
+             .where("low <> high"))
+    left = placed.join(apart, "key").select("key", "doc", "low", (F.col("component") != F.col("largest")).alias("sits"))
+    homes = left.where("sits").groupBy("doc").agg(F.min("low").alias("home"))
+    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / SEATS).alias("blocks"))
+    seats = homes.join(crowds, "home").select(
+        "doc", F.xxhash64("home", F.pmod(F.xxhash64("doc"), "blocks")).alias("block")).checkpoint()
+    called = left.where("sits").join(_small(seats), "doc").select("key", "block").distinct()
+    visits = left.select("key", "doc").join(called, "key").select("block", "doc").distinct().checkpoint()
+    return connected_components(links.union(compare(seats, visits, sets)))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
