@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from tollspark.functions.jsvalues import parse_body
 from tollspark.operators.responses import decode_payload
 
 
@@ -68,3 +70,13 @@ def test_decoding_matches_python_model(spark, data_root, folder):
                     expected[column] = js_text(value)
         mismatches += [(column, r[column], value) for column, value in expected.items() if r[column] != value]
     assert mismatches == []
+
+
+def test_bodies_are_one_document_as_json_parse_reads_them(spark):
+    """Made-up bodies: what JSON.parse accepts, and what it refuses."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    good = ['{"success":true}', ' [1,2] ', "12", '"x"', "true", "null", '{"success":true,"success":true}']
+    bad = ['{"success":true}{"x":1}', "12 x", "1,2", '1,"end"', "", "{", "<html>", "[1]]"]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    found = [r[0] for r in rows.select(parse_body(F.col("body")).isNotNull()).collect()]
+    assert found == [True] * len(good) + [False] * len(bad)

@@ -50,7 +50,6 @@ def test_configured_folder_is_used_and_given_to_the_context():
     assert work_dir(session, "job").startswith("hdfs:///shared/ckpt/runs/job-")
 
 
-def test_local_session_without_folder_gets_its_own():
-    session = _Session("local[2]")
-    base = checkpoint_root(session)
-    assert base and session.conf.get("spark.checkpoint.dir") == base
+def test_local_session_without_folder_fails_too():
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session("local[2]"))

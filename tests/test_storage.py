@@ -31,6 +31,50 @@ def test_bulk_ingest_rerun_appends_nothing(spark, data_root, scratch):
     assert again.count() == 0
 
 
+def test_second_ingest_stores_what_is_new(spark, data_root, scratch):
+    """Half of the requests first, then all of them, into one folder."""
+    tables, half = f"{data_root}/sf0.001", f"{scratch}/half"
+    for name in ("vehicles", "lookup_responses", "lookup_log"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{half}/{name}.parquet")
+    requests = spark.read.parquet(f"{tables}/lookup_requests.parquet")
+    requests.filter(F.crc32(F.col("request_id").cast("binary")) % 2 == 0).write.parquet(f"{half}/lookup_requests.parquet")
+    first = ingest.bulk_lookup_ingest(spark, half, out_dir=f"{scratch}/out").select("request_id", "pos").collect()
+    receipts = ingest.lookup_ingest_receipts(spark, tables, out_dir=f"{scratch}/out").collect()
+    whole = ingest.bulk_lookup_ingest(spark, tables, out_dir=f"{scratch}/whole").select("request_id", "pos").collect()
+    second = [(r["request_id"], r["pos"]) for r in receipts]
+    assert first and second and sorted([tuple(r) for r in first] + second) == sorted(tuple(r) for r in whole)
+    stored = VersionedTable(spark, f"{scratch}/out/lookup_log").read()
+    assert {r["registro_id"] for r in receipts} <= {r["id"] for r in stored.select("id").collect()}
+
+
+def test_jobs_run_twice_into_one_folder(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    once = ingest.lookup_append(spark, tables, out_dir=f"{scratch}/a").count()
+    log = read_table(spark, tables, "lookup_log")
+    assert ingest.lookup_append(spark, tables, out_dir=f"{scratch}/a").count() == 2 * once - log.count()
+    first = responses.sync_lookup_envelopes(spark, tables, out_dir=f"{scratch}/s")
+    assert spark_rows(responses.sync_lookup_envelopes(spark, tables, out_dir=f"{scratch}/s")) == spark_rows(first)
+
+
+def test_append_names_match_as_a_whole(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.append(spark.range(1), "run-2")
+    assert table.find_append("run") is None and table.find_append("run-2")
+
+
+def test_drifted_second_file_fails_the_scan(spark, data_root, scratch):
+    log = spark.read.parquet(f"{data_root}/sf0.001/vehicles.parquet").limit(5)
+    log.write.parquet(f"{scratch}/vehicles.parquet")
+    log.withColumn("id", F.col("id").cast("int")).write.mode("append").parquet(f"{scratch}/vehicles.parquet")
+    with pytest.raises(Exception):
+        read_table(spark, scratch, "vehicles")
+
+
+def test_column_in_another_case_is_kept(spark):
+    df = spark.createDataFrame([(1, "07:06")], "id long, hora_ejecucion string")
+    assert mt.add_column(df, "HORA_EJECUCION").first()["hora_ejecucion"] == "07:06"
+
+
 def test_ingest_keeps_exactly_the_successes(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     stored = {(r["request_id"], r["pos"]) for r in ingest.bulk_lookup_ingest(spark, tables, out_dir=scratch)

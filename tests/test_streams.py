@@ -126,6 +126,37 @@ def test_progress_report_before_expiry_equals_batch(spark, data_root, scratch):
     assert all(report[k] == full[k] for k in report)
 
 
+def _overlapping(spark, data_root, scratch):
+    """The tables with every request unfinished, and their answers dealt to
+    five files that all cover the same time."""
+    source, tables = f"{data_root}/{SMALL}", f"{scratch}/tables"
+    for name in ("vehicles", "lookup_log", "failed_batches", "lookup_responses"):
+        os.makedirs(tables, exist_ok=True)
+        os.symlink(f"{source}/{name}.parquet", f"{tables}/{name}.parquet")
+    spark.read.parquet(f"{source}/lookup_requests.parquet").withColumn(
+        "finished_at", F.lit(None).cast("timestamp")).write.parquet(f"{tables}/lookup_requests.parquet")
+    answers = pq.read_table(f"{source}/lookup_responses.parquet")
+    os.makedirs(f"{scratch}/cut")
+    paths = [f"{scratch}/cut/part-{k}.parquet" for k in range(5)]
+    for k, path in enumerate(paths):
+        pq.write_table(answers.take(list(range(k, answers.num_rows, 5))), path)
+    return tables, paths
+
+
+def test_streams_lose_nothing_when_files_overlap_in_time(spark, data_root, scratch):
+    tables, paths = _overlapping(spark, data_root, scratch)
+    progress = RequestProgressStream(spark, Tables(spark, tables), f"{scratch}/progress")
+    lookups = LookupIngestStream(spark, Tables(spark, tables), f"{scratch}/lookups")
+    for upto in (3, 5):
+        _feed(paths, f"{scratch}/in", upto)
+        progress.run(f"{scratch}/in", files_per_batch=1)
+        lookups.run(f"{scratch}/in", files_per_batch=1)
+    report = spark_rows(progress.report())
+    assert report and report == spark_rows(batch_requests.request_status_report(spark, tables))
+    batch = batch_ingest.bulk_lookup_ingest(spark, tables, out_dir=f"{scratch}/batch")
+    assert spark_rows(lookups.stored().drop("id", "creado_en", "actualizado_en")) == spark_rows(batch.drop("id"))
+
+
 def test_tag_summary_before_any_page(spark, scratch):
     row = TagBalanceStream(spark, f"{scratch}/job").summary().first()
     assert (row["consultas"], row["con_saldo"], row["total_texto"], row["promedio_texto"]) == (0, 0, "B/.0.00", "B/.0.00")

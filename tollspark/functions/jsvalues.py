@@ -29,23 +29,17 @@ def first_char(text: Column) -> Column:
     return F.regexp_extract(text, rf"^{JS_BLANK}*(.)", 1)
 
 
-def last_char(text: Column) -> Column:
-    """Last character that is not blank, read from the reversed text."""
-    return F.regexp_extract(F.reverse(text), rf"^{JS_BLANK}*(.)", 1)
-
-
 def parse_body(body: Column) -> Column:
-    """Variant of a body that parses as a complete JSON document, else NULL.
+    """Variant of a body that is exactly one JSON document, else NULL.
 
-    ``try_parse_json`` tolerates trailing text after an object or array;
-    JSON.parse does not, so such bodies are treated as unparsable here.
+    ``try_parse_json`` ignores what follows a document. Put first in an array
+    before a known last element, a body with anything after it either breaks
+    the array or moves that element.
     """
-    first, last = first_char(body), last_char(body)
-    complete = (
-        ~((first == F.lit("{")) & (last != F.lit("}")))
-        & ~((first == F.lit("[")) & (last != F.lit("]")))
-    )
-    return F.when(complete, F.try_parse_json(body))
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    alone = ((F.try_variant_get(framed, "$[1]", "string") == F.lit("end"))
+             & F.try_variant_get(framed, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:

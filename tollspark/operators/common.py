@@ -24,22 +24,6 @@ ID_BUCKET_WIDTH = 1 << 20
 CHUNK_SIZE = 1 << 16
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan has fewer partitions
-    than the cluster has cores; otherwise leave it as it is.
-
-    A table stored as a few large row groups scans in a few tasks, and the
-    per-row work after the scan (JSON decoding) would run on as many cores.
-    Partitioning by the keys of the aggregation that follows lets that
-    aggregation reuse the partitioning, so no extra shuffle is added. A
-    table in many files is not touched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (bounded count)."""
     return df.limit(max_rows + 1).count() <= max_rows

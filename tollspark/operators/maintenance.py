@@ -21,8 +21,9 @@ class ValueTooLong(ValueError):
 
 
 def add_column(df: DataFrame, name: str = LABEL, type_: str = "string") -> DataFrame:
-    """Add ``name`` as a NULL column, last, unless it is already there."""
-    if name in df.columns:
+    """Add ``name`` as a NULL column, last, unless it is already there (in any
+    case, as Spark finds columns)."""
+    if name.lower() in (c.lower() for c in df.columns):
         return df
     return df.withColumn(name, F.lit(None).cast(type_))
 

@@ -28,12 +28,13 @@ INGEST_COLUMNS = ["request_id", "pos", "id", "vehiculo_id", "placa", "chk_defaul
                   "saldo", "adeudado", "fecha_consulta", "exitosa", "mensaje_error", "hora_ejecucion"]
 
 
-def _run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: str = "bulk"):
+def _run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: str | None = None):
     """Ingest bulk and sync answers into the history kept under ``out_dir``.
 
     Writes the rejected requests and the unmatched response rows beside the
     history, then appends the new rows. Returns (stored rows, receipts).
-    Running it again with the same ``out_dir`` stores nothing new.
+    Running it again with the same ``out_dir`` stores only lookups that are
+    new since; each run appends under a name of its own unless one is given.
     """
     t = Tables(spark, tables_dir)
     rejected = rq.validate(t.requests).filter(~F.col("aceptada")).select(
@@ -45,14 +46,14 @@ def _run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: st
     orphans.write.mode("errorifexists").parquet(f"{out_dir}/unmatched_responses-{tag}")
     finals = final_plate_answers(t.requests, t.responses, ("bulk", "sync"))
     history = LookupHistory(spark, t.lookup_log, f"{out_dir}/lookup_log")
-    return ingest_lookups(finals, t.vehicles, history, panama_now(), run_name)
+    return ingest_lookups(finals, t.vehicles, history, panama_now(), run_name or f"bulk-{tag}")
 
 
 def bulk_lookup_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        run_name: str | None = None) -> DataFrame:
     """New history rows from bulk and sync requests, as appended."""
     base = out_dir or work_dir(spark, "bulk_ingest")
-    stored, _ = _run_ingest(spark, tables_dir, base, run_name or "bulk")
+    stored, _ = _run_ingest(spark, tables_dir, base, run_name)
     return stored.select(*INGEST_COLUMNS)
 
 
@@ -74,7 +75,7 @@ def lookup_append(spark: SparkSession, tables_dir: str, out_dir: str | None = No
            .withColumn("saldo", F.when(F.col("saldo") != 0, F.col("saldo")))
            .drop("id", "creado_en", "actualizado_en"))
     history = LookupHistory(spark, log, f"{out_dir or work_dir(spark, 'lookup_append')}/lookup_log")
-    table = append_lookups(new, history, panama_now(), "append")
+    table = append_lookups(new, history, panama_now(), f"append-{uuid.uuid4().hex[:8]}")
     return table.select("id", "vehiculo_id", "placa", "saldo", "adeudado", "fecha_consulta", "exitosa",
                         "hora_ejecucion")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollspark.operators.common import spread
 from tollspark.sources.tables import read_table
 
 
@@ -16,6 +15,8 @@ class Tables:
         self.spark = spark
         self.dir = tables_dir
         self.check = check
+        # JSON.parse takes objects that repeat a key; so do all jobs over these tables.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name, check=self.check)
@@ -34,9 +35,7 @@ class Tables:
 
     @property
     def responses(self) -> DataFrame:
-        """Captured answers, spread by key when the scan is too coarse for
-        the cores (see :func:`tollspark.operators.common.spread`)."""
-        return spread(self.read("lookup_responses"), ["request_id", "pos"])
+        return self.read("lookup_responses")
 
     @property
     def failed_batches(self) -> DataFrame:
@@ -44,7 +43,7 @@ class Tables:
 
     @property
     def session_events(self) -> DataFrame:
-        return spread(self.read("session_events"), ["session_id"])
+        return self.read("session_events")
 
     @property
     def tag_pages(self) -> DataFrame:

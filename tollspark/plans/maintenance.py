@@ -64,9 +64,8 @@ def batch_label_migration(spark: SparkSession, tables_dir: str, now: Column | No
                           out_dir: str | None = None) -> DataFrame:
     """Label column present and empty in every row; its length is checked."""
     log = Tables(spark, tables_dir).lookup_log
-    migrated = mt.migrate_batch_label(log, now if now is not None else panama_now())
+    migrated = mt.retype_column(mt.migrate_batch_label(log, now if now is not None else panama_now()))
     written = _write(spark, migrated, out_dir, "label_migration")
-    mt.retype_column(written, mt.LABEL, 5)
     return written.select("id", "vehiculo_id", "placa", "saldo", "fecha_consulta", "actualizado_en", mt.LABEL)
 
 

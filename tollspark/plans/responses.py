@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,15 +111,16 @@ def sync_lookup_envelopes(spark: SparkSession, tables_dir: str, out_dir: str | N
     two outputs.
     """
     t = Tables(spark, tables_dir)
+    tag = uuid.uuid4().hex[:8]
     base = out_dir or work_dir(spark, "sync_lookup")
     finals = final_plate_answers(t.requests, t.responses, ("sync",)).checkpoint(eager=True)
     history = LookupHistory(spark, t.lookup_log, f"{base}/lookup_log")
-    ingest_lookups(finals, t.vehicles, history, panama_now(), "sync")
+    ingest_lookups(finals, t.vehicles, history, panama_now(), f"sync-{tag}")
     outcomes = plate_outcomes_of(finals).withColumn("_ok", F.col("resultado") == "consultado")
     lists = outcome_lists(outcomes, *plate_items())
     acc = rq.accepted(t.requests).filter(F.col("mode") == "sync")
     envelopes = with_empty_lists(acc, lists).checkpoint(eager=True)
-    write_json_documents(envelope_documents(envelopes), f"{base}/envelopes", "documento")
+    write_json_documents(envelope_documents(envelopes), f"{base}/envelopes-{tag}", "documento")
     return envelopes
 
 

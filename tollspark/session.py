@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -45,19 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written tables and exports.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    On a cluster it must be set to storage every executor reaches; only a
-    local-mode session without one gets a fresh folder of its own here.
+    It must be storage that every executor reaches, so none is made up here.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "(an HDFS or object-store folder) before running jobs that "
-                "write tables or checkpoints")
-        base = tempfile.mkdtemp(prefix="tollspark-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage "
+            "(an HDFS or object-store folder) before running jobs that "
+            "write tables or checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")

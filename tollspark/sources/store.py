@@ -121,8 +121,8 @@ class VersionedTable:
         """Folder of the committed append named ``name`` on the newest version."""
         versions = self.versions()
         base = int(versions[-1][2:]) if versions else 0
-        prefix = f"append={base:06d}-{name}-"
-        found = [a for a in self.appends() if a.startswith(prefix)]
+        # Each folder ends in a tag of its own after the name.
+        found = [a for a in self.appends() if a.rpartition("-")[0] == f"append={base:06d}-{name}"]
         return f"{self.path}/{found[0]}" if found else None
 
     def read_path(self, path: str) -> DataFrame:

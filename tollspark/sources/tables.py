@@ -31,13 +31,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
                check: bool = True) -> DataFrame:
     """Read one table of ``tables_dir`` with its declared schema.
 
-    With ``check`` the file schema is compared with the declaration first, so a
-    drifted file fails the job instead of being silently coerced. The check
-    reads only Parquet footers. Passing the declared schema to the reader
+    With ``check`` the schemas of all files, merged by Spark on the executors
+    from their footers, are compared with the declaration first: a file with
+    another type or a further column fails the job. Passing the declared schema to the reader
     keeps column pruning and filter pushdown intact.
     """
     declared = TABLES[name]
     path = table_path(tables_dir, name)
     if check:
-        check_schema(spark.read.parquet(path).schema, declared, path)
+        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)

@@ -1,166 +1,52 @@
 """Storing successful plate lookups as their final answers stream in.
 
-Answers are decoded by Spark expressions as they arrive and matched to the
-accepted bulk and sync requests (a stream-static join). A key's final answer
-is decided by state kept per request: the lowest attempt that is not a
-captcha refusal, once every lower attempt has arrived refused, or the last
-allowed attempt when all were refused. Only then is the key's answer
-emitted, so a retry that arrives after an earlier attempt never yields a
-second row. Decided positions stay in the request's state until the
-event-time watermark on arrival time passes it; keys still open at that
-point are settled by the batch rule on what arrived. Keeping one state per
-request (bounded by its keys) rather than per key keeps the Python calls of
-the state function few.
-
-Each micro-batch of decided successes is stored by the same code as the
-batch ingest, as an append named by the batch id: a replayed batch finds
-its append and stores nothing, keys already in the history's ledger are
-skipped, and new ids continue above every stored id.
+Each micro-batch joins its decoded answers with those still waiting. A key is
+decided once its lowest answer that is no captcha refusal has arrived with
+all attempts before it, or all allowed attempts were refused. Decided
+successes are stored by the code of the batch ingest, the rest waits in a
+table that each micro-batch writes anew. When a run has read all there is,
+keys whose earlier attempts never came are settled by the batch rule. No
+answer is ever too late, however the files overlap in time.
+
+A micro-batch's append is named by its batch id, and keys in the history's
+ledger are skipped, so a replayed batch stores nothing twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType, IntegerType, LongType, StringType, StructField, StructType,
-)
 
 from tollspark.functions.clock import panama_now
 from tollspark.operators.common import dimension_join
 from tollspark.operators.ingest import HISTORY_COLUMNS, LookupHistory, ingest_lookups
 from tollspark.operators.requests import accepted
 from tollspark.operators.responses import (
-    decode_payload, is_plate_endpoint, with_amounts, with_plate_status,
+    KEY, decode_payload, final_attempts, is_plate_endpoint, with_amounts, with_plate_status,
 )
 from tollspark.plans.inputs import Tables
 from tollspark.schemas import LOOKUP_RESPONSES
-from tollspark.session import work_dir
+from tollspark.session import checkpoint_root, work_dir
+from tollspark.sources.store import VersionedTable
 from tollspark.sources.tables import table_path
 from tollspark.streaming.common import batch_name, file_stream, run_to_end
 
 MAX_RETRIES = 2
 
-# How long (in arrival time) a key's state outlives its last answer, and how
-# far out of arrival order a file may be before its rows count as too late.
-STATE_RETENTION_MS = 7 * 24 * 3600 * 1000
-LATENESS = "1 day"
-
-ANSWER = StructType([
-    StructField("request_id", StringType()),
-    StructField("pos", IntegerType()),
-    StructField("lookup_key", StringType()),
-    StructField("attempt", IntegerType()),
-    StructField("caller_token", BooleanType()),
-    StructField("rechazada", BooleanType()),
-    StructField("estado", StringType()),
-    StructField("exito", BooleanType()),
-    StructField("es_objeto", BooleanType()),
-    StructField("chk_defaulter", StringType()),
-    StructField("type_account", StringType()),
-    StructField("balance_amount", StringType()),
-    StructField("total_amount", StringType()),
-    StructField("message", StringType()),
-    StructField("_balance_present", BooleanType()),
-    StructField("batch_micros", LongType()),
-    StructField("ingested_ms", LongType()),
-])
-FIELDS = [f.name for f in ANSWER.fields]
-
-STATE = StructType([
-    StructField("pending", StringType()),
-    StructField("decided", StringType()),
-])
-
-
-def _plain(value):
-    if value is None:
-        return None
-    if hasattr(value, "item"):
-        value = value.item()
-    if isinstance(value, float) and value != value:
-        return None
-    return value
-
-
-def settle(seen: dict[int, dict], final_only: bool, max_retries: int = MAX_RETRIES) -> dict | None | bool:
-    """The deciding attempt's row, or False while the answer is still open.
-
-    With ``final_only`` the answer must be certain: every attempt below the
-    chosen one has arrived and was refused. Without it (at timeout) the
-    batch rule is applied to what arrived. None means decided with no row.
-    """
-    if not seen:
-        return None
-    limit = 0 if seen[min(seen)]["caller_token"] else max_retries
-    usable = {a: r for a, r in seen.items() if 0 <= a <= limit}
-    if not final_only:
-        if not usable:
-            return None
-        open_ = sorted(a for a, r in usable.items() if not r["rechazada"])
-        return usable[open_[0]] if open_ else usable[max(usable)]
-    for a in range(limit + 1):
-        if a not in usable:
-            return False
-        if not usable[a]["rechazada"]:
-            return usable[a]
-    return usable[limit]
-
-
-def _is_success(row: dict) -> bool:
-    return bool(row["estado"] == "ok" and row["exito"] and row["es_objeto"])
-
-
-def _load(state: GroupState) -> tuple[dict[int, dict[int, dict]], set[int]]:
-    if not state.exists:
-        return {}, set()
-    pending_json, decided_json = state.get
-    pending = {int(p): {int(a): r for a, r in seen.items()} for p, seen in json.loads(pending_json).items()}
-    return pending, set(json.loads(decided_json))
-
-
-def decide_final(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keyed state of one request: emit each key's successful final answer once.
-
-    The state holds the answers of keys still open and the positions already
-    decided, so it is bounded by the request's own size.
-    """
-    pending, decided = _load(state)
-    if state.hasTimedOut:
-        state.remove()
-        rows = [settle(seen, final_only=False) for seen in pending.values()]
-        out = [r for r in rows if r and _is_success(r)]
-        if out:
-            yield pd.DataFrame(out, columns=FIELDS)
-        return
-    touched, latest = set(), 0
-    for pdf in batches:
-        plain = pdf[FIELDS].astype(object).where(pdf[FIELDS].notna(), None)
-        for rec in plain.to_dict("records"):
-            pos = int(rec["pos"])
-            if pos in decided:
-                continue
-            pending.setdefault(pos, {}).setdefault(int(rec["attempt"]), {k: _plain(v) for k, v in rec.items()})
-            touched.add(pos)
-            latest = max(latest, int(rec["ingested_ms"] or 0))
-    out = []
-    for pos in touched:
-        row = settle(pending[pos], final_only=True)
-        if row is not False:
-            decided.add(pos)
-            del pending[pos]
-            if row and _is_success(row):
-                out.append(row)
-    state.update((json.dumps({str(p): {str(a): r for a, r in s.items()} for p, s in pending.items()}),
-                  json.dumps(sorted(decided))))
-    state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + STATE_RETENTION_MS)
-    if out:
-        yield pd.DataFrame(out, columns=FIELDS)
+FIELDS = ["request_id", "pos", "lookup_key", "attempt", "caller_token", "rechazada", "estado", "exito", "es_objeto",
+          "chk_defaulter", "type_account", "balance_amount", "total_amount", "message", "_balance_present",
+          "batch_started_at"]
+
+
+def decided(answers: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """Final answers that no further attempt can change."""
+    seen = answers.groupBy(*KEY).agg(F.collect_set("attempt").alias("seen"))
+    finals = final_attempts(answers, max_retries).join(seen, KEY)
+    complete = F.forall(F.sequence(F.lit(0), F.col("attempt")), lambda a: F.array_contains("seen", a))
+    last = F.when(F.col("caller_token"), F.lit(0)).otherwise(F.lit(max_retries))
+    return finals.filter(complete & (~F.col("rechazada") | (F.col("attempt") == last))).drop("seen")
 
 
 def answer_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -172,38 +58,37 @@ def answer_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
             & (F.col("pos") < F.col("n_keys")))
     matched = dimension_join(plate, req, cond, "inner")
     decoded = with_plate_status(decode_payload(matched))
-    return decoded.select(
-        *[c for c in FIELDS if c not in ("batch_micros", "ingested_ms")],
-        F.unix_micros("batch_started_at").alias("batch_micros"),
-        F.unix_millis("ingested_at").alias("ingested_ms"),
-        "ingested_at",
-    )
+    return decoded.select(*FIELDS)
 
 
 class LookupIngestStream:
     """Stream ingest into a history whose appended parts live under ``base``."""
 
     def __init__(self, spark: SparkSession, tables: Tables, base: str):
+        checkpoint_root(spark)
         self.spark = spark
         self.tables = tables
         self.base = base.rstrip("/")
         self.history = LookupHistory(spark, tables.lookup_log, f"{self.base}/lookup_log")
+        self.waiting = VersionedTable(spark, f"{self.base}/waiting_answers")
+
+    def _store(self, finals: DataFrame, name: str) -> None:
+        ingest_lookups(with_amounts(finals), self.tables.vehicles, self.history, panama_now(), name)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        if self.history.parts.find_append(name) is not None:
-            return
-        finals = with_amounts(batch.withColumn("batch_started_at", F.timestamp_micros("batch_micros")))
-        ingest_lookups(finals, self.tables.vehicles, self.history, panama_now(), name)
+        if self.waiting.exists():
+            batch = batch.unionByName(self.waiting.read())
+        answers = batch.checkpoint()
+        finals = decided(answers).checkpoint()
+        self._store(finals, batch_name(batch_id))
+        self.waiting.write_version(answers.join(finals.select(*KEY), KEY, "left_anti").select(*FIELDS))
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:
         answers = answer_stream(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch),
                                 self.tables.requests)
-        finals = (answers.withWatermark("ingested_at", LATENESS)
-                  .groupBy("request_id")
-                  .applyInPandasWithState(decide_final, ANSWER, STATE, "append",
-                                          GroupStateTimeout.EventTimeTimeout))
-        run_to_end(finals, self._handle, f"{self.base}/checkpoint")
+        run_to_end(answers, self._handle, f"{self.base}/checkpoint")
+        if self.waiting.exists():
+            self._store(final_attempts(self.waiting.read(), MAX_RETRIES), f"settled-{uuid.uuid4().hex[:8]}")
 
     def stored(self) -> DataFrame:
         """Rows stored by the stream so far, with their request and position."""

@@ -1,34 +1,22 @@
 """Request progress kept current as answers stream in.
 
-Keyed state per request holds, for each answered position, the attempts seen
-(refused or not, success or not); it is bounded by the request's size. Every
-micro-batch emits the touched requests' success and error counts and their
-answered positions. A finished request's state expires one hour of arrival
-time after it finished (an event-time timeout on the arrival watermark) and
-is emitted once more as expired.
-
-The current report joins the accepted requests with each request's newest
-update, adds the keys lost in failed bulk batches (from the answered
-positions) and leaves out requests that finished more than an hour before
-the latest arrival.
+Every micro-batch appends what its answers mean (refused or not, success or
+not) to a table of small rows. The report applies the batch rule to it: each
+key counts by its final attempt so far, whatever order the files came in.
+Keys lost in failed bulk batches are added, and requests that finished more
+than an hour before the latest arrival are left out.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
-)
 
 from tollspark.operators import requests as rq
 from tollspark.operators.common import dimension_join
-from tollspark.operators.responses import decode_payload, is_plate_endpoint, is_tag_endpoint, with_plate_status
+from tollspark.operators.responses import (
+    decode_payload, final_attempts, is_plate_endpoint, is_tag_endpoint, with_plate_status,
+)
 from tollspark.plans.inputs import Tables
 from tollspark.schemas import LOOKUP_RESPONSES
 from tollspark.session import work_dir
@@ -37,70 +25,9 @@ from tollspark.sources.tables import table_path
 from tollspark.streaming.common import batch_name, file_stream, run_to_end
 
 EXPIRY_MS = 3600 * 1000
-MAX_RETRIES = 2
-
-UPDATE = StructType([
-    StructField("request_id", StringType()),
-    StructField("consultados", LongType()),
-    StructField("errores", LongType()),
-    StructField("answered", ArrayType(IntegerType())),
-    StructField("expired", BooleanType()),
-    StructField("latest_ms", LongType()),
-])
-
-STATE = StructType([
-    StructField("attempts", StringType()),
-    StructField("finished_ms", LongType()),
-    StructField("latest_ms", LongType()),
-])
-
-
-def final_outcomes(attempts: dict[str, dict[str, list]]) -> dict[int, bool]:
-    """Per position, whether its final attempt (batch rule) is a success."""
-    out = {}
-    for pos, by_attempt in attempts.items():
-        seen = {int(a): v for a, v in by_attempt.items()}
-        token = any(v[2] for v in seen.values())
-        limit = 0 if token else MAX_RETRIES
-        usable = {a: v for a, v in seen.items() if 0 <= a <= limit}
-        if not usable:
-            continue
-        open_ = sorted(a for a, v in usable.items() if not v[0])
-        chosen = usable[open_[0]] if open_ else usable[max(usable)]
-        out[int(pos)] = bool(chosen[1])
-    return out
-
-
-def _update_row(request_id: str, attempts: dict, latest_ms: int, expired: bool) -> pd.DataFrame:
-    outcomes = final_outcomes(attempts)
-    ok = sum(1 for v in outcomes.values() if v)
-    return pd.DataFrame([{
-        "request_id": request_id, "consultados": ok, "errores": len(outcomes) - ok,
-        "answered": sorted(int(p) for p in attempts), "expired": expired, "latest_ms": latest_ms,
-    }])
-
-
-def track_request(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keyed state of one request: fold in its answers and emit its counts."""
-    if state.hasTimedOut:
-        attempts_json, _, latest = state.get
-        state.remove()
-        yield _update_row(key[0], json.loads(attempts_json), int(latest), True)
-        return
-    attempts_json, finished, latest = state.get if state.exists else ("{}", None, 0)
-    attempts = json.loads(attempts_json)
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            pos = str(int(rec["pos"]))
-            attempts.setdefault(pos, {}).setdefault(
-                str(int(rec["attempt"])), [bool(rec["rechazada"]), bool(rec["ok"]), bool(rec["caller_token"])])
-            latest = max(int(latest), int(rec["ingested_ms"]))
-            if rec["finished_ms"] is not None and rec["finished_ms"] == rec["finished_ms"]:
-                finished = int(rec["finished_ms"])
-    state.update((json.dumps(attempts), finished, latest))
-    if finished is not None:
-        state.setTimeoutTimestamp(max(finished + EXPIRY_MS, state.getCurrentWatermarkMs() + 1))
-    yield _update_row(key[0], attempts, int(latest), False)
+
+OUTCOME = ("request_id string, pos int, attempt int, caller_token boolean, rechazada boolean, ok boolean, "
+           "ingested_ms long")
 
 
 def outcome_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -111,8 +38,7 @@ def outcome_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
     with a truthy success).
     """
     req = rq.accepted(requests).select(
-        F.col("request_id").alias("_rid"), "mode", "n_keys",
-        F.unix_millis("finished_at").alias("finished_ms"))
+        F.col("request_id").alias("_rid"), "mode", "n_keys")
     cond = ((F.col("request_id") == F.col("_rid")) & (F.col("pos") >= 0)
             & (F.col("pos") < F.col("n_keys")))
     matched = dimension_join(responses, req, cond, "inner")
@@ -123,54 +49,41 @@ def outcome_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
         (F.col("estado") == "ok") & F.col("exito"))
     return decoded.select(
         "request_id", "pos", "attempt", "caller_token", "rechazada", F.coalesce(ok, F.lit(False)).alias("ok"),
-        "finished_ms", F.unix_millis("ingested_at").alias("ingested_ms"), "ingested_at")
+        F.unix_millis("ingested_at").alias("ingested_ms"))
 
 
 class RequestProgressStream:
-    """Per-request progress kept under ``base`` (updates table plus checkpoint)."""
+    """Per-request progress kept under ``base`` (outcomes table plus checkpoint)."""
 
     def __init__(self, spark: SparkSession, tables: Tables, base: str):
         self.spark = spark
         self.tables = tables
         self.base = base.rstrip("/")
-        self.updates = VersionedTable(spark, f"{self.base}/request_progress_updates")
+        self.outcomes = VersionedTable(spark, f"{self.base}/answer_outcomes")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.updates.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_name(batch_id))
+        self.outcomes.append(batch, batch_name(batch_id))
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:
         answers = outcome_stream(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch),
                                  self.tables.requests)
-        updates = (answers.withWatermark("ingested_at", "0 seconds")
-                   .groupBy("request_id")
-                   .applyInPandasWithState(track_request, UPDATE, STATE, "update",
-                                           GroupStateTimeout.EventTimeTimeout))
-        run_to_end(updates, self._handle, f"{self.base}/checkpoint", output_mode="update")
+        run_to_end(answers, self._handle, f"{self.base}/checkpoint")
 
     def report(self) -> DataFrame:
         """The status report as of the latest answer that arrived."""
         t = self.tables
-        acc = rq.accepted(t.requests)
-        if self.updates.exists():
-            rows = self.updates.read()
-            latest = rows.groupBy("request_id").agg(
-                F.max_by(F.struct("consultados", "errores", "answered", "expired"), "batch_id").alias("_u"))
-            # The latest arrival time: one value to the Spark driver.
-            now_ms = rows.agg(F.max("latest_ms")).first()[0]
-        else:
-            latest = self.spark.createDataFrame([], "request_id string, _u struct<consultados:bigint,"
-                                                    "errores:bigint,answered:array<int>,expired:boolean>")
-            now_ms = None
-        answered = latest.select("request_id", F.explode("_u.answered").alias("pos"))
-        missing = rq.missing_batch_plates(rq.explode_keys(t.requests), t.failed_batches, answered).groupBy(
-            "request_id").agg(F.count(F.lit(1)).alias("_missing"))
-        joined = acc.join(latest, "request_id", "left").join(missing, "request_id", "left")
+        rows = self.outcomes.read() if self.outcomes.exists() else self.spark.createDataFrame([], OUTCOME)
+        # The latest arrival time: one value to the Spark driver.
+        now_ms = rows.agg(F.max("ingested_ms")).first()[0]
+        missing = rq.missing_batch_plates(rq.explode_keys(t.requests), t.failed_batches, rows).select(
+            "request_id", F.lit(False).alias("ok"))
+        counts = final_attempts(rows).select("request_id", "ok").unionByName(missing).groupBy("request_id").agg(
+            F.count_if("ok").alias("_ok"), F.count_if(~F.col("ok")).alias("_failed"))
         live = F.lit(True) if now_ms is None else (
             F.col("finished_at").isNull()
             | (F.unix_millis("finished_at") + F.lit(EXPIRY_MS) >= F.lit(int(now_ms))))
-        c = F.coalesce(F.col("_u.consultados"), F.lit(0))
-        e = F.coalesce(F.col("_u.errores"), F.lit(0)) + F.coalesce(F.col("_missing"), F.lit(0))
-        return joined.filter(live & ~F.coalesce(F.col("_u.expired"), F.lit(False))).select(
+        c, e = F.coalesce("_ok", F.lit(0)), F.coalesce("_failed", F.lit(0))
+        return rq.accepted(t.requests).filter(live).join(counts, "request_id", "left").select(
             "request_id", F.col("n_keys").cast("int").alias("total"),
             (c + e).cast("bigint").alias("procesados"), c.cast("bigint").alias("consultados"),
             e.cast("bigint").alias("errores"),
