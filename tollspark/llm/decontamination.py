@@ -11,7 +11,7 @@ edits its own pieces allow, until the whole item fits or a part does not.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -159,15 +159,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     return out
 
 
+def _holds_none(shared, error_rate: float) -> Callable[[pd.Series], pd.Series]:
+    def check(texts: pd.Series) -> pd.Series:
+        finder = _finder(shared, error_rate)
+        return pd.Series([not finder.find(t) for t in texts], dtype=bool)
+
+    return check
+
+
 def clean(text: Column, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> Column:
     """True for a text that holds no benchmark item; null texts hold none."""
     out = F.lit(True)
     for block in item_blocks(benchmark):
         shared = benchmark.sparkSession.sparkContext.broadcast(block)
-
-        def holds(texts: pd.Series, shared=shared) -> pd.Series:
-            finder = _finder(shared, error_rate)
-            return pd.Series([not finder.find(t) for t in texts], dtype=bool)
-
-        out = out & F.pandas_udf(holds, "boolean")(text)
+        out = out & F.pandas_udf(_holds_none(shared, error_rate), "boolean")(text)
     return out
