@@ -8,7 +8,7 @@ import decimal
 import duckdb
 
 TABLES = ["vehicles", "vehicle_candidates", "lookup_requests", "lookup_responses", "failed_batches",
-          "session_events", "tag_pages", "lookup_log"]
+          "session_events", "long_session_events", "tag_pages", "lookup_log"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

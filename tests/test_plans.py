@@ -24,6 +24,7 @@ READ_ONLY_JOBS = {
     "batch_stats": reports.batch_stats, "batch_plates": reports.batch_plates,
     "plate_history": reports.plate_history, "vehicle_latest_balance": reports.vehicle_latest_balance,
     "session_metrics": sessions.session_metrics, "session_health": sessions.session_health,
+    "session_recycle_points": sessions.session_recycle_points, "fleet_balance_by_day": reports.fleet_balance_by_day,
     "constraint_violations": maintenance.constraint_violations,
     "plate_key_variants": audits.plate_key_variants,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, duck_rows, spark_rows
+from tollspark.operators import sessions as session_operators
 from tollspark.plans import columns, maintenance, reference, reports, requests, sessions
 
 CASES = {
@@ -47,6 +48,8 @@ CASES = {
     "reset_column": (maintenance.reset_column, reference.sql_file("reset_column")),
     "retype_column": (maintenance.retype_column, reference.sql_file("retype_column")),
     "error_streaks": (sessions.error_streaks, reference.sql_file("error_streaks")),
+    "session_recycle_points": (sessions.session_recycle_points, reference.sql_file("session_recycle_points")),
+    "fleet_balance_by_day": (reports.fleet_balance_by_day, reference.sql_file("fleet_balance_by_day")),
     "session_metrics": (sessions.session_metrics, reference.sql_file("session_metrics")),
 }
 
@@ -59,6 +62,14 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     assert spark_rows(job(spark, tables_dir)) == duck_rows(duck(tables_dir), sql)
 
 
+@pytest.mark.parametrize("name", ["error_streaks", "session_health", "session_metrics", "session_recycle_points"])
+def test_long_sessions_count_across_chunks(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(session_operators, "CHUNK_SIZE", 3)
+    tables_dir = f"{data_root}/sf0.001"
+    job, sql = CASES[name]
+    assert spark_rows(job(spark, tables_dir)) == duck_rows(duck(tables_dir), sql)
+
+
 def test_newest_first_output_is_in_order(spark, data_root):
     rows = reports.lookups_newest_first(spark, f"{data_root}/sf0.01").collect()
     assert [r["orden"] for r in rows] == list(range(1, len(rows) + 1))

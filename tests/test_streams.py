@@ -18,7 +18,9 @@ from tollspark.plans import ingest as batch_ingest
 from tollspark.plans import requests as batch_requests
 from tollspark.plans import sessions as batch_sessions
 from tollspark.streaming.ingest import LookupIngestStream, stream_lookup_ingest
+from tollspark.plans.responses import result_export_json
 from tollspark.streaming.progress import RequestProgressStream
+from tollspark.streaming.results import RequestResultsStream
 from tollspark.streaming.sessions import SessionMetricsStream
 from tollspark.streaming.tags import TagBalanceStream
 from tollspark.plans.inputs import Tables
@@ -179,3 +181,18 @@ def test_session_stream_equals_batch_on_odd_rows(spark, data_root, scratch):
     _feed(paths, f"{scratch}/in", 3)
     job.run(f"{scratch}/in", files_per_batch=1)
     assert spark_rows(job.current()) == spark_rows(batch_sessions.session_metrics(spark, tables))
+
+
+def test_partial_results_grow_to_the_exported_documents(spark, data_root, scratch):
+    tables, paths = _overlapping(spark, data_root, scratch)
+    job = RequestResultsStream(spark, Tables(spark, tables), f"{scratch}/results")
+    done = []
+    for upto in (3, 5):
+        _feed(paths, f"{scratch}/in", upto)
+        job.run(f"{scratch}/in", files_per_batch=1)
+        rows = job.report().collect()
+        done.append(sum(r["procesados"] for r in rows))
+    assert 0 < done[0] < done[1]
+    exported = {r["request_id"]: r["documento"] for r in result_export_json(spark, tables, f"{scratch}/export").collect()}
+    assert rows and all(exported[r["request_id"]] == f'{{"consultados":{r["consultados"]},"errores":{r["errores"]}}}'
+                        for r in rows)

@@ -1,9 +1,9 @@
-"""Join, numbering and running-total helpers shared by the operators.
+"""Join and numbering helpers shared by the operators.
 
 These are the pieces where a naive plan would not survive a large cluster:
 broadcasting a dimension that grew, numbering rows with an unpartitioned
-window (which moves every row into one task), and running totals over a
-window whose single key holds a third of the data.
+window (which moves every row into one task), and looking back over a window
+whose single key holds a third of the data.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 # many rows and one task never sorts more than that.
 ID_BUCKET_WIDTH = 1 << 20
 
-# Events per chunk of a running total (see running_totals).
-CHUNK_SIZE = 1 << 16
-
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (bounded count)."""
@@ -139,52 +136,3 @@ def with_previous(df: DataFrame, key: str, order: list[Column], values: list[str
 def assign_ids(df: DataFrame, order: list[Column], start: int, name: str = "id") -> DataFrame:
     """Give new rows dense ids start+1, start+2, ... in the given total order."""
     return positions_by_sort(df, order, name, start=start)
-
-
-def running_totals(df: DataFrame, key: str, seq: str,
-                   sums: dict[str, Column] | None = None,
-                   maxes: dict[str, Column] | None = None,
-                   firsts: dict[str, Column] | None = None,
-                   chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Running values per ``key`` in ``seq`` order, inclusive of each row.
-
-    ``sums`` and ``maxes`` give running sums and maxima of the expressions;
-    ``firsts`` gives the value at the key's lowest ``seq``. ``seq`` must be
-    unique within a key.
-
-    A plain window partitioned by ``key`` would put a key holding a third of
-    the data into one task. Here rows are cut into chunks of ``chunk_size``
-    consecutive ``seq`` values: windows run within a chunk, chunk totals come
-    from a partial aggregate, and a window over the (far fewer) chunk rows
-    turns them into prefixes that are joined back.
-    """
-    sums, maxes, firsts = sums or {}, maxes or {}, firsts or {}
-    base = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk_size))).withColumns(
-        {**{f"_s_{n}": c for n, c in sums.items()},
-         **{f"_m_{n}": c for n, c in maxes.items()},
-         **{f"_f_{n}": c for n, c in firsts.items()}})
-    upto = Window.partitionBy(key, "_chunk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    within = base.withColumns(
-        {**{f"_ws_{n}": F.sum(f"_s_{n}").over(upto) for n in sums},
-         **{f"_wm_{n}": F.max(f"_m_{n}").over(upto) for n in maxes}})
-    chunk_aggs = [F.sum(f"_s_{n}").alias(f"_ts_{n}") for n in sums]
-    chunk_aggs += [F.max(f"_m_{n}").alias(f"_tm_{n}") for n in maxes]
-    chunk_aggs += [F.min_by(f"_f_{n}", F.col(seq)).alias(f"_tf_{n}") for n in firsts]
-    chunk_aggs = chunk_aggs or [F.count(F.lit(1)).alias("_rows")]
-    chunks = base.groupBy(key, "_chunk").agg(*chunk_aggs)
-    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(key).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    prefixes = chunks.select(
-        key, "_chunk",
-        *[F.sum(f"_ts_{n}").over(earlier).alias(f"_ps_{n}") for n in sums],
-        *[F.max(f"_tm_{n}").over(earlier).alias(f"_pm_{n}") for n in maxes],
-        *[F.first(f"_tf_{n}").over(whole).alias(f"_pf_{n}") for n in firsts],
-    )
-    joined = within.join(prefixes, [key, "_chunk"], "inner")
-    out = joined.withColumns(
-        {**{n: F.coalesce(F.col(f"_ps_{n}"), F.lit(0)) + F.col(f"_ws_{n}") for n in sums},
-         **{n: F.greatest(F.col(f"_pm_{n}"), F.col(f"_wm_{n}")) for n in maxes},
-         **{n: F.col(f"_pf_{n}") for n in firsts}})
-    helper = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helper)

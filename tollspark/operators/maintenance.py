@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollspark.functions.clock import hhmm_label
 from tollspark.operators.common import dimension_join
 
 LABEL = "hora_ejecucion"
@@ -82,6 +83,35 @@ def detach_deleted_vehicles(log: DataFrame, vehicles: DataFrame, now: Column) ->
     }).drop("_vid", "_alive")
 
 
+def repair_lookups(log: DataFrame, vehicles: DataFrame, now: Column) -> DataFrame:
+    """Fill lost plates, vehicle links and batch labels from what the row had.
+
+    A link to a vehicle that does not exist counts as lost. Rows that change
+    are marked ``reparada`` and get the update stamp ``now``.
+    """
+    by_id = vehicles.select(F.col("id").alias("_vid"), F.col("plate").alias("_plate"))
+    by_plate = vehicles.filter(F.col("plate").isNotNull()).groupBy(F.col("plate").alias("_own")).agg(
+        F.min("id").alias("_found"))
+    rows = dimension_join(log, by_id, F.col("vehiculo_id") == F.col("_vid"), "left")
+    rows = dimension_join(rows, by_plate, F.col("placa") == F.col("_own"), "left")
+    values = {"placa": F.coalesce("placa", "_plate"), "vehiculo_id": F.coalesce("_vid", "_found"),
+              LABEL: F.coalesce(F.col(LABEL), hhmm_label(F.col("fecha_consulta")))}
+    changed = F.lit(False)
+    for name, value in values.items():
+        changed = changed | ~value.eqNullSafe(F.col(name))
+    stamp = F.when(changed, now.cast("timestamp_ntz")).otherwise(F.col("actualizado_en"))
+    return rows.withColumns({**values, "actualizado_en": stamp, "reparada": changed}).select(*log.columns, "reparada")
+
+
+def first_of_repeats(log: DataFrame) -> DataFrame:
+    """Rows equal in all but id, update stamp and ``reparada`` are one lookup
+    stored twice; the lowest id stays."""
+    own = ["id", "actualizado_en", "reparada"]
+    same = [c for c in log.columns if c not in own]
+    kept = log.groupBy(*same).agg(F.min_by(F.struct(*own), "id").alias("_own"))
+    return kept.select(*same, "_own.*").select(*log.columns)
+
+
 def _violation(tabla: str, regla: str, columna: str) -> Column:
     return F.struct(F.lit(tabla).alias("tabla"), F.lit(regla).alias("regla"),
                     F.lit(columna).alias("columna"))

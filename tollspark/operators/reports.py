@@ -334,3 +334,33 @@ def vehicle_balance_changes(log: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.col("prev_fecha_consulta").alias("fecha_anterior"), "fecha_consulta",
         F.timestamp_diff("MILLISECOND", F.col("prev_fecha_consulta"), F.col("fecha_consulta")).alias("intervalo_ms"),
     )
+
+
+def fleet_balance_by_day(log: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """For every date of the history, the fleet's standing by each vehicle's
+    last successful lookup up to that date.
+
+    The history is first reduced to one row per vehicle and date, by an
+    aggregate that combines map-side. Each such row changes the fleet's totals
+    by its difference to the vehicle's row before it, so the totals of a date
+    are a running sum over one small row per date.
+    """
+    zero = F.lit(0).cast("decimal(10,2)")
+    rows = log.filter(F.col("exitosa") & F.col("fecha_consulta").isNotNull() & F.col("vehiculo_id").isNotNull())
+    daily = rows.groupBy("vehiculo_id", F.to_date("fecha_consulta").alias("fecha")).agg(F.max_by(
+        F.struct(F.coalesce(F.col("chk_defaulter") == "1", F.lit(False)).cast("int").alias("moroso"),
+                 F.coalesce("saldo", zero).alias("saldo"), F.coalesce("adeudado", zero).alias("adeudado")),
+        F.struct("fecha_consulta", "id")).alias("now"))
+    known = dimension_join(daily, vehicles.select(F.col("id").alias("vehiculo_id")), "vehiculo_id", "left_semi")
+    before = F.lag("now").over(Window.partitionBy("vehiculo_id").orderBy("fecha"))
+    steps = known.withColumn("before", before).groupBy("fecha").agg(
+        F.count_if(F.col("before").isNull()).alias("vehiculos"), F.count(F.lit(1)).alias("consultados"),
+        *[F.sum(F.col(f"now.{c}") - F.coalesce(F.col(f"before.{c}"), F.lit(0))).alias(c)
+          for c in ("moroso", "saldo", "adeudado")])
+    dates = steps.agg(F.explode(F.sequence(F.min("fecha"), F.max("fecha"))).alias("fecha"))
+    upto = Window.orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
+    return dates.join(steps, "fecha", "left").select(
+        "fecha", F.sum("vehiculos").over(upto).alias("vehiculos"),
+        F.coalesce("consultados", F.lit(0)).alias("consultados"), F.sum("moroso").over(upto).alias("morosos"),
+        F.sum("saldo").over(upto).cast("decimal(20,2)").alias("saldo_total"),
+        F.sum("adeudado").over(upto).cast("decimal(20,2)").alias("adeudado_total"))

@@ -155,6 +155,18 @@ def missing_batch_plates(keys: DataFrame, failed_batches: DataFrame,
     )
 
 
+def unresolved_keys(keys: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per request, ``keys``: the texts that none of the ``resolved`` positions
+    (request_id, pos) holds, each once, by first position. Blank ones are left out."""
+    marked = keys.filter(js_trim(F.col("lookup_key")) != "").join(
+        resolved.select("request_id", "pos", F.lit(True).alias("_resolved")), ["request_id", "pos"], "left")
+    unanswered = marked.groupBy("request_id", "lookup_key").agg(
+        F.min("pos").alias("pos"), F.count("_resolved").alias("_answers")).filter(F.col("_answers") == 0)
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "lookup_key")))
+    return unanswered.groupBy("request_id").agg(in_order.alias("_k")).select(
+        "request_id", F.col("_k.lookup_key").alias("keys"))
+
+
 def receipts(requests: DataFrame) -> DataFrame:
     """Acknowledgement of each accepted bulk request with its estimated time
     (three seconds per plate, rounded up to whole minutes)."""

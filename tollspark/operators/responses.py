@@ -202,8 +202,9 @@ def with_tag_status(df: DataFrame) -> DataFrame:
     })
 
 
-def tag_outcomes(decoded_tag: DataFrame) -> DataFrame:
-    """Split decoded tag answers into balances (lenient reading) and errors."""
+def tag_outcomes(decoded_tag: DataFrame, *keep: str) -> DataFrame:
+    """Split decoded tag answers into balances (lenient reading) and errors;
+    ``keep`` names columns to carry along."""
     success = (F.col("estado") == "ok") & F.coalesce(F.col("exito"), F.lit(False))
     return decoded_tag.select(
         "request_id", "pos",
@@ -212,5 +213,5 @@ def tag_outcomes(decoded_tag: DataFrame) -> DataFrame:
         F.when(success, lenient_amount(F.col("saldo_text"))).alias("saldo"),
         F.when(success, F.lit(None).cast("string"))
         .when(F.col("estado") == "ok", F.col("message"))
-        .otherwise(F.lit(UNEXPECTED_ERROR)).alias("error"),
+        .otherwise(F.lit(UNEXPECTED_ERROR)).alias("error"), *keep,
     )

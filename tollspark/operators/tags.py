@@ -71,3 +71,29 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 
 def balance_summary(balances: DataFrame) -> DataFrame:
     return summary_from_totals(partial_totals(balances))
+
+
+def balance_captures(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Page balances and tag answers (with captured_at) in one form: numero,
+    saldo, leido_en, fuente, and ``motivo``, why a capture gives no reading."""
+    found = F.col("saldo_completo").startswith("B/.")
+    seen = page_balances(pages).select(
+        "numero", F.when(found, F.col("cantidad")).cast("decimal(20,2)").alias("saldo"),
+        F.col("captured_at").alias("leido_en"), F.lit("pagina").alias("fuente"),
+        F.when(~found, F.col("saldo_completo")).alias("motivo"))
+    answered = outcomes.select(
+        F.col("panapass").alias("numero"), F.col("saldo").try_cast("decimal(20,2)").alias("saldo"),
+        F.col("captured_at").alias("leido_en"), F.lit("respuesta").alias("fuente"), F.col("error").alias("motivo"))
+    number = F.when(F.col("numero").rlike(r"^[0-9]{1,9}\z"), F.lpad("numero", 10, "0")).otherwise(F.col("numero"))
+    reason = (F.when(F.coalesce("numero", F.lit("")) == "", F.lit("Sin número"))
+              .when(F.col("saldo").isNull(), F.coalesce("motivo", F.lit("Sin saldo"))))
+    return seen.unionByName(answered).withColumns({"numero": number, "motivo": reason})
+
+
+def latest_balances(readings: DataFrame) -> DataFrame:
+    """Each tag's latest reading (at equal times the higher balance, then the
+    answer) and its number of different readings. Both steps combine map-side."""
+    different = readings.select("numero", "leido_en", "saldo", "fuente").distinct()
+    return different.groupBy("numero").agg(
+        F.max(F.struct("leido_en", "saldo", "fuente")).alias("_r"), F.count(F.lit(1)).alias("lecturas"),
+    ).select("numero", "_r.saldo", "_r.leido_en", "_r.fuente", "lecturas")

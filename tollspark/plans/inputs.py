@@ -45,6 +45,10 @@ class Tables:
     def session_events(self) -> DataFrame:
         return self.read("session_events")
 
+    @property
+    def long_session_events(self) -> DataFrame:
+        return self.read("long_session_events")
+
     @property
     def tag_pages(self) -> DataFrame:
         return self.read("tag_pages")

@@ -69,6 +69,19 @@ def batch_label_migration(spark: SparkSession, tables_dir: str, now: Column | No
     return written.select("id", "vehiculo_id", "placa", "saldo", "fecha_consulta", "actualizado_en", mt.LABEL)
 
 
+def history_repair(spark: SparkSession, tables_dir: str, now: Column | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """The history with lost values filled and each lookup stored once; the
+    removed repeats are written to ``removed_repeats`` beside the new version."""
+    t = Tables(spark, tables_dir)
+    base = out_dir or work_dir(spark, "history_repair")
+    repaired = mt.repair_lookups(t.lookup_log, t.vehicles, now if now is not None else panama_now())
+    kept = _write(spark, mt.first_of_repeats(repaired), base, "history_repair")
+    removed = repaired.join(kept.select("id"), "id", "left_anti")
+    VersionedTable(spark, f"{base}/removed_repeats").write_version(removed)
+    return kept
+
+
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mt.constraint_violations(t.lookup_log, t.vehicles)

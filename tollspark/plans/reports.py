@@ -122,6 +122,12 @@ def vehicle_balance_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.vehicle_balance_changes(t.lookup_log, t.vehicles)
 
 
+def fleet_balance_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the registered fleet held and owed on every day of the history."""
+    t = Tables(spark, tables_dir)
+    return rp.fleet_balance_by_day(t.lookup_log, t.vehicles)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the reports above; tests compare the jobs with these. Means are rounded
 # half away from zero on whole cents, as the jobs do.

@@ -17,7 +17,7 @@ from tollspark.operators.responses import (
 )
 from tollspark.plans.inputs import Tables
 from tollspark.plans.requests import (
-    envelope_documents, outcome_lists, plate_errors, plate_items, plate_outcomes_of, plate_request_outcomes,
+    envelope_documents, outcome_lists, plate_items, plate_outcomes_of, plate_request_outcomes, result_lists,
     with_empty_lists,
 )
 from tollspark.session import work_dir
@@ -128,11 +128,7 @@ def result_export_json(spark: SparkSession, tables_dir: str, out_dir: str | None
     """One JSON reply document per bulk or sync request, written to a folder."""
     t = Tables(spark, tables_dir)
     outcomes = plate_request_outcomes(t, ("bulk", "sync"))
-    ok = outcomes.filter(F.col("resultado") == "consultado").withColumn("_ok", F.lit(True))
-    errors = plate_errors(t, outcomes).withColumn("_ok", F.lit(False))
-    cols = ["request_id", "pos", "plate", "chk_defaulter", "type_account", "saldo", "adeudado", "error", "_ok"]
-    both = ok.select(*cols).unionByName(errors, allowMissingColumns=True)
-    lists = outcome_lists(both, *plate_items())
+    lists = result_lists(t, outcomes, t.responses)
     acc = rq.accepted(t.requests).filter(F.col("mode").isin("bulk", "sync"))
     # Checkpointed once: the documents are both written and returned.
     docs = envelope_documents(with_empty_lists(acc, lists)).checkpoint(eager=True)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollspark.operators import sessions as ss
 from tollspark.operators import tags as tg
+from tollspark.operators.responses import RESPONSE_KEY, decode_payload, is_tag_endpoint, tag_outcomes, with_tag_status
 from tollspark.plans.inputs import Tables
 from tollspark.session import work_dir
 
@@ -23,6 +25,13 @@ def session_health(spark: SparkSession, tables_dir: str,
     return ss.session_health(Tables(spark, tables_dir).session_events, policy, force)
 
 
+def session_recycle_points(spark: SparkSession, tables_dir: str,
+                           policy: ss.RecyclePolicy = ss.RecyclePolicy()) -> DataFrame:
+    """When each session should have been recycled, sessions that ran on without limits included."""
+    t = Tables(spark, tables_dir)
+    return ss.recycle_points(t.session_events.unionByName(t.long_session_events), policy)
+
+
 def tag_page_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-page balances; their summary is written alongside."""
     balances = tg.page_balances(Tables(spark, tables_dir).tag_pages)
@@ -33,3 +42,16 @@ def tag_page_balances(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def tag_balance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tg.balance_summary(tg.page_balances(Tables(spark, tables_dir).tag_pages))
+
+
+def tag_latest_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest known balance of every toll tag, from pages and answers. All
+    readings are written as a history, other captures aside with their reason."""
+    t = Tables(spark, tables_dir)
+    answers = decode_payload(t.responses.filter(is_tag_endpoint(F.col("endpoint")))).dropDuplicates(RESPONSE_KEY)
+    captures = tg.balance_captures(t.tag_pages, tag_outcomes(with_tag_status(answers), "captured_at")).checkpoint()
+    base = out_dir or work_dir(spark, "tag_latest_balances")
+    readings = captures.filter(F.col("motivo").isNull()).drop("motivo")
+    readings.write.mode("errorifexists").parquet(f"{base}/readings")
+    captures.filter(F.col("motivo").isNotNull()).write.mode("errorifexists").parquet(f"{base}/without_reading")
+    return tg.latest_balances(readings)

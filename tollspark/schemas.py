@@ -94,5 +94,6 @@ TABLES = {
     "lookup_responses": LOOKUP_RESPONSES,
     "failed_batches": FAILED_BATCHES,
     "session_events": SESSION_EVENTS,
+    "long_session_events": SESSION_EVENTS,
     "tag_pages": TAG_PAGES,
 }
