@@ -169,6 +169,15 @@ def test_leaks_within_the_edit_budget(spark):
     assert decontamination.find_leaks(_documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_leaks_that_lost_their_first_characters():
+    rng = random.Random(17)
+    item = "".join(rng.choice("abcdefgh") for _ in range(100))
+    finder = decontamination.PassageFinder([(7, item)], 0.1)
+    for missing in range(11):
+        assert finder.find(item[missing:] + " and more") == [(7, missing, 100 - missing)]
+    assert finder.find(item[11:]) == []
+
+
 def test_mix_meets_its_targets(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     weights = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}

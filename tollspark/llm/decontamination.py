@@ -88,7 +88,7 @@ class PassageFinder:
         for last, found in self.pieces.iter(text):
             for number, piece_end, parts in found:
                 origin, edits = last + 1 - piece_end, parts[-1][2]
-                if abs(origin - verified.get(number, -edits - 1)) <= edits:
+                if number in verified and abs(origin - verified[number]) <= edits:
                     continue  # another piece of the passage just verified
                 for start, end, allowed in parts:
                     begin = max(0, origin + start - allowed)
