@@ -209,6 +209,59 @@ def test_licences_are_found_and_inherited(spark):
         4: (None, None), 5: (None, None), 6: (None, None)}
 
 
+# Standard notices, worded and wrapped as their publishers give them.
+STANDARD_NOTICES = [
+    ("GPL-3.0", """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,"""),
+    ("LGPL-2.1", """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""),
+    ("GPL-2.0", """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+ Copyright (C) 1989, 1991 Free Software Foundation, Inc.,"""),
+    ("GPL-3.0", """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>"""),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
+    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS."""),
+    ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+    ("ISC", "<!--SPDX-License-Identifier: ISC-->"),
+    ("MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0\nimport os"),
+]
+
+
+def test_standard_notices_are_found_across_lines():
+    known = licences.Notices(licences.NOTICES)
+    for name, notice in STANDARD_NOTICES:
+        assert known.closest("first words\n\n" + notice + "\n\nmore words follow")[0] == name
+    for other in ("a book released under the MIT press\nwith a licence", "permission to enter\nthe public building"):
+        assert known.closest(other)[0] is None
+
+
 def test_stages_keep_columns_of_any_name(spark, data_root):
     tables = f"{data_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns({"kept": F.lit(1), "Cuts": F.lit(2), "doc": F.lit(3)})

@@ -1,8 +1,9 @@
 """Licences of files: from notices in their text, else from their folders.
 
-Lines that speak of a licence are compared with known notices by the cosine
-of sparse TF-IDF vectors. A file without a notice takes the licence of the
-nearest folder above it that holds a licence file.
+Lines that speak of a licence, and runs of words as long as each known notice
+wherever the lines break, are compared with the notices by the cosine of sparse
+TF-IDF vectors. SPDX lines name their licence themselves. A file without a
+notice takes the licence of the nearest folder above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +23,45 @@ NOTICES = {
                    "Apache License Version 2.0, January 2004"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0",
+                "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License",
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+                     "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+                     "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
-                "GNU General Public License Version 2, June 1991"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU General Public License Version 3, 29 June 2007"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0"],
 }
+# Licences of the GNU family differ in a name, a version and a date.
+for _spdx, _name, _version, _date in [
+        ("GPL-1.0", "General", "1", "February 1989"), ("GPL-2.0", "General", "2", "June 1991"),
+        ("GPL-3.0", "General", "3", "29 June 2007"), ("LGPL-2.0", "Library General", "2", "June 1991"),
+        ("LGPL-2.1", "Lesser General", "2.1", "February 1999"), ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero General", "3", "19 November 2007")]:
+    _name = f"GNU {_name} Public License"
+    _grant = f"you can redistribute it and/or modify it under the terms of the {_name}"
+    NOTICES[_spdx] = [
+        f"This work is licensed under the {_name}, version {_version}", f"Licensed under the {_name}, version {_version}",
+        f"{_name} Version {_version}, {_date}",
+        f"{_grant} as published by the Free Software Foundation, either version {_version} of the License, "
+        "or (at your option) any later version",
+        f"{_grant} version {_version} as published by the Free Software Foundation"]
+for _terms, _name in {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+                      "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+    NOTICES[f"CC-{_terms}-4.0"] = [
+        f"Licensed under CC {_terms} 4.0",
+        f"This work is licensed under a Creative Commons Attribution{_name} 4.0 International License",
+        f"Creative Commons Attribution{_name} 4.0 International Public License"]
 # Every notice has one of these, so other lines need no comparison.
 MARKS = ("licen", "permission", "redistribution")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 MIN_COSINE = 0.7
 
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+_ID = r"\(*[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?\)*"
+_SPDX = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:and|or|with)[ \t]+{_ID})*)")
 
 
 class Notices:
@@ -50,24 +72,68 @@ class Notices:
         spread = Counter(word for _, words in texts for word in set(words))
         self.unknown = 1 + math.log(1 + len(texts))
         self.weight = {w: 1 + math.log((1 + len(texts)) / (1 + n)) for w, n in spread.items()}
-        self.vectors = [(name, self.vector(words)) for name, words in texts]
+        self.vectors = [(name, len(words), self.vector(words)) for name, words in texts]
+        self.names = {name.lower(): name for name in notices}
+        # The same by word number; the last number stands for all unknown words.
+        self.number = {w: k for k, w in enumerate(self.weight)}
+        self.weights = np.array([*self.weight.values(), self.unknown])
+        self.products = [np.array([*(known.get(w, 0.0) for w in self.weight), 0.0]) * self.weights
+                         for _, _, known in self.vectors]
 
     def vector(self, words: list[str]) -> dict[str, float]:
         raw = {w: n * self.weight.get(w, self.unknown) for w, n in Counter(words).items()}
         length = math.sqrt(sum(v * v for v in raw.values())) or 1.0
         return {w: v / length for w, v in raw.items()}
 
+    def declared(self, text: str) -> str | None:
+        """The licence that the SPDX lines of ``text`` name; several all apply."""
+        found = []
+        for expression in _SPDX.findall(text):
+            plain = re.sub(r"(?i)(-only|-or-later|\+)$", "", expression).lower()
+            found.append(self.names.get(plain, expression))
+        found = list(dict.fromkeys(found))
+        return " AND ".join(f"({e})" if " " in e and len(found) > 1 else e for e in found) or None
+
+    def _match(self, words: list[str], notice: int) -> tuple[float, int, str]:
+        """The cosine; of equal ones the longer notice says more."""
+        own, (name, size, known) = self.vector(words), self.vectors[notice]
+        return round(sum(v * own.get(w, 0.0) for w, v in known.items()), 9), size, name
+
+    def _closest_run(self, words: list[str], best: tuple[float, int, str]) -> tuple[float, int, str]:
+        """``best``, or a closer match of a run of words that speaks of a licence."""
+        numbers = np.array([self.number.get(w, len(self.number)) for w in words])
+        marks = np.array([any(mark in w for mark in MARKS) for w in words])
+        squares, marked = (np.concatenate([[0], np.cumsum(x)]) for x in (self.weights[numbers] ** 2, marks))
+        for notice, products in enumerate(self.products):
+            size = min(self.vectors[notice][1], len(words))
+            dots = np.concatenate([[0], np.cumsum(products[numbers])])
+            # Repeated words only make a vector longer, so no cosine is above this.
+            most = (dots[size:] - dots[:-size]) / np.sqrt(squares[size:] - squares[:-size]) + 1e-6
+            places = np.flatnonzero((most >= max(best[0], MIN_COSINE)) & (marked[size:] > marked[:-size]))
+            for at in places[np.argsort(-most[places], kind="stable")]:
+                if most[at] < best[0]:
+                    break
+                match = self._match(words[at:at + size], notice)
+                best = max(best, match)
+                if match[0] >= 1:
+                    break
+        return best
+
     def closest(self, text: str | None) -> tuple[str | None, float]:
-        """The licence whose notice is most like a line of ``text``, and the cosine."""
-        best = (0.0, "")
+        """The licence whose notice is most like a part of ``text``, and the
+        cosine; without a licence, the cosine of the closest line."""
         lowered = (text or "").lower()
-        if any(mark in lowered for mark in MARKS):
-            for line in lowered.split("\n"):
-                if any(mark in line for mark in MARKS):
-                    own = self.vector(_WORD.findall(line))
-                    best = max(best, *((sum(v * own.get(w, 0.0) for w, v in known.items()), name)
-                                       for name, known in self.vectors))
-        return (best[1], best[0]) if best[0] >= MIN_COSINE else (None, best[0])
+        if not any(mark in lowered for mark in MARKS):
+            return None, 0.0
+        if named := self.declared(text):
+            return named, 1.0
+        best = (0.0, 0, "")
+        for line in lowered.split("\n"):
+            if any(mark in line for mark in MARKS):
+                words = _WORD.findall(line)
+                best = max(best, *(self._match(words, k) for k in range(len(self.vectors))))
+        best = self._closest_run(_WORD.findall(lowered), best)
+        return (best[2], best[0]) if best[0] >= MIN_COSINE else (None, best[0])
 
 
 def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
