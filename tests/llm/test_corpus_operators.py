@@ -165,7 +165,7 @@ def test_leaks_within_the_edit_budget(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, ""), (11, "a")], "item_id long, text string")
     rows = decontamination.find_leaks(_documents(spark, texts), benchmark).collect()
     n = len(ODD)
-    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(n, 0), (n + 1, 1)}
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(n, 0), (n + 1, 1), (ODD.index("a\tb\r\nc"), 11), (n + 1, 11)}
     assert decontamination.find_leaks(_documents(spark, texts), benchmark.where("false")).count() == 0
 
 
@@ -178,6 +178,15 @@ def test_leaks_that_lost_their_first_characters():
     assert finder.find(item[11:]) == []
 
 
+def test_short_items_are_found_as_whole_words():
+    items = ["who won?", "is it art", "天空为什么是蓝色的", "cafe"]
+    finder = decontamination.PassageFinder(list(enumerate(items)), 0.1)
+    found = {text: [item for item, _, _ in finder.find(text)] for text in (
+        "So WHO\nwon? We did.", "this is it art fans", "this it art", "is it artful? is it art", "is it artful",
+        "请问天空为什么是蓝色的呢", "天空为什么是绿色的", "cafe\u0301", "a cafe.")}
+    assert list(found.values()) == [[0], [1], [], [1], [], [2], [], [], [3]]
+
+
 def test_mix_meets_its_targets(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     weights = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}

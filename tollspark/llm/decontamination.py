@@ -6,10 +6,13 @@ piece more than that, it leaves at least one piece untouched, so only places
 where a piece occurs exactly are looked at. There, ever longer parts around
 the piece are compared with Myers' bit-parallel edit distance, each with the
 edits its own pieces allow, until the whole item fits or a part does not.
+Short items must occur exactly, as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -19,16 +22,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.1
-# Shorter items occur by chance and tell nothing about a leak.
-SHORTEST = 20
+# With an edit or inside other words, shorter items would occur by chance.
+SHORTEST_EDITED = 20
 # Characters of the items that are searched for in one pass over the documents.
 BLOCK_CHARS = 1_000_000
 
 
+# Thai to Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
 def normalise(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def word_ends(text: str, at: int) -> bool:
+    """Whether no word of ``text`` runs across the place before character ``at``."""
+    if not 0 < at < len(text):
+        return True
+    before, after = (unicodedata.category(c)[0] for c in text[at - 1:at + 1])
+    if after == "M":
+        return False  # an accent or vowel sign of the character before
+    return before not in "LMN" or after not in "LN" or bool(_UNSPACED.search(text, at - 1, at + 1))
+
+
 def nearest(pattern: str, text: str) -> tuple[int, int]:
     """Least edit distance between ``pattern`` and any part of ``text``, and
     where the first such part ends (Myers' algorithm on whole-pattern integers)."""
@@ -57,7 +75,7 @@ class PassageFinder:
         self.items, self.pieces = items, ahocorasick.Automaton()
         places = defaultdict(list)
         for number, (_, text) in enumerate(items):
-            count = int(error_rate * len(text)) + 1
+            count = int(error_rate * len(text)) + 1 if len(text) >= SHORTEST_EDITED else 1
             cuts = [k * len(text) // count for k in range(count + 1)]
             for piece, parts in self._around(cuts, 0, count, ()):
                 places[text[cuts[piece]:cuts[piece + 1]]].append((number, cuts[piece + 1], parts))
@@ -88,6 +106,10 @@ class PassageFinder:
         for last, found in self.pieces.iter(text):
             for number, piece_end, parts in found:
                 origin, edits = last + 1 - piece_end, parts[-1][2]
+                if len(self.items[number][1]) < SHORTEST_EDITED:
+                    if number not in best and word_ends(text, origin) and word_ends(text, last + 1):
+                        best[number] = (0, last + 1)
+                    continue
                 if number in verified and abs(origin - verified[number]) <= edits:
                     continue  # another piece of the passage just verified
                 for start, end, allowed in parts:
@@ -114,16 +136,15 @@ def _finder(shared, error_rate: float) -> PassageFinder:
     return _finders[key]
 
 
-def item_blocks(benchmark: DataFrame, shortest: int = SHORTEST,
-                block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, so that a benchmark of any size can
-    be broadcast piece by piece. Null and short items are left out, repeated
+    be broadcast piece by piece. Null and blank items are left out, repeated
     rows count once."""
     rows = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     block, size = [], 0
     for row in rows.orderBy("item_id", "text").toLocalIterator():
         text = normalise(row["text"])
-        if len(text) < shortest:
+        if not text:
             continue
         if block and size + len(text) > block_chars:
             yield block
