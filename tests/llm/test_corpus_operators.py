@@ -271,6 +271,17 @@ def test_standard_notices_are_found_across_lines():
         assert known.closest(other)[0] is None
 
 
+def test_repeated_rows_stay_once(spark):
+    text = " ".join(_words(random.Random(19), 60))
+    rows = [(1, text), (1, text), (2, text), (3, "other words"), (3, "other words"), (3, "a later version"),
+            (4, None), (4, None), (5, "alone"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(k, t, "en", None, None) for k, t in rows], DOCUMENTS)
+    kept = [(r["doc_id"], r["text"]) for r in stages.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, text), (3, "other words"), (3, "a later version"), (4, None), (5, "alone"), (None, "no id"), (None, "no id")],
+        key=str)
+
+
 def test_stages_keep_columns_of_any_name(spark, data_root):
     tables = f"{data_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns({"kept": F.lit(1), "Cuts": F.lit(2), "doc": F.lit(3)})

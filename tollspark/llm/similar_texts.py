@@ -57,7 +57,7 @@ def shingles(text: str | None) -> np.ndarray:
     return distinct(word_windows(codes))
 
 
-def _small(side: DataFrame) -> DataFrame:
+def small(side: DataFrame) -> DataFrame:
     """``side`` marked for broadcasting if it is proven small."""
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
 
@@ -182,7 +182,7 @@ def compare(seats: DataFrame, visits: DataFrame, sets: DataFrame) -> DataFrame:
               .select("block", F.pmod(F.hash("doc"), "parts").alias("part"), "doc", F.lit(True).alias("visits"))
               .union(seats.join(parts, "block").select(
                   "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "doc", F.lit(False)))).checkpoint()
-    rows = (sets.select("doc", "codes").join(_small(placed), "doc")
+    rows = (sets.select("doc", "codes").join(small(placed), "doc")
             .repartition("block", "part").sortWithinPartitions("block", "part", "visits"))
 
     def meet(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,7 +219,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     found = connected_components(links)
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
     named = found.join(sizes, "component")
-    placed = meets.join(_small(named), "doc", "left").select(
+    placed = meets.join(small(named), "doc", "left").select(
         "key", "doc", F.coalesce("component", "doc").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
     # Where several components meet, all but the largest take seats.
     apart = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -230,7 +230,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / SEATS).alias("blocks"))
     seats = homes.join(crowds, "home").select(
         "doc", F.xxhash64("home", F.pmod(F.xxhash64("doc"), "blocks")).alias("block")).checkpoint()
-    called = left.where("sits").join(_small(seats), "doc").select("key", "block").distinct()
+    called = left.where("sits").join(small(seats), "doc").select("key", "block").distinct()
     visits = left.select("key", "doc").join(called, "key").select("block", "doc").distinct().checkpoint()
     return connected_components(links.union(compare(seats, visits, sets)))
 
@@ -245,10 +245,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = shingle_counts(texts).checkpoint()
     candidates = counts.where(100 * F.col("alone") <= (100 - PERCENT) * F.col("n_shingles")).where("n_shingles > 0")
-    sets = shingle_sets(texts.join(_small(candidates.select(F.col("doc").alias("doc_id"))), "doc_id", "left_semi")).checkpoint()
+    sets = shingle_sets(texts.join(small(candidates.select(F.col("doc").alias("doc_id"))), "doc_id", "left_semi")).checkpoint()
     copies = sets.groupBy("digest").agg(F.min("doc").alias("first"))
     members = sets.select("doc", "digest").join(copies, "digest").select("doc", "first").distinct().checkpoint()
-    different = sets.join(_small(members.where("doc = first").select("doc")), "doc", "left_semi")
+    different = sets.join(small(members.where("doc = first").select("doc")), "doc", "left_semi")
     found = link_sets(different).withColumnRenamed("doc", "first")
     named = members.join(found, "first", "left").groupBy("doc").agg(
         F.min(F.coalesce("component", "first")).alias("component"))

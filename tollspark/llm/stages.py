@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollspark.llm import decontamination, line_dedup, mixing, quality_rules
-from tollspark.llm.similar_texts import similar_documents
+from tollspark.llm.similar_texts import similar_documents, small
 from tollspark.session import checkpoint_root
 
 
@@ -28,12 +28,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies.
-    Documents without an id are in no group and stay."""
+    """The document with the smallest id of every group of near copies, once
+    even if its row is repeated with the same id and text. Documents without
+    an id are in no group and stay."""
     checkpoint_root(spark)
     groups = similar_documents(docs)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("copy"))
+    # Ids of several rows are few as a rule, so only their rows are shuffled for this.
+    repeated = small(rows.where("copy is not null").groupBy("copy").agg(F.count("*").alias("n")).where("n > 1")
+                     .select("copy").checkpoint())
+    once = (rows.join(repeated, "copy", "left_semi").groupBy("copy", F.sha2("doc.text", 256).alias("digest"))
+            .agg(F.first("doc").alias("doc")).select("copy", "doc"))
+    rows = rows.join(repeated, "copy", "left_anti").unionByName(once)
     return rows.join(copies, "copy", "left_anti").select("doc.*")
 
 
