@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollspark.llm import decontamination, language_id, line_dedup, mixing, quality_classifier, quality_rules
+from tollspark.llm import (
+    decontamination, language_id, line_dedup, mixing, quality_classifier, quality_rules, token_alignment,
+)
+from tollspark.llm.lexical_search import rank_documents
 from tollspark.llm.similar_texts import similar_documents
 from tollspark.llm.token_counts import count_tokens
 from tollspark.session import checkpoint_root
@@ -71,3 +74,18 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     checkpoint_root(spark)
     return similar_documents(_read(spark, tables_dir, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every
+    document. The folder of both defaults to the one that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.compare_tokenizers(_read(spark, tables_dir, "documents"),
+                                              os.path.join(folder, "byte_bpe_50k.json"),
+                                              os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def rank_documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item by their words."""
+    checkpoint_root(spark)
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
