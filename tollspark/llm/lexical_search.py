@@ -29,9 +29,11 @@ from tollspark.session import work_dir
 
 BEST = 10
 # Terms of the items that are searched for in one pass over the documents.
-BLOCK_TERMS = 20_000
+BLOCK_TERMS = 10_000
 # Items and documents in a leaf, and children of a node.
 ITEM_LEAF, DOCUMENT_LEAF, CHILDREN = 8, 32, 4
+# Document leaves that are kept written out while items are compared with them.
+OPEN_LEAVES = 32
 # Documents whose k-th scores all tasks start from. They decide what is passed over, never a result.
 TRIAL_DOCUMENTS = 20_000
 # A document's length counts for this part of its share, in percent.
@@ -185,6 +187,8 @@ class Ranking:
                 self._visit(node, documents, 0, number, leaves)
         else:
             if number not in leaves:
+                if len(leaves) == OPEN_LEAVES:
+                    leaves.clear()
                 leaves[number] = documents.leaf(number)
             self._score(items, *leaves[number])
 
