@@ -54,6 +54,7 @@ def _by_hand(texts, a_path, b_path):
 
 
 def test_alignment_equals_a_plain_walk(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "CHUNK_CHARS", 5_000)
     checkpoint_root(spark)
     folder = os.environ["TOKENIZER_DIR"]
     a_path, b_path = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"

@@ -15,6 +15,7 @@ none keeps it waiting.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,8 +29,10 @@ from pyspark.sql import functions as F
 from tollspark.session import work_dir
 
 # Characters encoded at once, and tokens of A that one pointer walks through.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 STRETCH = 256
+# Tokens of A that are counted or digested at once.
+CHUNK_TOKENS = 500_000
 
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -46,29 +49,33 @@ class Vocabularies:
     """Both tokenizers with the bytes of each of their tokens."""
 
     def __init__(self, a_json: str, b_model: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = tokenizers.Tokenizer.from_str(a_json)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.a.no_truncation()
         self.a.no_padding()
-        letters = byte_letters()
-        entries = self.a.get_vocab(with_added_tokens=True)
+        letters, entries = byte_letters(), self.a.get_vocab(with_added_tokens=True)
         self.a_bytes = [b""] * (max(entries.values()) + 1)
         for entry, number in entries.items():
             self.a_bytes[number] = bytes(letters[c] for c in entry if c in letters)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
                         for k, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.a_lengths, self.b_lengths = (
+            np.array(list(map(len, table)), np.int64) for table in (self.a_bytes, self.b_bytes))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of A and B for every text; none where the tokens' bytes are not the text's."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        for k, text in enumerate(texts):
-            raw = b" " + text.encode()
-            if not text or b"".join(map(self.a_bytes.__getitem__, a[k])) != raw or (
-                    b"".join(map(self.b_bytes.__getitem__, b[k])) != raw):
-                a[k] = b[k] = ()
-        return [np.array(ids, np.int32) for ids in a], [np.array(ids, np.int32) for ids in b]
+        encoded = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
+        each_a, each_b = [], []
+        for text, a, b in zip(texts, encoded, self.b.encode(texts, num_threads=1)):
+            a, raw = a.ids, b" " + text.encode()
+            if not text or b"".join(map(self.a_bytes.__getitem__, a)) != raw or (
+                    b"".join(map(self.b_bytes.__getitem__, b)) != raw):
+                a = b = []
+            each_a.append(np.array(a, np.int32))
+            each_b.append(np.array(b, np.int32))
+        return each_a, each_b
 
 
 def meeting_ends(a_ends: np.ndarray, b_ends: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,14 +110,14 @@ class Alignment(NamedTuple):
     groups: np.ndarray
 
 
-def align_texts(texts: list[str], words: Vocabularies, a_lengths: np.ndarray, b_lengths: np.ndarray) -> Alignment:
-    each_a, each_b = words.encode(texts)
+def align_texts(texts: list[str], vocabularies: Vocabularies) -> Alignment:
+    each_a, each_b = vocabularies.encode(texts)
     a, b = (np.concatenate([np.empty(0, np.int32), *each]) for each in (each_a, each_b))
     a_tokens, b_tokens = (np.array([len(ids) for ids in each], np.int64) for each in (each_a, each_b))
     # Aligned texts have the same bytes in A and in B, so they can stand on end.
     first = np.cumsum(a_tokens) - a_tokens
     starts = np.union1d(first[a_tokens > 0], np.arange(0, len(a), STRETCH))
-    linked_a, linked_b = meeting_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]), starts)
+    linked_a, linked_b = meeting_ends(np.cumsum(vocabularies.a_lengths[a]), np.cumsum(vocabularies.b_lengths[b]), starts)
     bounds = np.searchsorted(linked_a, np.append(first, len(a)))
     return Alignment(a, b, np.diff(linked_a, prepend=-1), np.diff(linked_b, prepend=-1), a_tokens, b_tokens,
                      np.diff(bounds))
@@ -157,12 +164,11 @@ def align_tokens(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
         shared = documents.sparkSession.sparkContext.broadcast((a_file.read(), b_file.read()))
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _vocabularies(shared)
-        lengths = [np.array(list(map(len, table)), np.int64) for table in (words.a_bytes, words.b_bytes)]
+        vocabularies = _vocabularies(shared)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for low, high in chunks(texts):
-                found = align_texts([t or "" for t in texts[low:high]], words, *lengths)
+                found = align_texts([t or "" for t in texts[low:high]], vocabularies)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), _lists(found.a, found.a_tokens),
                      _lists(found.b, found.b_tokens), _lists(found.a_sizes, found.groups),
@@ -177,6 +183,15 @@ def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
 
 
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about CHUNK_TOKENS tokens."""
+    for batch in batches:
+        tokens = np.cumsum(_flat(batch.column("a"))[1], dtype=np.int64)
+        cuts = np.unique(np.append(np.flatnonzero(np.diff(tokens // CHUNK_TOKENS)) + 1, [0, len(tokens)]))
+        for low, high in zip(cuts.tolist(), cuts[1:].tolist()):
+            yield batch.slice(low, high - low)
+
+
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The linked ids of all documents on end, each pair as one number."""
     ends = [np.cumsum(_flat(batch.column(f"{side}_sizes"))[0], dtype=np.int64) - 1 for side in ("a", "b")]
@@ -191,7 +206,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     therefore no more pairs than bytes in both vocabularies, whatever the corpus.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             pairs, n = np.unique(_links(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -237,7 +252,7 @@ def digest_alignment(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
         spelled: list[str] = []
-        for batch in batches:
+        for batch in _pieces(batches):
             largest = max(int(_flat(batch.column(side))[0].max(initial=0)) for side in ("a", "b"))
             spelled += [f"{k}{sign}" for k in range(len(spelled) // 4, largest + 1) for sign in (",", "|", ";", "")]
             at = np.searchsorted(pairs, _links(batch))
