@@ -32,7 +32,9 @@ from tollspark.session import work_dir
 CHUNK_CHARS = 250_000
 STRETCH = 256
 # Tokens of A that are counted or digested at once.
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 250_000
+# Texts or token lists that a worker receives at once; Spark by itself counts rows, not bytes.
+BATCH_BYTES = 16_000_000
 
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -275,6 +277,8 @@ def compare_tokenizers(documents: DataFrame, a_path: str, b_path: str) -> DataFr
     """:func:`digest_alignment` of ``documents``. The alignment is written to the shared
     folder once, since the corpus-wide counts and the digests both read it."""
     spark: SparkSession = documents.sparkSession
+    bytes_per_batch = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(bytes_per_batch, min(BATCH_BYTES, int(spark.conf.get(bytes_per_batch, str(BATCH_BYTES)).rstrip("b"))))
     folder = work_dir(spark, "token_alignment")
     align_tokens(documents, a_path, b_path).write.parquet(folder)
     aligned = spark.read.parquet(folder)
