@@ -15,14 +15,14 @@ none keeps it waiting.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +31,12 @@ from tollspark.session import work_dir
 # Characters encoded at once, and tokens of A that one pointer walks through.
 CHUNK_CHARS = 250_000
 STRETCH = 256
-# Tokens of A that are counted or digested at once.
-CHUNK_TOKENS = 250_000
 # Texts or token lists that a worker receives at once; Spark by itself counts rows, not bytes.
 BATCH_BYTES = 16_000_000
 
+# How byte-level vocabularies cut a text into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
@@ -47,19 +48,28 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def byte_level_encoder(vocabulary: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoder of a byte-level BPE vocabulary (the text of its JSON file), and the bytes of every token."""
+    model, letters = json.loads(vocabulary)["model"], byte_letters()
+    entries = model["vocab"]
+    merged = [entries["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary does not number its tokens in the order of their merges")
+    made = set(merged)
+    # An entry that is neither a byte nor merged from others is a special token.
+    ranks = {bytes(letters[c] for c in entry): number for entry, number in entries.items()
+             if len(entry) == 1 or number in made}
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, number in ranks.items():
+        table[number] = token
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}), table
+
+
 class Vocabularies:
     """Both tokenizers with the bytes of each of their tokens."""
 
     def __init__(self, a_json: str, b_model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = tokenizers.Tokenizer.from_str(a_json)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.a.no_truncation()
-        self.a.no_padding()
-        letters, entries = byte_letters(), self.a.get_vocab(with_added_tokens=True)
-        self.a_bytes = [b""] * (max(entries.values()) + 1)
-        for entry, number in entries.items():
-            self.a_bytes[number] = bytes(letters[c] for c in entry if c in letters)
+        self.a, self.a_bytes = byte_level_encoder(a_json)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
                         for k, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
@@ -68,10 +78,9 @@ class Vocabularies:
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of A and B for every text; none where the tokens' bytes are not the text's."""
-        encoded = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
         each_a, each_b = [], []
-        for text, a, b in zip(texts, encoded, self.b.encode(texts, num_threads=1)):
-            a, raw = a.ids, b" " + text.encode()
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, raw = self.a.encode_ordinary(" " + text), b" " + text.encode()
             if not text or b"".join(map(self.a_bytes.__getitem__, a)) != raw or (
                     b"".join(map(self.b_bytes.__getitem__, b)) != raw):
                 a = b = []
@@ -152,32 +161,38 @@ def _vocabularies(shared) -> Vocabularies:
     return _workers[key]
 
 
+def _aligned(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """The columns of :func:`align_tokens` for batches of (doc_id, text)."""
+    vocabularies = _vocabularies(shared)
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for low, high in chunks(texts):
+            found = align_texts([t or "" for t in texts[low:high]], vocabularies)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(low, high - low), _lists(found.a, found.a_tokens), _lists(found.b, found.b_tokens),
+                 _lists(found.a_sizes, found.groups), _lists(found.b_sizes, found.groups)],
+                ["doc_id", "a", "b", "a_sizes", "b_sizes"])
+
+
+def _share_models(spark: SparkSession, a_path: str, b_path: str):
+    with open(a_path, encoding="utf-8") as a_file, open(b_path, "rb") as b_file:
+        return spark.sparkContext.broadcast((a_file.read(), b_file.read()))
+
+
 def align_tokens(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """One row per document: doc_id, the token ids ``a`` and ``b``, and how many
     tokens of each the groups hold, in order (``a_sizes``, ``b_sizes``).
 
-    ``a_path`` is a byte-level vocabulary for the tokenizers library, ``b_path`` a
+    ``a_path`` is the JSON file of a byte-level BPE vocabulary, ``b_path`` a
     sentencepiece model that puts a blank before texts; both are read on the Spark driver and
     sent to the workers. Special tokens are neither added nor looked for in texts.
     Null and empty texts, and texts that a tokenizer does not keep byte by byte,
     have empty lists. Repeated rows and null ids are rows like any other.
     """
-    with open(a_path, encoding="utf-8") as a_file, open(b_path, "rb") as b_file:
-        shared = documents.sparkSession.sparkContext.broadcast((a_file.read(), b_file.read()))
-
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = _vocabularies(shared)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for low, high in chunks(texts):
-                found = align_texts([t or "" for t in texts[low:high]], vocabularies)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), _lists(found.a, found.a_tokens),
-                     _lists(found.b, found.b_tokens), _lists(found.a_sizes, found.groups),
-                     _lists(found.b_sizes, found.groups)], ["doc_id", "a", "b", "a_sizes", "b_sizes"])
-
+    shared = _share_models(documents.sparkSession, a_path, b_path)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {ALIGNED}")
+    return documents.select("doc_id", "text").mapInArrow(
+        lambda batches: _aligned(batches, shared), f"doc_id {kind}, {ALIGNED}")
 
 
 def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,37 +200,6 @@ def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about CHUNK_TOKENS tokens."""
-    for batch in batches:
-        tokens = np.cumsum(_flat(batch.column("a"))[1], dtype=np.int64)
-        cuts = np.unique(np.append(np.flatnonzero(np.diff(tokens // CHUNK_TOKENS)) + 1, [0, len(tokens)]))
-        for low, high in zip(cuts.tolist(), cuts[1:].tolist()):
-            yield batch.slice(low, high - low)
-
-
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The linked ids of all documents on end, each pair as one number."""
-    ends = [np.cumsum(_flat(batch.column(f"{side}_sizes"))[0], dtype=np.int64) - 1 for side in ("a", "b")]
-    ids = [_flat(batch.column(side))[0].astype(np.int64) for side in ("a", "b")]
-    return (ids[0][ends[0]] << 32) | ids[1][ends[1]]
-
-
-def count_links(aligned: DataFrame) -> DataFrame:
-    """How many links join each pair of ids, as ``pair`` (A's id * 2^32 + B's) and ``n``.
-
-    Linked tokens end with the same bytes, so one ends with the whole other. There are
-    therefore no more pairs than bytes in both vocabularies, whatever the corpus.
-    """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            pairs, n = np.unique(_links(batch), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    return aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n"))
-
-
 def _spell(batch: pa.RecordBatch, spelled: list[str]) -> Iterator[str]:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3``. ``spelled`` holds every id
     with each of the signs that may follow it."""
@@ -235,51 +219,90 @@ def _spell(batch: pa.RecordBatch, spelled: list[str]) -> Iterator[str]:
         yield "".join(map(spelled.__getitem__, text[low:high].tolist()))
 
 
-def digest_alignment(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row per document of ``aligned``: doc_id, n_a, n_b, n_groups, n_links,
-    n_best, count_sum and groups_sha256.
+def _digests(aligned: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document its id, its numbers of tokens, the digest of its groups, and the linked ids."""
+    spelled: list[str] = []
+    for batch in aligned:
+        (a_ids, a_tokens), (b_ids, b_tokens) = (_flat(batch.column(side)) for side in ("a", "b"))
+        largest = max(int(ids.max(initial=0)) for ids in (a_ids, b_ids))
+        spelled += [f"{k}{sign}" for k in range(len(spelled) // 4, largest + 1) for sign in (",", "|", ";", "")]
+        texts = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in _spell(batch, spelled)]
+        (a_sizes, groups), (b_sizes, _) = (_flat(batch.column(f"{side}_sizes")) for side in ("a", "b"))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(a_tokens.astype(np.int64)), pa.array(b_tokens.astype(np.int64)),
+             pa.array(texts, pa.string()), _lists(a_ids[np.cumsum(a_sizes) - 1], groups),
+             _lists(b_ids[np.cumsum(b_sizes) - 1], groups)],
+            ["doc_id", "n_a", "n_b", "groups_sha256", "linked_a", "linked_b"])
+
+
+def _pairs(batch: pa.RecordBatch) -> np.ndarray:
+    """The linked ids of all documents on end, A's id * 2^32 + B's."""
+    a, b = (_flat(batch.column(side))[0].astype(np.int64) for side in ("linked_a", "linked_b"))
+    return (a << 32) | b
+
+
+def count_links(linked: DataFrame) -> DataFrame:
+    """How many links join each pair of ids in the lists ``linked_a`` and ``linked_b``, as ``pair`` and ``n``.
+
+    Linked tokens end with the same bytes, so one ends with the whole other. There are
+    therefore no more pairs than bytes in both vocabularies, whatever the corpus.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, n = np.unique(_pairs(batch), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    return linked.select("linked_a", "linked_b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n"))
+
+
+def with_link_counts(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each document n_links, n_best and count_sum in place of its links.
 
-    ``counts`` (see :func:`count_links`) tells how often each link occurs in the whole corpus:
-    count_sum adds that up, and n_best counts the links that are the most
-    frequent ones of their B id, ties included. The digest is that of the ids group
-    by group, as ``a1,a2|b1;a3|b2,b3``; it is empty for documents without tokens.
+    ``counts`` (see :func:`count_links`) tells how often each link occurs in the whole
+    corpus: count_sum adds that up, and n_best counts the links that are the most
+    frequent ones of their B id, ties included.
     """
     table = counts.orderBy("pair").toPandas()  # bounded by the vocabularies
     pairs, n = (table[c].to_numpy(np.int64) for c in ("pair", "n"))
     b_ids = pairs & 0xFFFFFFFF
     most = np.zeros(int(b_ids.max(initial=0)) + 1, np.int64)
     np.maximum.at(most, b_ids, n)
-    shared = aligned.sparkSession.sparkContext.broadcast((pairs, n, n == most[b_ids]))
+    shared = linked.sparkSession.sparkContext.broadcast((pairs, n, n == most[b_ids]))
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        spelled: list[str] = []
-        for batch in _pieces(batches):
-            largest = max(int(_flat(batch.column(side))[0].max(initial=0)) for side in ("a", "b"))
-            spelled += [f"{k}{sign}" for k in range(len(spelled) // 4, largest + 1) for sign in (",", "|", ";", "")]
-            at = np.searchsorted(pairs, _links(batch))
-            groups = _flat(batch.column("a_sizes"))[1]
-            bounds = np.append(0, np.cumsum(groups))
+        for batch in batches:
+            at, links = np.searchsorted(pairs, _pairs(batch)), _flat(batch.column("linked_a"))[1].astype(np.int64)
+            bounds = np.append(0, np.cumsum(links))
             sums = [np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[bounds]) for values in (best, n)]
-            texts = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in _spell(batch, spelled)]
-            tokens = [_flat(batch.column(side))[1] for side in ("a", "b")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in (*tokens, groups, groups, *sums)),
-                 pa.array(texts, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *map(pa.array, (links, *sums))],
+                                             [*batch.schema.names[:4], "n_links", "n_best", "count_sum"])
 
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(digest, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                      "count_sum long, groups_sha256 string")
+    kind = linked.schema["doc_id"].dataType.simpleString()
+    return linked.mapInArrow(
+        add, f"doc_id {kind}, n_a long, n_b long, groups_sha256 string, n_links long, n_best long, count_sum long")
 
 
 def compare_tokenizers(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """:func:`digest_alignment` of ``documents``. The alignment is written to the shared
-    folder once, since the corpus-wide counts and the digests both read it."""
-    spark: SparkSession = documents.sparkSession
+    """What the alignment of every document amounts to: doc_id, n_a and n_b (tokens),
+    n_groups, n_links, n_best and count_sum (see :func:`with_link_counts`), and
+    groups_sha256, the digest of the ids group by group as ``a1,a2|b1;a3|b2,b3``, which is empty
+    for documents without tokens. Takes the arguments of :func:`align_tokens`.
+
+    The links are written to the shared folder once, since the corpus-wide counts and
+    the documents both read them.
+    """
+    spark = documents.sparkSession
     bytes_per_batch = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.set(bytes_per_batch, min(BATCH_BYTES, int(spark.conf.get(bytes_per_batch, str(BATCH_BYTES)).rstrip("b"))))
-    folder = work_dir(spark, "token_alignment")
-    align_tokens(documents, a_path, b_path).write.parquet(folder)
-    aligned = spark.read.parquet(folder)
-    return digest_alignment(aligned, count_links(aligned))
+    shared = _share_models(spark, a_path, b_path)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    folder = work_dir(spark, "token_links")
+    documents.select("doc_id", "text").mapInArrow(
+        lambda batches: _digests(_aligned(batches, shared)),
+        f"doc_id {kind}, n_a long, n_b long, groups_sha256 string, linked_a array<int>, linked_b array<int>"
+    ).write.parquet(folder)
+    linked = spark.read.parquet(folder)
+    return with_link_counts(linked, count_links(linked)).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
