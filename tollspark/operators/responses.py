@@ -123,7 +123,12 @@ def with_amounts(df: DataFrame) -> DataFrame:
     })
 
 
-def final_attempts(decoded: DataFrame, max_retries: int = 2) -> DataFrame:
+def attempt_bits() -> Column:
+    """The attempts of a key that arrived, a bit each."""
+    return F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), attempt)"))
+
+
+def final_attempts(decoded: DataFrame, max_retries: int = 2, *also: Column) -> DataFrame:
     """Reduce the attempt log to the answer that counts per (request_id, pos).
 
     Attempts 0..max_retries are considered (only 0 when the caller supplied
@@ -133,7 +138,8 @@ def final_attempts(decoded: DataFrame, max_retries: int = 2) -> DataFrame:
     distinct attempts, so exact copies need no separate de-duplication and
     the aggregate combines map-side before the shuffle.
 
-    ``decoded`` must carry ``rechazada`` (see :func:`decode_payload`).
+    ``decoded`` must carry ``rechazada`` (see :func:`decode_payload`). ``also``
+    are further aggregates over the attempts considered. Works on streams too.
     """
     limit = F.when(F.col("caller_token"), F.lit(0)).otherwise(F.lit(max_retries))
     considered = decoded.filter((F.col("attempt") >= 0) & (F.col("attempt") <= limit))
@@ -141,15 +147,14 @@ def final_attempts(decoded: DataFrame, max_retries: int = 2) -> DataFrame:
     rank = F.struct(F.col("rechazada"),
                     F.when(F.col("rechazada"), -F.col("attempt")).otherwise(F.col("attempt")))
     if max_retries < 62:
-        mask = F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), attempt)"))
-        tried = F.bit_count(mask).cast("int")
+        tried = F.bit_count(attempt_bits()).cast("int")
     else:
         tried = F.count_distinct("attempt").cast("int")
     picked = considered.groupBy(*KEY).agg(
         F.min_by(F.struct(*payload_cols), rank).alias("_row"),
-        tried.alias("intentos"),
+        tried.alias("intentos"), *also,
     )
-    return picked.select(*KEY, "_row.*", "intentos")
+    return picked.select(*KEY, "_row.*", *picked.columns[len(KEY) + 1:])
 
 
 def plate_outcome_columns(df: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Storing successful plate lookups as their final answers stream in.
 
-Each micro-batch joins its decoded answers with those still waiting. A key is
-decided once its lowest answer that is no captcha refusal has arrived with
-all attempts before it, or all allowed attempts were refused. Decided
-successes are stored by the code of the batch ingest, the rest waits in a
-table that each micro-batch writes anew. When a run has read all there is,
-keys whose earlier attempts never came are settled by the batch rule. No
-answer is ever too late, however the files overlap in time.
+The stream keeps, for every requested key, the answer that counts so far and
+which attempts have arrived: Spark's own streaming state, checkpointed and
+carried across micro-batches, successes and failures alike. A key is decided once its
+lowest answer that is no captcha refusal has arrived with all attempts before it,
+or all allowed attempts were refused; no later answer changes it. Decided successes
+are appended to the history by the code of the batch ingest.
+
+Keys that still wait for an earlier attempt are few. They are kept in a table
+that each micro-batch writes anew, and at the end of a run their successes are
+stored beside the history, to be replaced by the next run. So the rows
+stored are those of the batch ingest over all answers read so far, however these are
+split into files and runs.
 
 A micro-batch's append is named by its batch id, and keys in the history's
 ledger are skipped, so a replayed batch stores nothing twice.
@@ -16,15 +21,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollspark.functions.clock import panama_now
-from tollspark.operators.common import dimension_join
-from tollspark.operators.ingest import HISTORY_COLUMNS, LookupHistory, ingest_lookups
-from tollspark.operators.requests import accepted
+from tollspark.operators.common import max_id
+from tollspark.operators.ingest import HISTORY_COLUMNS, LEDGER, LookupHistory, ingest_lookups, match_to_requests
 from tollspark.operators.responses import (
-    KEY, decode_payload, final_attempts, is_plate_endpoint, with_amounts, with_plate_status,
+    KEY, attempt_bits, decode_payload, final_attempts, is_plate_endpoint, with_amounts, with_plate_status,
 )
 from tollspark.plans.inputs import Tables
 from tollspark.schemas import LOOKUP_RESPONSES
@@ -40,25 +44,20 @@ FIELDS = ["request_id", "pos", "lookup_key", "attempt", "caller_token", "rechaza
           "batch_started_at"]
 
 
-def decided(answers: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
-    """Final answers that no further attempt can change."""
-    seen = answers.groupBy(*KEY).agg(F.collect_set("attempt").alias("seen"))
-    finals = final_attempts(answers, max_retries).join(seen, KEY)
-    complete = F.forall(F.sequence(F.lit(0), F.col("attempt")), lambda a: F.array_contains("seen", a))
-    last = F.when(F.col("caller_token"), F.lit(0)).otherwise(F.lit(max_retries))
-    return finals.filter(complete & (~F.col("rechazada") | (F.col("attempt") == last))).drop("seen")
+def decided() -> Column:
+    """No further attempt can change this answer: all before it have arrived, and it
+    is no captcha refusal or the last one allowed."""
+    before = F.expr("shiftleft(CAST(1 AS BIGINT), attempt) - 1")
+    last = F.when(F.col("caller_token"), F.lit(0)).otherwise(F.lit(MAX_RETRIES))
+    return (F.col("seen").bitwiseAND(before) == before) & (~F.col("rechazada") | (F.col("attempt") == last))
 
 
-def answer_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Decoded plate answers that match a key of an accepted bulk or sync request."""
+def answers_so_far(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per key of accepted bulk and sync requests, the answer that counts so far
+    and the attempts ``seen``."""
     plate = responses.filter(is_plate_endpoint(F.col("endpoint")))
-    req = accepted(requests).filter(F.col("mode").isin("bulk", "sync")).select(
-        F.col("request_id").alias("_rid"), "n_keys")
-    cond = ((F.col("request_id") == F.col("_rid")) & (F.col("pos") >= 0)
-            & (F.col("pos") < F.col("n_keys")))
-    matched = dimension_join(plate, req, cond, "inner")
-    decoded = with_plate_status(decode_payload(matched))
-    return decoded.select(*FIELDS)
+    decoded = with_plate_status(decode_payload(match_to_requests(requests, plate, ("bulk", "sync"))))
+    return final_attempts(decoded.select(*FIELDS), MAX_RETRIES, attempt_bits().alias("seen"))
 
 
 class LookupIngestStream:
@@ -71,31 +70,42 @@ class LookupIngestStream:
         self.base = base.rstrip("/")
         self.history = LookupHistory(spark, tables.lookup_log, f"{self.base}/lookup_log")
         self.waiting = VersionedTable(spark, f"{self.base}/waiting_answers")
+        self.unsettled = VersionedTable(spark, f"{self.base}/unsettled_lookups", LEDGER)
+        if self.unsettled.exists():
+            self.history.reserve(max_id(self.unsettled.read()))
 
-    def _store(self, finals: DataFrame, name: str) -> None:
-        ingest_lookups(with_amounts(finals), self.tables.vehicles, self.history, panama_now(), name)
+    def _store(self, finals: DataFrame, history: LookupHistory, name: str) -> DataFrame:
+        return ingest_lookups(with_amounts(finals), self.tables.vehicles, history, panama_now(), name)[0]
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        keys = batch.checkpoint()
+        self._store(keys.filter(decided()), self.history, batch_name(batch_id))
+        waiting = keys.filter(~decided())
         if self.waiting.exists():
-            batch = batch.unionByName(self.waiting.read())
-        answers = batch.checkpoint()
-        finals = decided(answers).checkpoint()
-        self._store(finals, batch_name(batch_id))
-        self.waiting.write_version(answers.join(finals.select(*KEY), KEY, "left_anti").select(*FIELDS))
+            waiting = waiting.unionByName(self.waiting.read().join(keys.select(*KEY), KEY, "left_anti"))
+        self.waiting.write_version(waiting)
+
+    def _store_waiting(self) -> None:
+        """Store the keys still waiting as they stand, in place of those of the last run."""
+        history = LookupHistory(self.spark, None, f"{self.base}/waiting_lookups-{uuid.uuid4().hex[:8]}")
+        history.reserve(self.history.highest_id())
+        self.unsettled.write_version(self._store(self.waiting.read(), history, "waiting"))
+        self.history.reserve(history.highest_id())
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:
-        answers = answer_stream(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch),
-                                self.tables.requests)
-        run_to_end(answers, self._handle, f"{self.base}/checkpoint")
+        answers = answers_so_far(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch),
+                                 self.tables.requests)
+        run_to_end(answers, self._handle, f"{self.base}/checkpoint", output_mode="update")
         if self.waiting.exists():
-            self._store(final_attempts(self.waiting.read(), MAX_RETRIES), f"settled-{uuid.uuid4().hex[:8]}")
+            self._store_waiting()
 
     def stored(self) -> DataFrame:
         """Rows stored by the stream so far, with their request and position."""
-        parts = self.history.appended()
-        if parts is None:
-            return self.spark.createDataFrame([], self.history.parts.schema)
-        return parts.select("request_id", "pos", *[c for c in HISTORY_COLUMNS])
+        rows = self.spark.createDataFrame([], LEDGER)
+        for table in (self.history.parts, self.unsettled):
+            if table.exists():
+                rows = rows.unionByName(table.read())
+        return rows.select("request_id", "pos", *HISTORY_COLUMNS)
 
 
 def stream_lookup_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -1,10 +1,12 @@
 """Request progress kept current as answers stream in.
 
-Every micro-batch appends what its answers mean (refused or not, success or
-not) to a table of small rows. The report applies the batch rule to it: each
-key counts by its final attempt so far, whatever order the files came in.
-Keys lost in failed bulk batches are added, and requests that finished more
-than an hour before the latest arrival are left out.
+What each attempt's answer means (refused or not, success or not) is kept as a
+small row for as long as its request is shown. Every micro-batch writes these
+rows anew: it adds its own and leaves out requests that were completed more than an
+hour before the latest arrival, so the state holds running and recent requests
+only. The report applies the batch rule to it: each key counts by its final
+attempt so far, whatever order the files came in, and keys lost in failed
+bulk batches are added.
 """
 
 from __future__ import annotations
@@ -15,22 +17,19 @@ from pyspark.sql import functions as F
 from tollspark.operators import requests as rq
 from tollspark.operators.common import dimension_join
 from tollspark.operators.responses import (
-    decode_payload, final_attempts, is_plate_endpoint, is_tag_endpoint, with_plate_status,
+    RESPONSE_KEY, decode_payload, final_attempts, is_plate_endpoint, is_tag_endpoint, with_plate_status,
 )
 from tollspark.plans.inputs import Tables
 from tollspark.schemas import LOOKUP_RESPONSES
 from tollspark.session import work_dir
 from tollspark.sources.store import VersionedTable
 from tollspark.sources.tables import table_path
-from tollspark.streaming.common import batch_name, file_stream, run_to_end
+from tollspark.streaming.common import LatestArrival, file_stream, run_to_end
 
-EXPIRY_MS = 3600 * 1000
+OUTCOME = "request_id string, pos int, attempt int, caller_token boolean, rechazada boolean, ok boolean"
 
-OUTCOME = ("request_id string, pos int, attempt int, caller_token boolean, rechazada boolean, ok boolean, "
-           "ingested_ms long")
 
-
-def outcome_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_outcomes(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Answers of accepted requests with their success flag, as the mode reads it.
 
     Plate requests read plate answers (a success is a decoded 2xx JSON answer
@@ -48,42 +47,45 @@ def outcome_stream(responses: DataFrame, requests: DataFrame) -> DataFrame:
     ok = F.when(F.col("mode") == "tag", F.col("es_json") & F.col("exito")).otherwise(
         (F.col("estado") == "ok") & F.col("exito"))
     return decoded.select(
-        "request_id", "pos", "attempt", "caller_token", "rechazada", F.coalesce(ok, F.lit(False)).alias("ok"),
-        F.unix_millis("ingested_at").alias("ingested_ms"))
+        "request_id", "pos", "attempt", "caller_token", "rechazada", F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 class RequestProgressStream:
-    """Per-request progress kept under ``base`` (outcomes table plus checkpoint)."""
+    """Per-request progress kept under ``base`` (state table plus checkpoint)."""
 
     def __init__(self, spark: SparkSession, tables: Tables, base: str):
         self.spark = spark
         self.tables = tables
         self.base = base.rstrip("/")
         self.outcomes = VersionedTable(spark, f"{self.base}/answer_outcomes")
+        self.arrival = LatestArrival(spark, f"{self.base}/latest_arrival")
+
+    def _live(self) -> DataFrame:
+        return self.arrival.without_expired(rq.accepted(self.tables.requests))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.outcomes.append(batch, batch_name(batch_id))
+        self.arrival.note(batch)
+        rows = answer_outcomes(batch, self.tables.requests)
+        if self.outcomes.exists():
+            rows = rows.unionByName(self.outcomes.read())
+        kept = dimension_join(rows, self._live().select("request_id"), "request_id", "left_semi")
+        # A batch that is replayed after a failure adds the same rows again.
+        self.outcomes.write_version(kept.dropDuplicates(RESPONSE_KEY))
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:
-        answers = outcome_stream(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch),
-                                 self.tables.requests)
-        run_to_end(answers, self._handle, f"{self.base}/checkpoint")
+        run_to_end(file_stream(self.spark, LOOKUP_RESPONSES, source, files_per_batch), self._handle,
+                   f"{self.base}/checkpoint")
 
     def report(self) -> DataFrame:
         """The status report as of the latest answer that arrived."""
         t = self.tables
         rows = self.outcomes.read() if self.outcomes.exists() else self.spark.createDataFrame([], OUTCOME)
-        # The latest arrival time: one value to the Spark driver.
-        now_ms = rows.agg(F.max("ingested_ms")).first()[0]
         missing = rq.missing_batch_plates(rq.explode_keys(t.requests), t.failed_batches, rows).select(
             "request_id", F.lit(False).alias("ok"))
         counts = final_attempts(rows).select("request_id", "ok").unionByName(missing).groupBy("request_id").agg(
             F.count_if("ok").alias("_ok"), F.count_if(~F.col("ok")).alias("_failed"))
-        live = F.lit(True) if now_ms is None else (
-            F.col("finished_at").isNull()
-            | (F.unix_millis("finished_at") + F.lit(EXPIRY_MS) >= F.lit(int(now_ms))))
         c, e = F.coalesce("_ok", F.lit(0)), F.coalesce("_failed", F.lit(0))
-        return rq.accepted(t.requests).filter(live).join(counts, "request_id", "left").select(
+        return self._live().join(counts, "request_id", "left").select(
             "request_id", F.col("n_keys").cast("int").alias("total"),
             (c + e).cast("bigint").alias("procesados"), c.cast("bigint").alias("consultados"),
             e.cast("bigint").alias("errores"),

@@ -21,7 +21,7 @@ from tollspark.schemas import LOOKUP_RESPONSES
 from tollspark.session import work_dir
 from tollspark.sources.store import VersionedTable
 from tollspark.sources.tables import table_path
-from tollspark.streaming.common import batch_name, file_stream, run_to_end
+from tollspark.streaming.common import LatestArrival, batch_name, file_stream, run_to_end
 from tollspark.streaming.ingest import FIELDS
 
 
@@ -39,10 +39,10 @@ class RequestResultsStream:
         self.tables = tables
         self.base = base.rstrip("/")
         self.answers = VersionedTable(spark, f"{self.base}/answers")
-        self.arrivals = VersionedTable(spark, f"{self.base}/arrivals")
+        self.arrival = LatestArrival(spark, f"{self.base}/latest_arrival")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.append(batch.agg(F.max("ingested_at").alias("latest")), batch_name(batch_id))
+        self.arrival.note(batch)
         self.answers.append(bulk_answers(batch, self.tables.requests), batch_name(batch_id))
 
     def run(self, source: str, files_per_batch: int | None = None) -> None:
@@ -53,15 +53,9 @@ class RequestResultsStream:
         """Every bulk request's answer so far; those completed more than an
         hour before the latest arrival are left out."""
         t = self.tables
-        bulk = rq.accepted(t.requests).filter(F.col("mode") == "bulk").withColumn("status", rq.status_columns())
-        if self.answers.exists():
-            answers = self.answers.read()
-            latest = self.arrivals.read().agg(F.max("latest").alias("latest"))
-            expired = (F.col("status") == "completed") & (F.col("finished_at") < F.col("latest") - F.expr("INTERVAL 1 HOUR"))
-            # One row, so the broadcast is bounded.
-            bulk = bulk.join(F.broadcast(latest)).filter(~F.coalesce(expired, F.lit(False)))
-        else:
-            answers = bulk_answers(t.responses.limit(0), t.requests)
+        bulk = self.arrival.without_expired(rq.accepted(t.requests).filter(F.col("mode") == "bulk")).withColumn(
+            "status", rq.status_columns())
+        answers = self.answers.read() if self.answers.exists() else bulk_answers(t.responses.limit(0), t.requests)
         outcomes = plate_outcomes_of(with_amounts(final_attempts(answers)))
         lists = with_empty_lists(bulk, result_lists(t, outcomes, answers))
         return bulk.join(lists, "request_id").select(
