@@ -11,7 +11,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tollspark.functions.jsvalues import parse_body
+from tollspark.functions.jsvalues import with_parsed
 from tollspark.operators.responses import decode_payload
 
 
@@ -78,5 +78,5 @@ def test_bodies_are_one_document_as_json_parse_reads_them(spark):
     good = ['{"success":true}', ' [1,2] ', "12", '"x"', "true", "null", '{"success":true,"success":true}']
     bad = ['{"success":true}{"x":1}', "12 x", "1,2", '1,"end"', "", "{", "<html>", "[1]]"]
     rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
-    found = [r[0] for r in rows.select(parse_body(F.col("body")).isNotNull()).collect()]
+    found = [r[0] for r in with_parsed(rows, "body", "parsed").select(F.col("parsed").isNotNull()).collect()]
     assert found == [True] * len(good) + [False] * len(bad)

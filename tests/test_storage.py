@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from tollspark.functions.clock import panama_literal
 from tollspark.operators import maintenance as mt
+from tollspark.operators.requests import explode_keys
 from tollspark.plans import ingest, maintenance, responses
+from tollspark.plans.reports import table_scan
 from tollspark.schemas import LOOKUP_LOG
 from tollspark.sources.store import VersionedTable
-from tollspark.sources.tables import read_table
+from tollspark.sources.tables import SchemaMismatch, read_table
 
 
 def test_bulk_ingest_rerun_appends_nothing(spark, data_root, scratch):
@@ -70,6 +73,27 @@ def test_drifted_second_file_fails_the_scan(spark, data_root, scratch):
         read_table(spark, scratch, "vehicles")
 
 
+@pytest.mark.parametrize("drift", [lambda log: log.withColumn("extra", F.lit(1)), lambda log: log.drop("mensaje_error")])
+def test_scan_checks_the_columns_of_every_file(spark, data_root, scratch, drift):
+    for name in ("vehicles", "lookup_log"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/a b/{name}.parquet")
+    assert table_scan(spark, f"{scratch}/a b").count() == 900
+    log = spark.read.parquet(f"{data_root}/sf0.001/lookup_log.parquet")
+    drift(log.limit(5)).write.mode("append").parquet(f"{scratch}/a b/lookup_log.parquet")
+    with pytest.raises(SchemaMismatch):
+        table_scan(spark, f"{scratch}/a b")
+
+
+def test_only_answers_of_no_request_are_set_aside(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    ingest.bulk_lookup_ingest(spark, tables, out_dir=scratch)
+    aside = next(f for f in os.listdir(scratch) if f.startswith("unmatched"))
+    keys = {(r["request_id"], r["pos"]) for r in explode_keys(read_table(spark, tables, "lookup_requests")).collect()}
+    answers = [(r["request_id"], r["pos"]) for r in read_table(spark, tables, "lookup_responses").collect()]
+    found = [(r["request_id"], r["pos"]) for r in spark.read.parquet(f"{scratch}/{aside}").collect()]
+    assert sorted(found) == sorted(a for a in answers if a not in keys)
+
+
 def test_column_in_another_case_is_kept(spark):
     df = spark.createDataFrame([(1, "07:06")], "id long, hora_ejecucion string")
     assert mt.add_column(df, "HORA_EJECUCION").first()["hora_ejecucion"] == "07:06"

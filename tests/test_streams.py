@@ -7,13 +7,16 @@ run resumes from the first run's checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from tollspark.operators.sessions import metrics_of_summaries, session_metrics, summarise_stretches
 from tollspark.plans import ingest as batch_ingest
 from tollspark.plans import requests as batch_requests
 from tollspark.plans import sessions as batch_sessions
@@ -24,6 +27,7 @@ from tollspark.streaming.results import RequestResultsStream
 from tollspark.streaming.sessions import SessionMetricsStream
 from tollspark.streaming.tags import TagBalanceStream
 from tollspark.plans.inputs import Tables
+from tollspark.schemas import FAILED_BATCHES, LOOKUP_REQUESTS, LOOKUP_RESPONSES
 
 SMALL = "sf0.001"
 
@@ -159,6 +163,63 @@ def test_streams_lose_nothing_when_files_overlap_in_time(spark, data_root, scrat
     assert spark_rows(lookups.stored().drop("id", "creado_en", "actualizado_en")) == spark_rows(batch.drop("id"))
 
 
+def _by_attempt(tables, folder, attempts):
+    """Answers dealt to one file per attempt, in the order of ``attempts``."""
+    answers = pq.read_table(f"{tables}/lookup_responses.parquet")
+    os.makedirs(folder)
+    paths = []
+    for k, attempt in enumerate(attempts):
+        paths.append(f"{folder}/part-{k}.parquet")
+        pq.write_table(answers.filter(pc.equal(answers["attempt"], attempt)), paths[-1])
+    return paths
+
+
+@pytest.mark.parametrize("attempts", [[0, 1, 2], [2, 1, 0]])
+def test_ingest_stream_remembers_decided_keys_across_runs(spark, data_root, scratch, attempts):
+    """Some keys fail for good at attempt 0 and succeed at attempt 1, which must not be stored,
+    whichever comes first. Every file is read by a job that starts anew."""
+    tables = f"{data_root}/odd"
+    paths = _by_attempt(tables, f"{scratch}/cut", attempts)
+    for upto in (1, 2, 3):
+        _feed(paths, f"{scratch}/in", upto)
+        job = LookupIngestStream(spark, Tables(spark, tables), f"{scratch}/job")
+        job.run(f"{scratch}/in", files_per_batch=1)
+        ids = [r["id"] for r in job.stored().select("id").collect()]
+        assert ids and len(ids) == len(set(ids))
+    batch = batch_ingest.bulk_lookup_ingest(spark, tables, out_dir=f"{scratch}/batch")
+    assert spark_rows(job.stored().drop("id", "creado_en", "actualizado_en")) == spark_rows(batch.drop("id"))
+
+
+def test_progress_expires_by_answers_that_match_nothing(spark, data_root, scratch):
+    """Made-up requests that finished at 12:02; the stream's latest answer, at 17:00, belongs to none."""
+    tables = f"{scratch}/tables"
+    noon = dt.datetime(2026, 3, 1, 12, 2)
+    requests = [("done", "bulk", ["A"], False, noon, noon, None), ("dead", "bulk", ["A"], False, noon, noon, "boom"),
+                ("runs", "bulk", ["A"], False, noon, None, None)]
+    spark.createDataFrame(requests, LOOKUP_REQUESTS).write.parquet(f"{tables}/lookup_requests.parquet")
+    spark.createDataFrame([], FAILED_BATCHES).write.parquet(f"{tables}/failed_batches.parquet")
+    job = RequestProgressStream(spark, Tables(spark, tables), f"{scratch}/job")
+    shown = []
+    for k, (names, at) in enumerate([(["done", "dead", "runs"], noon), (["nobody"], noon.replace(hour=17))]):
+        rows = [(name, 0, "A", 0, False, at, at, "/api/placa", 200, "application/json", '{"success":true}', None, at)
+                for name in names]
+        spark.createDataFrame(rows, LOOKUP_RESPONSES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        job.run(f"{scratch}/in")
+        shown.append({(r["request_id"], r["consultados"]) for r in job.report().collect()})
+    assert shown == [{("done", 1), ("dead", 1), ("runs", 1)}, {("dead", 1), ("runs", 1)}]
+    assert {r[0] for r in job.outcomes.read().select("request_id").collect()} == {"dead", "runs"}
+
+
+def test_session_summaries_merge_in_any_order(spark, data_root):
+    """Events of long sessions, some of them twice, summed up in nine parts."""
+    events = spark.read.parquet(f"{data_root}/odd/long_session_events.parquet")
+    parts = None
+    for k in range(9):
+        part = summarise_stretches(events.filter(F.pmod(F.xxhash64("session_id", "seq"), F.lit(9)).isin(k, (k + 1) % 9)))
+        parts = part if parts is None else part.unionByName(parts)
+    assert spark_rows(metrics_of_summaries(parts)) == spark_rows(session_metrics(events))
+
+
 def test_tag_summary_before_any_page(spark, scratch):
     row = TagBalanceStream(spark, f"{scratch}/job").summary().first()
     assert (row["consultas"], row["con_saldo"], row["total_texto"], row["promedio_texto"]) == (0, 0, "B/.0.00", "B/.0.00")

@@ -7,7 +7,7 @@ at that text (a JSON number ``25.0`` prints as ``25`` and so means cents).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters JavaScript's String.prototype.trim removes: ASCII whitespace,
@@ -29,17 +29,23 @@ def first_char(text: Column) -> Column:
     return F.regexp_extract(text, rf"^{JS_BLANK}*(.)", 1)
 
 
-def parse_body(body: Column) -> Column:
-    """Variant of a body that is exactly one JSON document, else NULL.
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the Variant of a ``text`` that is exactly one JSON document, else NULL.
 
     ``try_parse_json`` ignores what follows a document. Put first in an array
-    before a known last element, a body with anything after it either breaks
+    before a known last element, a text with anything after it either breaks
     the array or moves that element.
+
+    The Variants come out of one-element arrays, because the optimizer copies plain
+    expressions into every filter and column that uses them, and each copy would
+    parse the text again.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    alone = ((F.try_variant_get(framed, "$[1]", "string") == F.lit("end"))
-             & F.try_variant_get(framed, "$[2]", "variant").isNull())
-    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"end"]')))
+    alone = ((F.try_variant_get(name, "$[1]", "string") == F.lit("end"))
+             & F.try_variant_get(name, "$[2]", "variant").isNull())
+    document = F.when(alone, F.try_variant_get(name, "$[0]", "variant"))
+    return (df.select("*", F.explode(F.array(framed)).alias(name))
+            .select(*df.columns, F.explode(F.array(document)).alias(name)))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
@@ -70,7 +76,8 @@ def js_text(parsed: Column, field: str) -> Column:
     """
     value = _field_variant(parsed, field)
     text = F.try_variant_get(parsed, f"$.{field}", "string")
-    looks_double = text.rlike(r"[Ee]|\.0$")
+    # Numbers start before ":" in the order of characters, most other texts after it.
+    looks_double = (text < F.lit(":")) & (F.contains(F.upper(text), F.lit("E")) | text.endswith(".0"))
     is_double = F.schema_of_variant(value) == F.lit("DOUBLE")
     return F.when(looks_double & is_double,
                   _js_number_text(F.try_variant_get(parsed, f"$.{field}", "double"))

@@ -15,6 +15,8 @@ from tollspark.functions.amounts import amount_text, exact_mean
 from tollspark.operators.common import dimension_join, positions_by_id, positions_by_sort, with_previous
 
 DEFAULT_LIMIT = 10
+# Up to so many vehicles, a report on some names their ids in the scan.
+FEW_VEHICLES = 1_000
 
 
 def check_limit(limit: int | None, default: int = DEFAULT_LIMIT) -> int:
@@ -179,6 +181,54 @@ def plate_history(log: DataFrame, vehicles: DataFrame, limit: int | None = DEFAU
                          F.col("rango").cast("int"), kept.cast("int").alias("total_registros"))
 
 
+def lookups_of_vehicles(log: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The lookups of ``vehicles``. For a few of them their ids become a filter that the
+    scan applies, so that row groups without them are not read."""
+    ids = vehicles.select("id").limit(FEW_VEHICLES + 1).collect()
+    if len(ids) <= FEW_VEHICLES:
+        return log.filter(F.col("vehiculo_id").isin([row["id"] for row in ids]))
+    return dimension_join(log, vehicles.select(F.col("id").alias("vehiculo_id")), "vehiculo_id", "left_semi")
+
+
+def write_by_vehicle(log: DataFrame, path: str) -> DataFrame:
+    """Write the history so that a vehicle's lookups lie together, and read it back.
+
+    Rows are range-partitioned by vehicle and id, which splits the fleet vehicle's, and
+    sorted within each file; Bloom filters tell which row groups hold a vehicle or a plate.
+    """
+    (log.repartitionByRange("vehiculo_id", "id").sortWithinPartitions("vehiculo_id", "id").write
+     .option("parquet.bloom.filter.enabled#vehiculo_id", "true").option("parquet.bloom.filter.enabled#placa", "true")
+     .mode("errorifexists").parquet(path))
+    return log.sparkSession.read.schema(log.schema).parquet(path)
+
+
+def history_replies(log: DataFrame, vehicles: DataFrame, plates: DataFrame,
+                    limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+    """Per distinct text of ``plates`` (column ``consulta``), the vehicle with exactly
+    that plate and its newest lookups as a JSON array.
+
+    Unregistered plates get an empty array, and so do vehicles without lookups. Only
+    ``limit`` lookups a vehicle are gathered.
+    """
+    asked = plates.filter(F.col("consulta").isNotNull()).distinct()
+    register = vehicles.groupBy("plate").agg(F.min_by(F.struct("id", "auto_nombre", "creado_en"), "id").alias("v"))
+    found = asked.join(register, F.col("consulta") == F.col("plate"), "left").select(
+        "consulta", F.col("v.id").alias("vehiculo_id"), "v.auto_nombre", F.col("v.creado_en").alias("vehiculo_creado"))
+    known = found.filter(F.col("vehiculo_id").isNotNull()).select(F.col("vehiculo_id").alias("id"))
+    newest = (lookups_of_vehicles(log, known)
+              .withColumn("rango", F.row_number().over(Window.partitionBy("vehiculo_id").orderBy(*newest_first())))
+              .filter(F.col("rango") <= check_limit(limit)))
+    entry = F.struct("id", "chk_defaulter", "type_account", "saldo", "adeudado",
+                     F.date_format("fecha_consulta", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("fecha_consulta"),
+                     "exitosa", "mensaje_error", "hora_ejecucion")
+    lists = newest.groupBy("vehiculo_id").agg(F.array_sort(F.collect_list(F.struct("rango", entry.alias("e")))).alias("_h"))
+    replies = lists.select("vehiculo_id", F.size("_h").alias("n"),
+                           F.to_json(F.col("_h.e"), {"ignoreNullFields": "false"}).alias("historial"))
+    return found.join(replies, "vehiculo_id", "left").select(
+        "consulta", "vehiculo_id", "auto_nombre", "vehiculo_creado",
+        F.coalesce("n", F.lit(0)).cast("int").alias("total_registros"), F.coalesce("historial", F.lit("[]")).alias("historial"))
+
+
 def default_batch_label(log: DataFrame) -> str | None:
     """The label of the most recently stored lookup (one value to the Spark driver)."""
     return log.agg(F.max_by("hora_ejecucion", "id")).first()[0]

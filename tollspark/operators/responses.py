@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollspark.functions.amounts import extract_amount, lenient_amount, normalize_amount
 from tollspark.functions.errors import is_captcha_rejection
 from tollspark.functions.jsvalues import (
-    is_json_object, js_present, js_text, js_truthy, parse_body,
+    is_json_object, js_present, js_text, js_truthy, with_parsed,
 )
 
 UNEXPECTED_ERROR = "Error inesperado en la consulta"
@@ -50,8 +50,7 @@ def decode_payload(df: DataFrame) -> DataFrame:
     entry of :data:`PAYLOAD_FIELDS`, as JavaScript's ``String(value)`` would
     render it.
     """
-    out = df.withColumn("_v", parse_body(F.col("body")))
-    v = F.col("_v")
+    out, v = with_parsed(df, "body", "_v"), F.col("_v")
     cols = {
         "es_json": v.isNotNull(),
         "es_objeto": is_json_object(F.col("body"), v),
@@ -67,6 +66,12 @@ def decode_payload(df: DataFrame) -> DataFrame:
     return out.withColumns(cols).drop("_v")
 
 
+def flag_rejections(df: DataFrame) -> DataFrame:
+    """Add ``rechazada`` only, for jobs that read nothing else from the body."""
+    return with_parsed(df, "body", "_v").withColumn(
+        "rechazada", is_captcha_rejection(F.col("_v"), js_text(F.col("_v"), "message"))).drop("_v")
+
+
 def body_preview(body: Column) -> Column:
     """First 1,000 characters, every whitespace run made one blank, trimmed."""
     return F.trim(F.regexp_replace(F.substring(F.coalesce(body, F.lit("")), 1, 1000),
@@ -181,9 +186,9 @@ def plate_outcome_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def plate_outcomes(final_decoded: DataFrame) -> DataFrame:
-    """One outcome row per key of final plate answers."""
-    out = plate_outcome_columns(with_amounts(with_plate_status(final_decoded)))
+def plate_outcomes(finals: DataFrame) -> DataFrame:
+    """One outcome row per key of final plate answers that carry ``estado``."""
+    out = plate_outcome_columns(with_amounts(finals))
     return out.select(
         "request_id", "pos", F.col("lookup_key").alias("plate"), "resultado",
         F.col("o_chk_defaulter").alias("chk_defaulter"),

@@ -15,9 +15,9 @@ from tollspark.functions.amounts import (
 )
 from tollspark.functions.clock import hhmm_label, iso_local_text, to_local_time as local_time
 from tollspark.functions.errors import DEBUG_PREFIX, diagnostic_payload
-from tollspark.functions.jsvalues import is_json_object, parse_body
+from tollspark.functions.jsvalues import is_json_object, with_parsed
 from tollspark.operators.responses import (
-    RESPONSE_KEY, decode_payload, is_plate_endpoint, is_tag_endpoint, with_amounts,
+    RESPONSE_KEY, decode_payload, flag_rejections, is_plate_endpoint, is_tag_endpoint, with_amounts,
 )
 from tollspark.operators.sessions import classify_errors as classify
 from tollspark.plans.inputs import Tables
@@ -85,7 +85,7 @@ def classify_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     plate = Tables(spark, tables_dir).responses.filter(is_plate_endpoint(F.col("endpoint")))
-    return decode_payload(plate).select(*RESPONSE_KEY, "rechazada").dropDuplicates(RESPONSE_KEY)
+    return flag_rejections(plate).select(*RESPONSE_KEY, "rechazada").dropDuplicates(RESPONSE_KEY)
 
 
 def failure_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,8 +94,8 @@ def failure_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     errors = events.filter((F.col("kind") == "error") & F.col("message").contains(DEBUG_PREFIX))
     payload = diagnostic_payload(F.col("message"))
     rows = errors.select("session_id", "seq", payload.alias("payload")).filter(F.col("payload") != "")
-    rows = rows.dropDuplicates(["session_id", "seq"])
-    v = parse_body(F.col("payload"))
+    rows = with_parsed(rows.dropDuplicates(["session_id", "seq"]), "payload", "_v")
+    v = F.col("_v")
     obj = is_json_object(F.col("payload"), v)
 
     def field(name: str, type_: str = "string"):

@@ -18,7 +18,6 @@ from tollspark.operators import requests as rq
 from tollspark.operators.ingest import (
     LookupHistory, append_lookups, final_plate_answers, ingest_lookups, load_vehicles, match_to_requests,
 )
-from tollspark.operators.responses import is_plate_endpoint
 from tollspark.plans.inputs import Tables
 from tollspark.schemas import VEHICLES
 from tollspark.session import work_dir
@@ -41,8 +40,7 @@ def _run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_name: st
         "request_id", "mode", "n_keys", "motivo")
     tag = uuid.uuid4().hex[:8]
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected_requests-{tag}")
-    plate = t.responses.filter(is_plate_endpoint(F.col("endpoint")))
-    orphans = match_to_requests(t.requests, plate, ("bulk", "sync"), how="left_anti")
+    orphans = match_to_requests(t.requests, t.responses, ("bulk", "sync", "single", "tag"), how="left_anti")
     orphans.write.mode("errorifexists").parquet(f"{out_dir}/unmatched_responses-{tag}")
     finals = final_plate_answers(t.requests, t.responses, ("bulk", "sync"))
     history = LookupHistory(spark, t.lookup_log, f"{out_dir}/lookup_log")

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollspark.operators import reports as rp
-from tollspark.operators.requests import explode_keys
+from tollspark.operators.requests import PLATE_MODES, explode_keys
 from tollspark.plans.inputs import Tables
-from tollspark.schemas import LOOKUP_LOG, VEHICLES
-from tollspark.sources.tables import check_schema, table_path
+from tollspark.session import work_dir
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored history exactly as stored, after checking both tables' schemas."""
-    for name, declared in (("vehicles", VEHICLES), ("lookup_log", LOOKUP_LOG)):
-        path = table_path(tables_dir, name)
-        check_schema(spark.read.parquet(path).schema, declared, path)
-    return Tables(spark, tables_dir).lookup_log
+    """The stored history exactly as stored, after checking every file of both tables."""
+    checked = Tables(spark, tables_dir, check=True)
+    checked.vehicles
+    return checked.lookup_log
 
 
 def global_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,9 +49,31 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.table_counts(t.lookup_log, t.vehicles)
 
 
-def plate_history(spark: SparkSession, tables_dir: str, limit: int | None = rp.DEFAULT_LIMIT) -> DataFrame:
+def plate_history(spark: SparkSession, tables_dir: str, limit: int | None = rp.DEFAULT_LIMIT,
+                  plates: list[str] | None = None) -> DataFrame:
+    """The newest lookups of every registered vehicle, or of those with one of ``plates``."""
     t = Tables(spark, tables_dir)
-    return rp.plate_history(t.lookup_log, t.vehicles, limit)
+    if plates is None:
+        return rp.plate_history(t.lookup_log, t.vehicles, limit)
+    asked = t.vehicles.filter(F.col("plate").isin(plates))
+    return rp.plate_history(rp.lookups_of_vehicles(t.lookup_log, asked), asked, limit)
+
+
+def plate_history_replies(spark: SparkSession, tables_dir: str, plates: list[str] | None = None,
+                          limit: int | None = rp.DEFAULT_LIMIT) -> DataFrame:
+    """The answer to a history request for each of ``plates``, by default every
+    plate that an accepted request asked for."""
+    t = Tables(spark, tables_dir)
+    if plates is None:
+        asked = explode_keys(t.requests).filter(F.col("mode").isin(*PLATE_MODES)).select(F.col("lookup_key").alias("consulta"))
+    else:
+        asked = spark.createDataFrame([(plate,) for plate in plates], "consulta string")
+    return rp.history_replies(t.lookup_log, t.vehicles, asked, limit)
+
+
+def history_by_vehicle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history written in the layout that lookups of a few plates read fastest."""
+    return rp.write_by_vehicle(Tables(spark, tables_dir).lookup_log, out_dir or work_dir(spark, "history_by_vehicle"))
 
 
 def batch_detail(spark: SparkSession, tables_dir: str, label: str | None = None,

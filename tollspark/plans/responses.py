@@ -12,7 +12,7 @@ from tollspark.operators import requests as rq
 from tollspark.operators.common import dimension_join
 from tollspark.operators.ingest import LookupHistory, final_plate_answers, ingest_lookups
 from tollspark.operators.responses import (
-    RESPONSE_KEY, decode_payload, final_attempts as pick_final, is_plate_endpoint, is_tag_endpoint,
+    KEY, RESPONSE_KEY, decode_payload, final_attempts as pick_final, flag_rejections, is_plate_endpoint, is_tag_endpoint,
     plate_outcomes, tag_outcomes, with_plate_status, with_tag_status,
 )
 from tollspark.plans.inputs import Tables
@@ -26,10 +26,9 @@ from tollspark.sources.store import write_json_documents
 
 def final_attempt(spark: SparkSession, tables_dir: str, max_retries: int = 2) -> DataFrame:
     """The answer that counts for each requested key, with attempts seen."""
-    decoded = decode_payload(Tables(spark, tables_dir).responses)
-    return pick_final(decoded, max_retries).select(
-        "request_id", "pos", "lookup_key", "attempt", "captured_at", "http_status", "body",
-        "fetch_error", "intentos", "rechazada")
+    columns = ["lookup_key", "attempt", "captured_at", "http_status", "body", "fetch_error"]
+    flagged = flag_rejections(Tables(spark, tables_dir).responses).select(*KEY, *columns, "caller_token", "rechazada")
+    return pick_final(flagged, max_retries).select(*KEY, *columns, "intentos", "rechazada")
 
 
 def plate_response_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +54,11 @@ def tag_response_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _final_plate(t: Tables) -> DataFrame:
     plate = t.responses.filter(is_plate_endpoint(F.col("endpoint")))
-    return pick_final(decode_payload(plate))
+    # The status is worked out first, so that no body goes through the aggregation.
+    decoded = with_plate_status(decode_payload(plate)).select(
+        *KEY, "attempt", "caller_token", "lookup_key", "rechazada", "estado", "exito", "message", "chk_defaulter",
+        "type_account", "balance_amount", "total_amount", "_balance_present")
+    return pick_final(decoded)
 
 
 def plate_outcome_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,24 @@ def session_recycle_points(spark: SparkSession, tables_dir: str,
     return ss.recycle_points(t.session_events.unionByName(t.long_session_events), policy)
 
 
+def session_recycle_decision(spark: SparkSession, tables_dir: str, sessions: list[str | None] | None = None,
+                             now: dt.datetime | None = None, force: bool = False,
+                             policy: ss.RecyclePolicy = ss.RecyclePolicy()) -> DataFrame:
+    """Whether to restart each of ``sessions`` at the time ``now``, and why.
+
+    By default every session on record is judged at the time of the latest event,
+    with the empty id as an example of one that does not exist.
+    """
+    t = Tables(spark, tables_dir)
+    events = t.session_events.unionByName(t.long_session_events)
+    asked = spark.createDataFrame([(s,) for s in ([""] if sessions is None else sessions)], "session_id string")
+    if sessions is None:
+        asked = asked.unionByName(events.select("session_id"))
+    # One value to the Spark driver.
+    at = F.lit(now) if now else F.lit(events.agg(F.unix_micros(F.max("ts"))).first()[0])
+    return ss.recycle_decisions(events, asked, at if now else F.timestamp_micros(at), policy, force)
+
+
 def tag_page_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-page balances; their summary is written alongside."""
     balances = tg.page_balances(Tables(spark, tables_dir).tag_pages)
