@@ -290,3 +290,13 @@ def test_stages_keep_columns_of_any_name(spark, data_root):
         out = stage(spark, docs, tables)
         assert out.columns == docs.columns and out.count() > 0
         assert stage(spark, docs.where("false"), tables).count() == 0
+
+
+@pytest.mark.parametrize("weights", [{"en": 0.1, "de": 0.4, "es": 0.3, "fr": 0.2}, {"de": 0.5, "fr": 0.5}])
+def test_mixed_documents_have_the_wanted_shares(spark, data_root, weights):
+    """Shares that need cuts, and shares of nothing."""
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang is not null")
+    mix = mixing.fit_mix(documents, documents.select("text", F.col("lang").alias("label")), weights)
+    rows = mixing.apply_mix(documents, mix).groupBy("lang").agg(F.sum(F.size(F.split("text", r"\s+"))).alias("n")).collect()
+    total = sum(r["n"] for r in rows)
+    assert all(abs(r["n"] / total - weights.get(r["lang"], 0)) < 0.02 for r in rows), rows

@@ -112,12 +112,13 @@ def rate_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     return documents.select("doc_id", usage(F.col("text"), mix).alias("u")).select("doc_id", "u.*")
 
 
-def apply_mix(documents: DataFrame, mix: Mix, least: int = 1) -> DataFrame:
+def apply_mix(documents: DataFrame, mix: Mix, least: int = 0) -> DataFrame:
     """The documents, each as often as its rate says, with all their columns.
 
     The rate's fraction is settled by a hash of the id, so a rerun gives the
-    same rows. No document is used less than ``least`` times: by default
-    small domains are repeated and nothing is lost. With 0 the mix also cuts.
+    same rows. Rates below one cut documents, so the output has the wanted
+    shares. With ``least`` 1 every document stays and small domains are only repeated,
+    which meets the shares as far as no domain has to shrink.
     """
     rows = documents.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"),
                             F.round(usage(F.col("text"), mix)["rate"], 2).alias("rate"))

@@ -53,4 +53,4 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the language mix uses them, each at least once."""
     checkpoint_root(spark)
-    return mixing.apply_mix(docs, mixing.fit_mix(docs, docs.select("text", F.col("lang").alias("label"))))
+    return mixing.apply_mix(docs, mixing.fit_mix(docs, docs.select("text", F.col("lang").alias("label"))), least=1)
