@@ -10,20 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Largest number of rows a dimension may have to be broadcast. The check is a
-# bounded count (it stops reading after this many rows); beyond the bound the
-# join shuffles, and adaptive execution splits partitions of skewed keys.
+# What a dimension may hold to be broadcast. The check reads no more rows than
+# this; beyond either bound the join shuffles, and adaptive execution splits
+# partitions of skewed keys.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 # Ids per numbering bucket: ids are unique, so a bucket holds at most this
 # many rows and one task never sorts more than that.
 ID_BUCKET_WIDTH = 1 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and, with eight bytes for
+    every value that is no text, at most ``max_bytes``."""
+    width = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    rows, size = df.limit(max_rows + 1).select(width.alias("width")).agg(F.count("*"), F.sum("width")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def dimension_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
@@ -136,3 +144,10 @@ def with_previous(df: DataFrame, key: str, order: list[Column], values: list[str
 def assign_ids(df: DataFrame, order: list[Column], start: int, name: str = "id") -> DataFrame:
     """Give new rows dense ids start+1, start+2, ... in the given total order."""
     return positions_by_sort(df, order, name, start=start)
+
+
+def id_bitmaps(df: DataFrame, column: str, *also: Column) -> DataFrame:
+    """Per ``bucket`` of 32,768 consecutive ids: ``ids``, how many different ones occur,
+    and further aggregates. Tasks send a bitmap per bucket through the shuffle, not every id."""
+    return df.groupBy(F.bitmap_bucket_number(column).alias("bucket")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(column))).alias("ids"), *also)

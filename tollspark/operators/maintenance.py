@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollspark.functions.clock import hhmm_label
-from tollspark.operators.common import dimension_join
+from tollspark.operators.common import dimension_join, id_bitmaps
 
 LABEL = "hora_ejecucion"
 
@@ -136,6 +136,14 @@ def _shared(df: DataFrame, tabla: str, regla: str, column: str) -> DataFrame:
                     F.lit(column).alias("columna"), F.col("id").cast("string").alias("fila")))
 
 
+def _shared_ids(df: DataFrame, tabla: str) -> DataFrame:
+    """:func:`_shared` for ids. Only buckets with more rows than different ids hold
+    repeats, so only their rows are grouped by id."""
+    repeated = id_bitmaps(df.filter(F.col("id").isNotNull()), "id", F.count("*").alias("n")).filter("n > ids")
+    rows = df.select("id", F.bitmap_bucket_number("id").alias("bucket"))
+    return _shared(dimension_join(rows, repeated.select("bucket"), "bucket", "left_semi"), tabla, "primary_key", "id")
+
+
 def constraint_violations(log: DataFrame, vehicles: DataFrame,
                           log_name: str = "lookup_log", vehicles_name: str = "vehicles") -> DataFrame:
     """One row per (table, rule, row) broken.
@@ -170,7 +178,7 @@ def constraint_violations(log: DataFrame, vehicles: DataFrame,
     fk = orphans.select(F.lit(log_name).alias("tabla"), F.lit("foreign_key").alias("regla"),
                         F.lit("vehiculo_id").alias("columna"), F.col("id").cast("string").alias("fila"))
     return (v_rows.unionByName(l_rows)
-            .unionByName(_shared(vehicles, vehicles_name, "primary_key", "id"))
-            .unionByName(_shared(log, log_name, "primary_key", "id"))
+            .unionByName(_shared_ids(vehicles, vehicles_name))
+            .unionByName(_shared_ids(log, log_name))
             .unionByName(_shared(vehicles, vehicles_name, "unique_plate", "plate"))
             .unionByName(fk))

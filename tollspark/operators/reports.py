@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollspark.functions.amounts import amount_text, exact_mean
-from tollspark.operators.common import dimension_join, positions_by_id, positions_by_sort, with_previous
+from tollspark.operators.common import dimension_join, id_bitmaps, positions_by_id, positions_by_sort, with_previous
 
 DEFAULT_LIMIT = 10
 # Up to so many vehicles, a report on some names their ids in the scan.
@@ -34,16 +34,26 @@ def newest_first() -> list[Column]:
 
 
 def global_stats(log: DataFrame) -> DataFrame:
-    """One summary row: counts by balance sign, vehicles, latest lookup, mean."""
-    return log.agg(
-        F.count(F.lit(1)).alias("total_consultas"),
-        F.count_if(F.col("saldo") > 0).alias("consultas_con_saldo"),
-        F.count_if(F.col("saldo") == 0).alias("consultas_sin_saldo"),
-        F.count_distinct("vehiculo_id").alias("vehiculos_consultados"),
-        F.count("vehiculo_id").alias("con_vehiculo_asociado"),
-        F.max("fecha_consulta").alias("ultima_consulta"),
-        F.sum("saldo").alias("_total"),
-        F.count("saldo").alias("_n"),
+    """One summary row: counts by balance sign, vehicles, latest lookup, mean.
+
+    The rows are summed up per range of vehicle ids first, which counts the
+    different vehicles on the way.
+    """
+    ranges = id_bitmaps(
+        log, "vehiculo_id",
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("saldo") > 0).alias("above"),
+        F.count_if(F.col("saldo") == 0).alias("zero"), F.count("vehiculo_id").alias("linked"),
+        F.max("fecha_consulta").alias("latest"), F.sum("saldo").alias("total"), F.count("saldo").alias("balances"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    return ranges.agg(
+        total("n").alias("total_consultas"), total("above").alias("consultas_con_saldo"),
+        total("zero").alias("consultas_sin_saldo"),
+        F.coalesce(F.sum(F.when(F.col("bucket").isNotNull(), F.col("ids"))), F.lit(0)).cast("long").alias("vehiculos_consultados"),
+        total("linked").alias("con_vehiculo_asociado"), F.max("latest").alias("ultima_consulta"),
+        F.sum("total").alias("_total"), total("balances").alias("_n"),
     ).select(
         "total_consultas", "consultas_con_saldo", "consultas_sin_saldo",
         "vehiculos_consultados", "con_vehiculo_asociado", "ultima_consulta",
