@@ -33,6 +33,20 @@ NOTICES = {
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
                 "Mozilla Public License Version 2.0"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1",
+                "Mozilla Public License Version 1.1"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+                "Eclipse Public License - v 2.0"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+                "Eclipse Public License - v 1.0"],
+    "Artistic-2.0": ["Licensed under the Artistic License 2.0", "The Artistic License 2.0"],
+    "ISC": ["ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "Zlib": ["zlib License", "Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following restrictions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["CC0 1.0 Universal", "To the extent possible under law, the author has dedicated all copyright and related "
+                "and neighboring rights to this work to the public domain worldwide"],
 }
 # Licences of the GNU family differ in a name, a version and a date.
 for _spdx, _name, _version, _date in [
@@ -50,20 +64,27 @@ for _spdx, _name, _version, _date in [
         f"{_grant} version {_version} as published by the Free Software Foundation"]
 for _terms, _name in {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
                       "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
-    NOTICES[f"CC-{_terms}-4.0"] = [
-        f"Licensed under CC {_terms} 4.0",
-        f"This work is licensed under a Creative Commons Attribution{_name} 4.0 International License",
-        f"Creative Commons Attribution{_name} 4.0 International Public License"]
+    for _version, _scope in [("4.0", "International"), ("3.0", "Unported")]:
+        NOTICES[f"CC-{_terms}-{_version}"] = [
+            f"Licensed under CC {_terms} {_version}",
+            f"This work is licensed under a Creative Commons Attribution{_name} {_version} {_scope} License",
+            f"Creative Commons Attribution{_name} {_version} {_scope} Public License"]
 # Every notice has one of these, so other lines need no comparison.
-MARKS = ("licen", "permission", "redistribution")
+MARKS = ("licen", "permission", "redistribution", "unencumbered", "cc0", "dedicated")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 MIN_COSINE = 0.7
 
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+_VERSION = re.compile(r"v?([0-9](?:\.[1-9][0-9]*)?)(?:\.0)?")
 _ID = r"\(*[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?\)*"
 _SPDX = re.compile(rf"(?i)SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:and|or|with)[ \t]+{_ID})*)")
 
 
+def versions(words: list[str]) -> set[str]:
+    """Version numbers among ``words``, 2.0 as 2."""
+    return {found[1] for found in map(_VERSION.fullmatch, words) if found}
+
+
 class Notices:
     """TF-IDF vectors of the known notices."""
 
@@ -73,6 +94,7 @@ class Notices:
         self.unknown = 1 + math.log(1 + len(texts))
         self.weight = {w: 1 + math.log((1 + len(texts)) / (1 + n)) for w, n in spread.items()}
         self.vectors = [(name, len(words), self.vector(words)) for name, words in texts]
+        self.versions = [versions(words) for _, words in texts]
         self.names = {name.lower(): name for name in notices}
         # The same by word number; the last number stands for all unknown words.
         self.number = {w: k for k, w in enumerate(self.weight)}
@@ -95,8 +117,10 @@ class Notices:
         return " AND ".join(f"({e})" if " " in e and len(found) > 1 else e for e in found) or None
 
     def _match(self, words: list[str], notice: int) -> tuple[float, int, str]:
-        """The cosine; of equal ones the longer notice says more."""
+        """The cosine, 0 where other versions are named; of equal ones the longer notice says more."""
         own, (name, size, known) = self.vector(words), self.vectors[notice]
+        if self.versions[notice] and self.versions[notice].isdisjoint(versions(words) or self.versions[notice]):
+            return 0.0, size, name
         return round(sum(v * own.get(w, 0.0) for w, v in known.items()), 9), size, name
 
     def _closest_run(self, words: list[str], best: tuple[float, int, str]) -> tuple[float, int, str]:
