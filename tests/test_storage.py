@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from tollspark.functions.clock import panama_literal
 from tollspark.operators import maintenance as mt
+from tollspark.operators import reports
+from tollspark.operators.ingest import HistoryTotals, LookupHistory
 from tollspark.operators.requests import explode_keys
 from tollspark.plans import ingest, maintenance, responses
 from tollspark.plans.reports import table_scan
@@ -94,6 +96,23 @@ def test_only_answers_of_no_request_are_set_aside(spark, data_root, scratch):
     assert sorted(found) == sorted(a for a in answers if a not in keys)
 
 
+def test_kept_totals_equal_the_full_scan(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    history = LookupHistory(spark, read_table(spark, tables, "lookup_log"), f"{scratch}/lookup_log")
+    totals = HistoryTotals(history, f"{scratch}/totals")
+    for step in ("existing", "appended", "again", "rewritten"):
+        if step in ("appended", "again"):
+            ingest.bulk_lookup_ingest(spark, tables if step == "appended" else f"{data_root}/odd", out_dir=scratch)
+        if step == "rewritten":
+            history = LookupHistory(spark, None, f"{scratch}/lookup_log")
+            kept = history.appended().filter("saldo > 5").withColumn("hora_ejecucion", F.lit("23:59"))
+            history.parts.write_version(kept)
+            totals = HistoryTotals(history, f"{scratch}/totals")
+        found = reports.batch_stats_of_totals(totals.read(), 50)
+        assert spark_rows(found) == spark_rows(reports.batch_stats(history.read(), 50)) and found.count()
+        assert reports.batch_stats_of_totals(totals.read(), 50).count() == found.count()
+
+
 def test_column_in_another_case_is_kept(spark):
     df = spark.createDataFrame([(1, "07:06")], "id long, hora_ejecucion string")
     assert mt.add_column(df, "HORA_EJECUCION").first()["hora_ejecucion"] == "07:06"
@@ -104,7 +123,6 @@ def test_ingest_keeps_exactly_the_successes(spark, data_root, scratch):
     stored = {(r["request_id"], r["pos"]) for r in ingest.bulk_lookup_ingest(spark, tables, out_dir=scratch)
               .collect()}
     split = responses.plate_outcome_split(spark, tables).filter(F.col("resultado") == "consultado")
-    from tollspark.operators.requests import explode_keys
     keys = explode_keys(read_table(spark, tables, "lookup_requests")).filter(F.col("mode").isin("bulk", "sync"))
     expected = {(r["request_id"], r["pos"]) for r in split.join(keys, ["request_id", "pos"], "left_semi").collect()}
     assert stored == expected

@@ -95,6 +95,22 @@ def batch_stats(log: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     return top.select("lote_hora_ejecucion", *_batch_columns())
 
 
+def batch_totals(log: DataFrame) -> DataFrame:
+    """What :func:`batch_stats` needs of ``log``, summed up per label and day. Totals of
+    parts of a history stand for the whole of it."""
+    labelled = log.filter(F.col("hora_ejecucion").isNotNull())
+    return labelled.groupBy("hora_ejecucion", F.to_date("fecha_consulta").alias("fecha")).agg(*_batch_aggs())
+
+
+def batch_stats_of_totals(totals: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
+    """:func:`batch_stats` of the lookups behind ``totals``."""
+    whole = totals.groupBy(F.col("hora_ejecucion").alias("lote_hora_ejecucion")).agg(
+        *[F.sum(c).alias(c) for c in ("total_consultas", "consultas_con_saldo", "_total", "_n")],
+        F.min("primera_consulta").alias("primera_consulta"), F.max("ultima_consulta").alias("ultima_consulta"))
+    top = whole.orderBy(F.col("lote_hora_ejecucion").desc()).limit(check_limit(limit))
+    return top.select("lote_hora_ejecucion", *_batch_columns())
+
+
 def batch_stats_by_date(log: DataFrame) -> DataFrame:
     """Batch statistics keyed by (date, label), so days never merge."""
     labelled = log.filter(F.col("hora_ejecucion").isNotNull())
