@@ -50,6 +50,8 @@ CASES = {
     "error_streaks": (sessions.error_streaks, reference.sql_file("error_streaks")),
     "session_recycle_points": (sessions.session_recycle_points, reference.sql_file("session_recycle_points")),
     "fleet_balance_by_day": (reports.fleet_balance_by_day, reference.sql_file("fleet_balance_by_day")),
+    "vehicle_month_statement": (reports.vehicle_month_statement, reference.sql_file("vehicle_month_statement")),
+    "fleet_refresh_plan": (reports.fleet_refresh_plan, reference.sql_file("fleet_refresh_plan")),
     "session_metrics": (sessions.session_metrics, reference.sql_file("session_metrics")),
 }
 

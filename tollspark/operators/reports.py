@@ -412,6 +412,38 @@ def vehicle_balance_changes(log: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+def month_statements(log: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per registered vehicle and month with a lookup: opening balance, top-ups, spending
+    and closing balance.
+
+    A rise against the vehicle's previous lookup is a top-up, a fall is spending, both in the
+    later lookup's month. The first month opens with the first balance seen.
+    """
+    seen = log.filter(F.col("exitosa") & F.col("saldo").isNotNull() & F.col("fecha_consulta").isNotNull())
+    rows = dimension_join(seen.select("id", "vehiculo_id", "saldo", "fecha_consulta"),
+                          vehicles.select(F.col("id").alias("vehiculo_id"), "plate"), "vehiculo_id", "inner")
+    paired = with_previous(rows, "vehiculo_id", [F.col("fecha_consulta"), F.col("id")], ["saldo"])
+    before = F.coalesce("prev_saldo", "saldo")
+    change, when = F.col("saldo") - before, F.struct("fecha_consulta", "id")
+    months = paired.groupBy("vehiculo_id", "plate", F.trunc("fecha_consulta", "month").alias("mes")).agg(
+        F.min_by(before, when).alias("saldo_inicial"),
+        F.sum(F.greatest(change, F.lit(0))).cast("decimal(20,2)").alias("recargas"),
+        F.sum(F.greatest(-change, F.lit(0))).cast("decimal(20,2)").alias("consumo"),
+        F.max_by("saldo", when).alias("saldo_final"))
+    return months.select("vehiculo_id", "plate", "mes", "saldo_inicial", "recargas", "consumo", "saldo_final")
+
+
+def refresh_plan(log: DataFrame, vehicles: DataFrame, now: Column, max_hours: int) -> DataFrame:
+    """Vehicles without a successful lookup in the last ``max_hours`` before ``now``, in the
+    order to look them up: never seen first, then the longest ago."""
+    last = log.filter(F.col("exitosa")).groupBy(F.col("vehiculo_id").alias("_vid")).agg(
+        F.max("fecha_consulta").alias("ultima_consulta"))
+    due = F.col("ultima_consulta").isNull() | (F.col("ultima_consulta") + F.make_dt_interval(hours=F.lit(max_hours)) <= now)
+    rows = vehicles.join(last, F.col("id") == F.col("_vid"), "left").filter(due).select(
+        F.col("id").alias("vehiculo_id"), "plate", "ultima_consulta")
+    return positions_by_sort(rows, [F.col("ultima_consulta").asc_nulls_first(), F.col("vehiculo_id")], "orden")
+
+
 def fleet_balance_by_day(log: DataFrame, vehicles: DataFrame) -> DataFrame:
     """For every date of the history, the fleet's standing by each vehicle's
     last successful lookup up to that date.

@@ -15,9 +15,11 @@ from tollspark.functions.clock import (
 )
 from tollspark.functions.jsvalues import js_trim
 from tollspark.operators.common import dimension_join
+from tollspark.schemas import LOOKUP_REQUESTS
 
 BULK_BATCH_SIZE = 5
 SYNC_MAX_KEYS = 5
+BULK_MAX_KEYS = 600
 BATCH_ERROR = "Error en lote de procesamiento"
 PLATE_MODES = ("bulk", "sync", "single")
 
@@ -167,6 +169,16 @@ def unresolved_keys(keys: DataFrame, resolved: DataFrame) -> DataFrame:
         "request_id", F.col("_k.lookup_key").alias("keys"))
 
 
+def bulk_requests(rows: DataFrame, key: str, position: str, name: str) -> DataFrame:
+    """New bulk requests, in the form of lookup_requests, for the keys of ``rows`` in the order
+    of ``position`` (from 1), as many in each as a request may hold."""
+    grouped = rows.groupBy(F.floor((F.col(position) - 1) / BULK_MAX_KEYS).alias("n")).agg(
+        F.array_sort(F.collect_list(F.struct(position, key))).alias("k"))
+    values = {"request_id": F.concat(F.lit(f"{name}-"), F.col("n")), "mode": F.lit("bulk"), "keys": F.col(f"k.{key}"),
+              "caller_token": F.lit(False), "submitted_at": F.current_timestamp()}
+    return grouped.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LOOKUP_REQUESTS.fields])
+
+
 def receipts(requests: DataFrame) -> DataFrame:
     """Acknowledgement of each accepted bulk request with its estimated time
     (three seconds per plate, rounded up to whole minutes)."""

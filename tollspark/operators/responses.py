@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollspark.functions.amounts import extract_amount, lenient_amount, normalize_amount
+from tollspark.functions.clock import to_local_time
 from tollspark.functions.errors import is_captcha_rejection
 from tollspark.functions.jsvalues import (
     is_json_object, js_present, js_text, js_truthy, with_parsed,
@@ -225,3 +226,24 @@ def tag_outcomes(decoded_tag: DataFrame, *keep: str) -> DataFrame:
         .when(F.col("estado") == "ok", F.col("message"))
         .otherwise(F.lit(UNEXPECTED_ERROR)).alias("error"), *keep,
     )
+
+
+# What an answer amounts to, in the order of the report.
+ANSWER_CLASSES = ["consultados", "rechazos", "captcha", "http_error", "no_json", "sin_respuesta"]
+
+
+def answers_by_hour(responses: DataFrame) -> DataFrame:
+    """Per endpoint and Panama hour, all attempts, the retries among them, and how
+    many fall in each of ANSWER_CLASSES. Repeated rows are one attempt."""
+    plate = is_plate_endpoint(F.col("endpoint"))
+    kind = (F.when(F.col("fetch_error").isNotNull(), "sin_respuesta")
+            .when(~F.col("es_json"), "no_json")
+            .when(plate & ~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), "http_error")
+            .when(plate & F.col("rechazada"), "captcha")
+            .when(F.col("exito"), "consultados").otherwise("rechazos"))
+    attempts = decode_payload(responses).select(
+        *RESPONSE_KEY, "endpoint", F.date_trunc("hour", to_local_time(F.col("captured_at"))).cast("timestamp_ntz").alias("hora"),
+        kind.alias("kind")).dropDuplicates(RESPONSE_KEY)
+    return attempts.groupBy("endpoint", "hora").agg(
+        F.count(F.lit(1)).alias("intentos"), F.count_if(F.col("attempt") > 0).alias("reintentos"),
+        *[F.count_if(F.col("kind") == c).alias(c) for c in ANSWER_CLASSES])

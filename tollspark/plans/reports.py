@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollspark.operators import reports as rp
-from tollspark.operators.requests import PLATE_MODES, explode_keys
+from tollspark.operators.requests import PLATE_MODES, bulk_requests, explode_keys
 from tollspark.plans.inputs import Tables
 from tollspark.session import work_dir
 
@@ -71,6 +74,26 @@ def plate_history_replies(spark: SparkSession, tables_dir: str, plates: list[str
     return rp.history_replies(t.lookup_log, t.vehicles, asked, limit)
 
 
+def vehicle_month_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each registered vehicle topped up and spent in every month."""
+    t = Tables(spark, tables_dir)
+    return rp.month_statements(t.lookup_log, t.vehicles)
+
+
+def fleet_refresh_plan(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, max_hours: int = 24,
+                       out_dir: str | None = None) -> DataFrame:
+    """Vehicles whose balance is unknown or out of date at the Panama time ``now`` (by
+    default that of the latest lookup). New bulk requests for them are written in
+    the form of lookup_requests."""
+    t = Tables(spark, tables_dir)
+    # One value to the Spark driver.
+    at = now or t.lookup_log.agg(F.max("fecha_consulta")).first()[0]
+    due = rp.refresh_plan(t.lookup_log, t.vehicles, F.lit(at).cast("timestamp_ntz"), max_hours).checkpoint()
+    bulk_requests(due, "plate", "orden", f"actualizacion-{uuid.uuid4().hex[:8]}").write.mode("errorifexists").parquet(
+        out_dir or work_dir(spark, "refresh_requests"))
+    return due
+
+
 def history_by_vehicle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The history written in the layout that lookups of a few plates read fastest."""
     return rp.write_by_vehicle(Tables(spark, tables_dir).lookup_log, out_dir or work_dir(spark, "history_by_vehicle"))

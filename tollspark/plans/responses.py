@@ -12,7 +12,7 @@ from tollspark.operators import requests as rq
 from tollspark.operators.common import dimension_join
 from tollspark.operators.ingest import LookupHistory, final_plate_answers, ingest_lookups
 from tollspark.operators.responses import (
-    KEY, RESPONSE_KEY, decode_payload, final_attempts as pick_final, flag_rejections, is_plate_endpoint, is_tag_endpoint,
+    KEY, RESPONSE_KEY, answers_by_hour, decode_payload, final_attempts as pick_final, flag_rejections, is_plate_endpoint, is_tag_endpoint,
     plate_outcomes, tag_outcomes, with_plate_status, with_tag_status,
 )
 from tollspark.plans.inputs import Tables
@@ -52,6 +52,11 @@ def tag_response_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).dropDuplicates(RESPONSE_KEY).drop("attempt")
 
 
+def site_answers_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the toll site answered in every hour, by endpoint."""
+    return answers_by_hour(Tables(spark, tables_dir).responses)
+
+
 def _final_plate(t: Tables) -> DataFrame:
     plate = t.responses.filter(is_plate_endpoint(F.col("endpoint")))
     # The status is worked out first, so that no body goes through the aggregation.
