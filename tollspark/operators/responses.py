@@ -188,8 +188,10 @@ def plate_outcome_columns(df: DataFrame) -> DataFrame:
 
 
 def plate_outcomes(finals: DataFrame) -> DataFrame:
-    """One outcome row per key of final plate answers that carry ``estado``."""
-    out = plate_outcome_columns(with_amounts(finals))
+    """One outcome row per key of final plate answers. Their status is worked out
+    here unless they carry it already."""
+    judged = finals if "estado" in finals.columns else with_plate_status(finals)
+    out = plate_outcome_columns(with_amounts(judged))
     return out.select(
         "request_id", "pos", F.col("lookup_key").alias("plate"), "resultado",
         F.col("o_chk_defaulter").alias("chk_defaulter"),
