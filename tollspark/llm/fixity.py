@@ -31,13 +31,14 @@ def leaves(records: DataFrame) -> DataFrame:
 
 def tree(records: DataFrame) -> list[DataFrame]:
     """The levels of a replica's trees, roots first and leaves last. A node
-    hashes its parts in the order of their offsets."""
+    hashes its parts in the order of their offsets. Each level is kept, so that the
+    next ones and the comparison read it instead of the leaves."""
     levels = [leaves(records).checkpoint()]
     for width in reversed(WIDTHS):
         parts = F.sort_array(F.collect_list(F.struct("offset", "digest")))
         start = F.shiftleft(_range(width), width).alias("offset")
         levels.insert(0, levels[0].groupBy("warc_file", start).agg(
-            F.sha2(F.to_json(parts), 256).alias("digest")))
+            F.sha2(F.to_json(parts), 256).alias("digest")).checkpoint())
     return levels
 
 
