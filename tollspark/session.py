@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 # protects joins on the hot fleet plate, and static broadcasts are limited to
 # what adaptive execution has measured (autoBroadcastJoinThreshold -1 keeps
 # planner estimates from broadcasting a table that grew).
-# The JVM never compiles methods of more than 8,000 bytes, so plans whose
-# generated code is larger run faster as separate expressions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,7 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
