@@ -20,7 +20,6 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -234,7 +233,7 @@ def _search(counted: DataFrame, items: Items, corpus: Corpus, least: np.ndarray,
     """The best documents of each task as item (its number), doc_id and score."""
     shared = counted.sparkSession.sparkContext.broadcast((items.terms, corpus, least))
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, corpus, least = shared.value
         weights = corpus.weights()
         # Doubles hold whole numbers up to 2^53 exactly and multiply much faster.
