@@ -146,17 +146,46 @@ def _cut_by_hand(texts, least):
     return cut
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("least", [1, 4, 10, 33])
+def test_repeated_lines_equal_brute_force(spark, least):
     rng = random.Random(11)
     texts = ["\n".join(rng.choice(["aaaa", "bbbbbb", "cc", "ddd", "e" * 12, "", "f"]) for _ in range(rng.randrange(1, 9)))
              for _ in range(40)] + ODD
-    cut = _cut_by_hand(texts, 10)
-    found = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeats(_documents(spark, texts), 10).collect()}
+    cut = _cut_by_hand(texts, least)
+    found = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeats(_documents(spark, texts), least).collect()}
     for d, text in enumerate(texts):
         kept = [line for at, line in enumerate((text or "").split("\n")) if (d, at) not in cut and line.strip()]
         assert [line for line in (found[d] or "").split("\n") if line.strip()] == kept
 
 
+def test_suffix_ranks_follow_the_order_of_the_suffixes(spark):
+    """Equal ranks mean equal runs, and a longer run keeps the order of its first half."""
+    rng = random.Random(23)
+    texts = ["\n".join(rng.choice("abc") for _ in range(rng.randrange(1, 30))) for _ in range(20)]
+    lines = line_dedup.numbered_lines(_documents(spark, texts), 8).checkpoint()
+    ranks = {(r["doc"]["doc_id"], r["i"], r["k"]): r["rank"] for r in line_dedup.suffix_ranks(lines, 8, 5).collect()}
+    name = {ranks[d, i, 0]: texts[d].split("\n")[i - 1] for d, i, k in ranks if k == 0}
+    order = [name[r] for r in sorted(name)]
+    for k in range(4):
+        runs = {}
+        for d, text in enumerate(texts):
+            own = [order.index(line) for line in text.split("\n")]
+            for i in range(len(own) - (1 << k) + 1):
+                runs.setdefault(tuple(own[i:i + (1 << k)]), []).append((d, i + 1, k))
+        repeated = {run: places for run, places in runs.items() if len(places) > 1}
+        found = [{ranks[place] for place in repeated[run]} for run in sorted(repeated)]
+        assert all(len(r) == 1 for r in found)
+        assert [min(r) for r in found] == sorted({r for (_, _, level), r in ranks.items() if level == k})
+
+
+def test_lines_of_documents_without_an_id(spark):
+    rows = [(5, "same words\nfive"), (None, "same words\nnone"), (5, "same words\nfive"), (None, "same words\nagain")]
+    docs = spark.createDataFrame([(k, t, "en", None, None) for k, t in rows], DOCUMENTS)
+    kept = sorted((str(r["doc_id"]), r["text"]) for r in line_dedup.delete_repeats(docs, 1).collect())
+    assert kept[:2] == [("5", "five"), ("5", "five")]
+    assert sum(t.startswith("same words") for _, t in kept) == 1
+
+
 def test_leaks_within_the_edit_budget(spark):
     rng = random.Random(13)
     items = [" ".join(_words(rng, 20)) for _ in range(5)]

@@ -64,10 +64,11 @@ def mix_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.rate_documents(documents, mix)
 
 
-def delete_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages that earlier documents hold."""
+def delete_repeated_lines(spark: SparkSession, tables_dir: str, min_chars: int = line_dedup.MIN_CHARS) -> DataFrame:
+    """Every document without the passages that earlier documents hold. Shorter repeats
+    than ``min_chars`` stay; with 1 every repeated line goes."""
     checkpoint_root(spark)
-    return line_dedup.delete_repeats(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return line_dedup.delete_repeats(_read(spark, tables_dir, "documents").select("doc_id", "text"), min_chars)
 
 
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Repeated line runs across a corpus, deleted from all but their first place.
 
-The lines of all documents, in order of their ids, are one long sequence. A
-passage is a run of lines of one document with at least MIN_CHARS characters.
-Suffixes are told apart by prefix doubling: the class of a run of 2^k lines
-comes from the classes of its two halves, and a suffix drops out once its
-line occurs nowhere else. Suffixes that share a passage form an interval of
-common prefixes; its first member keeps the passage and the others lose it.
-The passages that overlap add up to the longest repeated runs.
-
-All steps are DataFrame functions. Work per key is bounded by one document;
-what many documents share is only aggregated.
+The lines of all documents, in order of their ids, are one long sequence.
+Prefix doubling ranks its suffixes: by their first line, then by their first
+two, four and so on, where the rank of a run comes from the ranks of its two
+halves. A suffix drops out once no other one starts with the same run. Ranks are
+exact, so suffixes with equal ranks have a common prefix and lie together in the
+suffix order.
+
+A passage is a run of lines of one document with at least ``min_chars``
+characters. The suffixes that share one form an interval of common prefixes; its
+first member keeps the passage and the others lose it. The passages that overlap
+add up to the longest repeated runs. With ``min_chars`` 1 every repeated line goes.
+
+All steps are DataFrame functions. Lines and passages that many documents share
+are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from pyspark.sql import functions as F
 
 # About twenty words: far longer than what lines share by chance.
 MIN_CHARS = 100
+# A key of more than this part of all lines is dealt over several tasks. There are
+# at most twice as many such keys as the part's inverse, so they are broadcast.
+HOT_SHARE = 1 / 1_000
 BLANKS = " \t\r\f\x0b"
 
 
@@ -29,62 +36,80 @@ def _document(text: str = "text", doc_id: str = "doc_id") -> Column:
 
 def numbered_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """One row per line that is not blank, and one past the last: doc, its
-    position ``at`` in the text, number ``i``, class, and where the shortest
-    passages ``opens`` and ``closes`` that start or end before this line."""
+    position ``at`` in the text, number ``i``, two hashes that tell lines apart (null
+    past the last), and where the shortest passages ``opens`` and ``closes`` that
+    start or end before this line."""
     end = F.array(F.lit(None).cast("string"))
     lines = (documents.where(F.col("text").isNotNull())
              .select(_document().alias("doc"), F.posexplode(F.concat(F.split("text", "\n"), end)).alias("at", "line"))
              .where(F.col("line").isNull() | (F.btrim("line", F.lit(BLANKS)) != ""))
              .select("doc", "at", F.when(F.col("line").isNotNull(), F.xxhash64("line")).alias("line"),
+                     F.when(F.col("line").isNotNull(), F.xxhash64(F.lit(1), "line")).alias("proof"),
                      F.coalesce(F.length("line"), F.lit(0)).cast("long").alias("size"))
              .repartition("doc").dropDuplicates(["doc", "at"]))
     order = Window.partitionBy("doc").orderBy("at")
-    numbered = lines.select("doc", "at", "line", F.row_number().over(order).alias("i"),
+    numbered = lines.select("doc", "at", "line", "proof", F.row_number().over(order).alias("i"),
                             (F.sum("size").over(order) - F.col("size")).alias("start"))
     along = Window.partitionBy("doc").orderBy("start")
     return numbered.select(
-        "doc", "at", "line", "i",
+        "doc", "at", "line", "proof", "i",
         F.min("i").over(along.rangeBetween(min_chars, Window.unboundedFollowing)).alias("closes"),
         F.max("i").over(along.rangeBetween(Window.unboundedPreceding, -min_chars)).alias("opens"))
 
 
-def run_classes(lines: DataFrame, rounds: int) -> DataFrame:
-    """Prefix doubling over the lines that occur more than once: ``classes[k]``
-    is the class of the run of 2^k lines from line ``i`` on, or null when a
-    line of it is unique or the document ends."""
-    common = (lines.where(F.col("line").isNotNull()).groupBy("line").agg(F.count("*").alias("n"))
-              .where("n > 1").select("line"))
-    out = lines.select("doc", "i", "line").join(common, "line", "left_semi").withColumnRenamed("line", "c0")
+def join_dealt(rows: DataFrame, facts: DataFrame, key: list[str], most: int) -> DataFrame:
+    """``rows`` (with doc and i) joined with the ``facts`` of their key, where ``n`` says
+    how many rows hold it. A key of more than ``most`` rows is dealt over parts."""
+    parts = F.ceil(F.col("n") / most).cast("int")
+    hot = F.broadcast(facts.where(F.col("n") > most).select(*key, parts.alias("parts")))
+    dealt = rows.join(hot, key, "left").withColumn(
+        "part", F.coalesce(F.pmod(F.hash("doc", "i"), "parts"), F.lit(0))).drop("parts")
+    copies = facts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("n")
+    return dealt.join(copies, [*key, "part"]).drop("part")
+
+
+def rank_runs(runs: DataFrame, key: list[str], most: int) -> DataFrame:
+    """doc, i and ``rank`` of the runs whose key occurs more than once, in the order of the keys."""
+    ranks = (runs.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+             .repartitionByRange(*key).sortWithinPartitions(*key)
+             .withColumn("rank", F.monotonically_increasing_id()).checkpoint())
+    return join_dealt(runs, ranks, key, most).select("doc", "i", "rank").checkpoint()
+
+
+def suffix_ranks(lines: DataFrame, longest: int, most: int) -> DataFrame:
+    """Prefix doubling: doc, i, k and the ``rank`` of the suffix from line ``i`` on by its
+    first 2^k lines, up to ``longest`` lines, for every such run that occurs again."""
+    level = rank_runs(lines.where("line is not null").select("doc", "i", "line", "proof"), ["line", "proof"], most)
+    out, k = level.withColumn("k", F.lit(0)), 0
     along = Window.partitionBy("doc").orderBy("i")
-    for k in range(1, rounds + 1):
-        half = 1 << (k - 1)
-        later = F.first(f"c{k - 1}").over(along.rangeBetween(half, half))
-        out = out.withColumn("later", later).withColumn(
-            f"c{k}", F.when(F.col("later").isNotNull() & F.col(f"c{k - 1}").isNotNull(),
-                            F.xxhash64(f"c{k - 1}", "later"))).drop("later")
-    return out.select("doc", "i", F.array(*[f"c{k}" for k in range(rounds + 1)]).alias("classes"))
+    while 2 << k <= longest and not level.isEmpty():
+        second = F.first("rank").over(along.rangeBetween(1 << k, 1 << k))
+        halves = level.select("doc", "i", F.col("rank").alias("head"), second.alias("tail")).where("tail is not null")
+        level, k = rank_runs(halves, ["head", "tail"], most), k + 1
+        out = out.union(level.withColumn("k", F.lit(k)))
+    return out
 
 
 def repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """For each document that repeats earlier passages, ``cuts``: the runs of
     line positions (first, last) to delete, apart from each other."""
     lines = numbered_lines(documents, min_chars).checkpoint()
+    most = 1 + int(lines.count() * HOT_SHARE)
     # A shortest passage has at most min_chars lines, as none is empty.
-    classes = run_classes(lines, min_chars.bit_length() - 1)
+    ranks = suffix_ranks(lines, min_chars, most)
     passages = (lines.where("closes is not null and line is not null").select("doc", "i", F.col("closes").alias("end"))
                 .union(lines.where("opens is not null").select("doc", "opens", "i")).distinct()
                 .withColumn("k", F.floor(F.log2(F.col("end") - F.col("i"))).cast("int")))
-    span = F.pow(F.lit(2), F.col("k")).cast("int")
     # Two runs of 2^k lines, from the start and up to the end, cover a passage.
-    known = F.col("classes")[F.col("k")]
-    found = (passages.join(classes, ["doc", "i"]).withColumn("head", known).drop("classes")
-             .where("head is not null").withColumn("j", F.col("end") - span)
-             .join(classes.withColumnRenamed("i", "j"), ["doc", "j"]).withColumn("tail", known)
-             .where("tail is not null")
-             .select("doc", "i", "end", F.xxhash64("head", "tail", F.col("end") - F.col("i")).alias("passage")))
-    first = (found.groupBy("passage").agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("passage", "first"))
-    later = found.join(first, "passage").where(F.struct("doc", "i") != F.col("first")).select("doc", "i", "end")
+    found = (passages.join(ranks.withColumnRenamed("rank", "head"), ["doc", "i", "k"])
+             .withColumn("j", F.col("end") - F.pow(F.lit(2), F.col("k")).cast("int"))
+             .join(ranks.select("doc", F.col("i").alias("j"), "k", F.col("rank").alias("tail")), ["doc", "j", "k"])
+             .select("doc", "i", "end", "head", "tail", (F.col("end") - F.col("i")).alias("size")).checkpoint())
+    interval = ["size", "head", "tail"]
+    first = (found.groupBy(*interval).agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").checkpoint())
+    later = (join_dealt(found, first, interval, most).where(F.struct("doc", "i") != F.col("first"))
+             .select("doc", "i", "end"))
     along = Window.partitionBy("doc").orderBy("i", "end")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     runs = (later.withColumn("opens", F.coalesce(F.col("i") > reach, F.lit(True)).cast("int"))
@@ -103,7 +128,7 @@ def delete_repeats(documents: DataFrame, min_chars: int = MIN_CHARS, drop_emptie
     Every line that exists keeps its first place. A document that only repeats
     others ends up with a blank text, or is left out with ``drop_emptied``. Null
     and empty texts stay as they are, and rows that repeat id and text are
-    treated as one document.
+    treated as one document. Documents without an id come before all others.
     """
     runs = repeated_runs(documents, min_chars)
     rows = documents.select(F.struct("*").alias("row"), _document().alias("doc")).join(runs, "doc", "left")
