@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -116,10 +117,15 @@ def _near_copies(rng):
     return texts
 
 
+def _plain_shingles(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
 def test_similar_documents_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "FREQUENT", 3)
     texts = _near_copies(random.Random(7))
-    sets = [set(similar_texts.shingles(t).tolist()) for t in texts]
+    sets = [_plain_shingles(t or "") for t in texts]
     component = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
